@@ -1,0 +1,83 @@
+"""DuckDB SQL stating what several jobs return, used by the tests as an
+independent statement of the rules. Tables are registered as views under
+their own names (``lot_readings``, ``lots`` ...)."""
+
+# Readings once per reading_id, with the day-first event time and the label codes.
+READINGS_CTE = r"""
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM lot_readings),
+p AS (
+  SELECT reading_id, SystemCodeNumber AS lot_id, Capacity, Occupancy, QueueLength,
+         IsSpecialDay, VehicleType, TrafficConditionNearby, LastUpdatedDate, LastUpdatedTime,
+         CASE WHEN regexp_matches(LastUpdatedDate || ' ' || LastUpdatedTime,
+                   '^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}:\d{1,2}$')
+              THEN try_strptime(LastUpdatedDate || ' ' || LastUpdatedTime, '%d-%m-%Y %H:%M:%S')
+         END AS ts,
+         CAST(CASE TrafficConditionNearby WHEN 'low' THEN 1 WHEN 'average' THEN 2
+              WHEN 'high' THEN 3 END AS BIGINT) AS traffic,
+         CASE VehicleType WHEN 'car' THEN 1.0 WHEN 'bike' THEN 0.5 WHEN 'cycle' THEN 0.3
+              WHEN 'truck' THEN 1.5 END AS vehicle_weight,
+         CAST(CASE VehicleType WHEN 'car' THEN 1.0 WHEN 'bike' THEN 0.5 WHEN 'cycle' THEN 0.3
+              WHEN 'truck' THEN 1.5 END AS DECIMAL(2,1)) AS wdec,
+         Occupancy / CASE WHEN Capacity = 0 THEN 1 ELSE Capacity END AS ratio
+  FROM r),
+v AS (
+  SELECT * FROM p
+  WHERE ts IS NOT NULL AND traffic IS NOT NULL AND wdec IS NOT NULL AND Occupancy IS NOT NULL
+    AND Capacity IS NOT NULL AND QueueLength IS NOT NULL AND IsSpecialDay IS NOT NULL)
+"""
+
+# Pooled Model 2 per day.
+DAILY_PRICE_SQL = READINGS_CTE + r"""
+, a AS (
+  SELECT CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+         CAST(sum(QueueLength) AS BIGINT) AS queue_sum, count(*) AS queue_count,
+         CAST(sum(traffic) AS BIGINT) AS traffic_sum, max(IsSpecialDay) AS special_max,
+         CAST(sum(wdec) AS DOUBLE) AS vweight_sum
+  FROM v GROUP BY 1),
+d AS (
+  SELECT *, (occ_max + occ_min) / 2 / CASE WHEN cap = 0 THEN 1 ELSE cap END
+            + 0.5e0 * queue_sum / queue_count - 3e-1 * traffic_sum / queue_count
+            + 2e0 * special_max + vweight_sum / queue_count AS demand
+  FROM a)
+SELECT t, occ_max, occ_min, cap, queue_sum, queue_count, traffic_sum, special_max, vweight_sum,
+       least(greatest(10e0 * (1e0 + 1e-1 * demand / 10e0), 5e0), 20e0) AS price
+FROM d
+"""
+
+# Model 2 per lot and day.
+LOT_DAILY_PRICE_SQL = READINGS_CTE + r"""
+, a AS (
+  SELECT lot_id, CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+         sum(QueueLength) AS queue_sum, count(*) AS n, sum(traffic) AS traffic_sum,
+         max(IsSpecialDay) AS special_max, CAST(sum(wdec) AS DOUBLE) AS vweight_sum
+  FROM v WHERE lot_id IS NOT NULL GROUP BY 1, 2),
+d AS (
+  SELECT lot_id, t, n AS readings,
+         (occ_max + occ_min) / 2 / CASE WHEN cap = 0 THEN 1 ELSE cap END
+         + 0.5e0 * queue_sum / n - 3e-1 * traffic_sum / n + 2e0 * special_max
+         + vweight_sum / n AS demand
+  FROM a)
+SELECT lot_id, t, readings, demand, least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS price
+FROM d
+"""
+
+# Model 1 as a recursive walk that clamps at every step.
+RUNNING_PRICE_SQL = READINGS_CTE + r"""
+, o AS (
+  SELECT reading_id, lot_id, ts,
+         2e0 * Occupancy / CASE WHEN Capacity = 0 THEN 1 ELSE Capacity END AS step,
+         row_number() OVER (PARTITION BY lot_id ORDER BY ts, reading_id) AS k
+  FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL),
+walk AS (
+  SELECT lot_id, k, reading_id, ts,
+         CASE WHEN step IS NULL THEN 5e0 ELSE least(greatest(10e0 + step, 5e0), 50e0) END AS price
+  FROM o WHERE k = 1
+  UNION ALL
+  SELECT o.lot_id, o.k, o.reading_id, o.ts,
+         CASE WHEN o.step IS NULL THEN 5e0
+              ELSE least(greatest(w.price + o.step, 5e0), 50e0) END
+  FROM walk w JOIN o ON o.lot_id = w.lot_id AND o.k = w.k + 1)
+SELECT reading_id, lot_id, ts, price FROM walk
+"""
