@@ -28,15 +28,13 @@ AGGREGATE_COLUMNS = ["occ_max", "occ_min", "cap", "queue_sum", "queue_count",
                      "traffic_sum", "special_max", "vweight_sum"]
 
 
-def daily_aggregates(df: DataFrame, keys: Sequence[str] = (), ts: str = "ts",
-                     occupancy: str = "Occupancy", capacity: str = "Capacity",
-                     queue: str = "QueueLength", traffic: str = "traffic",
-                     special: str = "IsSpecialDay", weight: str = "weight_dec") -> DataFrame:
-    """The eight aggregates of the daily window, one row per key and day.
-
-    ``t`` is the midnight that ends the day. ``weight`` should be an exact
-    decimal column, so ``vweight_sum`` does not depend on summation order.
-    """
+def partial_aggregates(df: DataFrame, keys: Sequence[str] = (), ts: str = "ts",
+                       occupancy: str = "Occupancy", capacity: str = "Capacity",
+                       queue: str = "QueueLength", traffic: str = "traffic",
+                       special: str = "IsSpecialDay", weight: str = "weight_dec") -> DataFrame:
+    """The daily window's aggregates with the weight sum kept as an exact
+    decimal (``vweight_dec``), so they can be combined again (per lot first,
+    then per zone) without depending on summation order."""
     return (df.groupBy(*keys, day_end(ts).alias("t"))
             .agg(F.max(occupancy).alias("occ_max"),
                  F.min(occupancy).alias("occ_min"),
@@ -45,7 +43,31 @@ def daily_aggregates(df: DataFrame, keys: Sequence[str] = (), ts: str = "ts",
                  F.count(F.lit(1)).alias("queue_count"),
                  F.sum(traffic).alias("traffic_sum"),
                  F.max(special).alias("special_max"),
-                 F.sum(weight).cast("double").alias("vweight_sum")))
+                 F.sum(weight).alias("vweight_dec")))
+
+
+def combine_aggregates(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Re-aggregate partial daily aggregates to coarser ``keys`` (plus ``t``)."""
+    return (partials.groupBy(*keys, "t")
+            .agg(F.max("occ_max").alias("occ_max"), F.min("occ_min").alias("occ_min"),
+                 F.max("cap").alias("cap"), F.sum("queue_sum").alias("queue_sum"),
+                 F.sum("queue_count").alias("queue_count"),
+                 F.sum("traffic_sum").alias("traffic_sum"),
+                 F.max("special_max").alias("special_max"),
+                 F.sum("vweight_dec").alias("vweight_dec")))
+
+
+def finish_aggregates(partials: DataFrame) -> DataFrame:
+    return partials.withColumn("vweight_sum", F.col("vweight_dec").cast("double")).drop("vweight_dec")
+
+
+def daily_aggregates(df: DataFrame, keys: Sequence[str] = (), **columns) -> DataFrame:
+    """The eight aggregates of the daily window, one row per key and day.
+
+    ``t`` is the midnight that ends the day. The ``weight`` column should be an
+    exact decimal, so ``vweight_sum`` does not depend on summation order.
+    """
+    return finish_aggregates(partial_aggregates(df, keys, **columns))
 
 
 def demand_from_aggregates(coef: DemandCoefficients = DEFAULT_COEFFICIENTS,

@@ -54,6 +54,17 @@ def encoded(raw: DataFrame) -> DataFrame:
     )
 
 
+def selected(raw: DataFrame, require: list[str] | None = None,
+             columns: list[str] | None = None) -> DataFrame:
+    """Encoded readings filtered on ``require`` and projected to ``reading_id``,
+    ``lot_id``, ``ts`` and ``columns``, *not* deduplicated (for jobs that drop
+    repeated ids inside a later shuffle)."""
+    df = encoded(raw)
+    for name in require or []:
+        df = df.where(F.col(name).isNotNull())
+    return df.select(*dict.fromkeys(["reading_id", "lot_id", "ts", *(columns or [])]))
+
+
 def prepared(raw: DataFrame, require: list[str] | None = None,
              columns: list[str] | None = None) -> DataFrame:
     """Encoded readings, one per ``reading_id``.

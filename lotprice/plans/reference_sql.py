@@ -64,7 +64,7 @@ FROM d
 """
 
 # Model 1 as a recursive walk that clamps at every step.
-RUNNING_PRICE_SQL = READINGS_CTE + r"""
+RUNNING_PRICE_SQL = READINGS_CTE.replace("WITH r AS", "WITH RECURSIVE r AS", 1) + r"""
 , o AS (
   SELECT reading_id, lot_id, ts,
          2e0 * Occupancy / CASE WHEN Capacity = 0 THEN 1 ELSE Capacity END AS step,
