@@ -2,7 +2,7 @@
 
 A CSV folder with a header row and no index column, holding the seven pricing
 features plus ``lot_id`` and ``reading_id``. Nulls are written as empty
-fields and read back as nulls; the reader validates the header against the
+fields and read back as nulls, surrounding spaces of text are kept; the reader validates the header against the
 fixed schema (``enforceSchema=false``), so a file whose header does not match
 fails instead of being bound by position.
 """
@@ -35,11 +35,14 @@ def write_features(df: DataFrame, path: str) -> None:
     """Write the hand-off CSV (overwriting), rows in ``Timestamp`` order across
     the part files (range-partitioned sort, so no single task sorts it all)."""
     (df.select(*FEATURE_SCHEMA.fieldNames()).orderBy("Timestamp", "reading_id")
-     .write.mode("overwrite").option("header", True).option("emptyValue", "")
+     .write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read the hand-off CSV under its fixed schema, checking the header."""
     return (spark.read.schema(FEATURE_SCHEMA).option("header", True)
-            .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
+            .option("enforceSchema", False).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
