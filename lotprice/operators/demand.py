@@ -24,6 +24,10 @@ from lotprice.functions.pricing import (
 )
 from lotprice.functions.times import day_end
 
+# Exact type of a weight sum: wide enough for any realistic count of readings
+# and fixed, so partial aggregates can be stored and combined again.
+WEIGHT_SUM_TYPE = "decimal(38,10)"
+
 AGGREGATE_COLUMNS = ["occ_max", "occ_min", "cap", "queue_sum", "queue_count",
                      "traffic_sum", "special_max", "vweight_sum"]
 
@@ -43,7 +47,7 @@ def partial_aggregates(df: DataFrame, keys: Sequence[str] = (), ts: str = "ts",
                  F.count(F.lit(1)).alias("queue_count"),
                  F.sum(traffic).alias("traffic_sum"),
                  F.max(special).alias("special_max"),
-                 F.sum(weight).alias("vweight_dec")))
+                 F.sum(weight).cast(WEIGHT_SUM_TYPE).alias("vweight_dec")))
 
 
 def combine_aggregates(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,7 +58,7 @@ def combine_aggregates(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
                  F.sum("queue_count").alias("queue_count"),
                  F.sum("traffic_sum").alias("traffic_sum"),
                  F.max("special_max").alias("special_max"),
-                 F.sum("vweight_dec").alias("vweight_dec")))
+                 F.sum("vweight_dec").cast(WEIGHT_SUM_TYPE).alias("vweight_dec")))
 
 
 def finish_aggregates(partials: DataFrame) -> DataFrame:

@@ -64,12 +64,15 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
                   rid: str = "reading_id", occupancy: str = "Occupancy",
                   capacity: str = "Capacity", start: float = 10.0, alpha: float = 2.0,
                   floor: float = 5.0, ceiling: float = 50.0,
-                  target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                  target_rows: int = DEFAULT_TARGET_ROWS,
+                  starts: DataFrame | None = None) -> DataFrame:
     """Price every reading with Model 1.
 
     ``readings`` need non-null ``key`` and ``ts``; repeated ``rid`` rows are
-    copies and are priced once. Returns ``key, rid, ts, price, seq`` where
-    ``seq`` is the reading's 1-based position in its lot's sequence.
+    copies and are priced once. ``starts`` optionally gives ``key, price``
+    rows to continue from (a live job's last prices); other keys start from
+    ``start``. Returns ``key, rid, ts, price, seq`` where ``seq`` is the
+    reading's 1-based position in its lot's sequence (within this call).
     """
     step = (F.lit(float(alpha)) * F.col(occupancy) / safe_capacity(capacity)).cast("double")
     base = readings.select(F.col(key).alias("k"), F.col(ts).alias("ts"),
@@ -86,18 +89,27 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
     summaries = grouped.groupBy("k", "chunk").applyInPandas(
         summarise, "k string, chunk bigint, n bigint, a double, lo double, hi double")
 
+    if starts is not None:
+        summaries = summaries.join(starts.select(F.col(key).alias("k"),
+                                                 F.col("price").cast("double").alias("x_in")),
+                                   "k", "left")
+    else:
+        summaries = summaries.withColumn("x_in", F.lit(None).cast("double"))
+
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("chunk")
-        x, offset, starts, offsets = float(start), 0, [], []
+        first = pdf["x_in"].iloc[0]
+        x = float(start) if pd.isna(first) else float(first)
+        offset, xs, offsets = 0, [], []
         for a, lo, hi, n in zip(pdf["a"], pdf["lo"], pdf["hi"], pdf["n"]):
-            starts.append(x)
+            xs.append(x)
             offsets.append(offset)
             x = min(max(x + a, lo), hi)
             offset += int(n)
         return pd.DataFrame({"k": pdf["k"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
-                             "x0": starts, "offset": offsets})
+                             "x0": xs, "offset": offsets})
 
-    starts = summaries.groupBy("k").applyInPandas(
+    chunk_starts = summaries.groupBy("k").applyInPandas(
         chain, "k string, chunk bigint, x0 double, offset bigint")
 
     def evaluate(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -109,7 +121,7 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
                              "ts": pdf["ts"].to_numpy(), "price": prices,
                              "seq": np.arange(offset + 1, offset + len(pdf) + 1, dtype="int64")})
 
-    priced = (grouped.join(starts, ["k", "chunk"])
+    priced = (grouped.join(chunk_starts, ["k", "chunk"])
               .groupBy("k", "chunk")
               .applyInPandas(evaluate, "k string, rid bigint, ts timestamp_ntz, price double, seq bigint"))
     return priced.select(F.col("k").alias(key), F.col("rid").alias(rid), F.col("ts").alias(ts),

@@ -1,0 +1,43 @@
+"""Replay a stored feed as a stream of files, in arrival order.
+
+The live pricer reads the feature feed as it arrives. To backtest it, a
+stored copy of the feed is cut into consecutive arrival-time slices and each
+slice is written as its own folder of files, oldest first; a file-stream
+reader with ``maxFilesPerTrigger`` then delivers one slice per micro-batch.
+This plays the role of a rate-limited replay: it limits files per batch, not
+rows per second.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotprice.operators.tables import path_exists
+
+COMPLETE_MARKER = "_REPLAY_COMPLETE"
+
+
+def write_replay(df: DataFrame, out_dir: str, arrival: str = "received_at",
+                 slices: int = 16) -> str:
+    """Write ``df`` as ``slices`` arrival-ordered folders under ``out_dir``.
+
+    Slices are equal spans of arrival time; each is written by its own job so
+    file modification times follow arrival order. Returns the glob to read.
+    A folder that already holds a complete replay is reused as it is.
+    """
+    spark = df.sparkSession
+    glob = out_dir.rstrip("/") + "/slice=*/*.parquet"
+    if path_exists(spark, f"{out_dir}/{COMPLETE_MARKER}"):
+        return glob
+    bounds = df.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
+    lo = F.lit(bounds["lo"])
+    span = (F.unix_micros(F.lit(bounds["hi"])) - F.unix_micros(lo) + 1).cast("double")
+    idx = F.floor((F.unix_micros(F.col(arrival)) - F.unix_micros(lo)) / span * slices)
+    tagged = df.withColumn("_slice", idx.cast("int"))
+    for i in range(slices):
+        part = tagged.where(F.col("_slice") == i).drop("_slice")
+        part.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/slice={i:05d}")
+    spark.createDataFrame([("done",)], "status string").coalesce(1).write.mode(
+        "overwrite").text(f"{out_dir}/{COMPLETE_MARKER}")
+    return glob

@@ -1,0 +1,39 @@
+"""The per-row arrival-order watermark.
+
+The live rule is: a reading is late when its window had already closed for
+the event time seen so far, i.e. against the largest event time among the
+rows received *strictly earlier*. Spark's built-in watermark advances once
+per micro-batch; this computes the exact per-row value inside a batch:
+the largest event time carried from earlier batches, combined with a prefix
+maximum over the batch in arrival order. The prefix maximum is split by
+arrival minute (a per-minute maximum, a prefix over the few minute rows, and
+a windowed maximum inside each minute), so no single task sorts the batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+
+def with_arrival_watermark(batch: DataFrame, previous_max, ts: str = "ts",
+                           arrival: str = "received_at", counted: Column | None = None,
+                           name: str = "watermark") -> DataFrame:
+    """Add ``name``: the largest ``ts`` among counted rows that arrived
+    strictly before each row (this batch and, via ``previous_max``, earlier
+    batches). Null when nothing arrived before."""
+    counted = F.lit(True) if counted is None else counted
+    micros = F.unix_micros(F.col(arrival))
+    df = batch.withColumn("_us", micros).withColumn("_min", F.floor(F.col("_us") / 60_000_000))
+    df = df.withColumn("_cts", F.when(counted, F.col(ts)))
+    minute_max = df.groupBy("_min").agg(F.max("_cts").alias("_mm"))
+    # One row per arrival minute of the batch.
+    prior = minute_max.select("_min", F.max("_mm").over(
+        Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
+    within = F.max("_cts").over(Window.partitionBy("_min").orderBy("_us")
+                                .rangeBetween(Window.unboundedPreceding, -1))
+    carried = F.lit(previous_max).cast(batch.schema[ts].dataType)
+    return (df.join(F.broadcast(prior), "_min")
+            .withColumn(name, F.greatest(carried, F.col("_prior"), within))
+            .drop("_us", "_min", "_cts", "_prior"))

@@ -1,0 +1,61 @@
+"""Versioned state and idempotent outputs for ``foreachBatch`` jobs.
+
+Every micro-batch ``N`` reads the state written by the latest earlier batch,
+and writes its outputs to ``<sink>/batch_id=N`` and its new state to
+``<state>/v=N``, each with overwrite. A batch re-run after a failure (the
+checkpoint replays it with the same id and data) therefore rewrites the same
+folders: nothing is lost or repeated, and the append-only sinks hold each
+batch's rows once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+class BatchState:
+    """State tables of one job, versioned by micro-batch id."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def read(self, name: str, before: int, schema: str) -> DataFrame | None:
+        """The ``name`` state written by the latest batch before ``before``."""
+        versions = [v for v in _versions(self.spark, f"{self.root}/{name}") if v < before]
+        if not versions:
+            return None
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={versions[-1]}")
+
+    def write(self, name: str, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
+
+    def latest(self, name: str) -> DataFrame | None:
+        versions = _versions(self.spark, f"{self.root}/{name}")
+        if not versions:
+            return None
+        return self.spark.read.parquet(f"{self.root}/{name}/v={versions[-1]}")
+
+
+def write_batch_output(df: DataFrame, sink: str, batch_id: int,
+                       partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows to ``<sink>/batch_id=<id>`` (idempotent)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
