@@ -45,7 +45,31 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
     # Written to a staging folder first: the target's partitions are read
     # above, so they cannot be overwritten by the same job.
     staging = path.rstrip("/") + "__staging"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    clustered(merged, partition_col, list(keys)).write.mode("overwrite").partitionBy(
+        partition_col).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    return spark.read.parquet(path)
+
+
+def clustered(df: DataFrame, partition_col: str, spread: Sequence[str]) -> DataFrame:
+    """Range-partition on the table partition column and ``spread`` columns,
+    so each small table partition is written as one file while a very large
+    one is still split across several tasks."""
+    return df.repartitionByRange(partition_col, *spread) if spread else df
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str,
+                         spread: Sequence[str] = ()) -> DataFrame:
+    """Replace only the ``partition_col`` partitions present in ``df``.
+
+    ``df`` may be computed from the table itself, so it is first written to
+    a staging folder and then swapped in with dynamic partition overwrite.
+    """
+    spark = df.sparkSession
+    staging = path.rstrip("/") + "__staging"
+    clustered(df, partition_col, spread).write.mode("overwrite").partitionBy(
+        partition_col).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     return spark.read.parquet(path)

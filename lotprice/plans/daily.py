@@ -115,29 +115,3 @@ def price_clamp_days(spark: SparkSession, data_dir: str,
             .where((F.col("raw_price") < coef.floor) | (F.col("raw_price") > coef.ceiling))
             .withColumn("bound", F.when(F.col("raw_price") < coef.floor, "floor")
                         .otherwise("ceiling")))
-
-
-def pricer_edge_cases(spark: SparkSession, data_dir: str,
-                      coef: DemandCoefficients = DEFAULT_COEFFICIENTS) -> DataFrame:
-    """Apply the pricing rule to each lot-day's aggregates and to four variants
-    that reach its guards: empty group, zero capacity, high and low queues."""
-    aggs = daily_aggregates(priceable_readings(raw_readings(spark, data_dir), with_lot=True),
-                            ["lot_id"])
-    zero = F.lit(0).cast("bigint")
-    variants = F.array(
-        F.struct(F.lit("base").alias("variant"), "occ_max", "occ_min", "cap", "queue_sum",
-                 "queue_count", "traffic_sum", "special_max", "vweight_sum"),
-        F.struct(F.lit("empty").alias("variant"), "occ_max", "occ_min", "cap",
-                 zero.alias("queue_sum"), zero.alias("queue_count"), zero.alias("traffic_sum"),
-                 "special_max", F.lit(0.0).alias("vweight_sum")),
-        F.struct(F.lit("zero_cap").alias("variant"), "occ_max", "occ_min", zero.alias("cap"),
-                 "queue_sum", "queue_count", "traffic_sum", "special_max", "vweight_sum"),
-        F.struct(F.lit("high_queue").alias("variant"), "occ_max", "occ_min", "cap",
-                 (F.col("queue_sum") + 400 * F.col("queue_count")).alias("queue_sum"),
-                 "queue_count", "traffic_sum", "special_max", "vweight_sum"),
-        F.struct(F.lit("low_queue").alias("variant"), "occ_max", "occ_min", "cap",
-                 (F.col("queue_sum") - 200 * F.col("queue_count")).alias("queue_sum"),
-                 "queue_count", "traffic_sum", "special_max", "vweight_sum"))
-    rows = aggs.select("lot_id", "t", F.explode(variants).alias("v")).select("lot_id", "t", "v.*")
-    priced = with_price(rows, coef, scaled_price, keep_demand=True, empty_defaults=True)
-    return priced.select("lot_id", "t", "variant", "demand", "price")
