@@ -14,8 +14,8 @@ p AS (
          END AS ts,
          CAST(CASE TrafficConditionNearby WHEN 'low' THEN 1 WHEN 'average' THEN 2
               WHEN 'high' THEN 3 END AS BIGINT) AS traffic,
-         CASE VehicleType WHEN 'car' THEN 1.0 WHEN 'bike' THEN 0.5 WHEN 'cycle' THEN 0.3
-              WHEN 'truck' THEN 1.5 END AS vehicle_weight,
+         CAST(CASE VehicleType WHEN 'car' THEN 1.0 WHEN 'bike' THEN 0.5 WHEN 'cycle' THEN 0.3
+              WHEN 'truck' THEN 1.5 END AS DOUBLE) AS vehicle_weight,
          CAST(CASE VehicleType WHEN 'car' THEN 1.0 WHEN 'bike' THEN 0.5 WHEN 'cycle' THEN 0.3
               WHEN 'truck' THEN 1.5 END AS DECIMAL(2,1)) AS wdec,
          Occupancy / CASE WHEN Capacity = 0 THEN 1 ELSE Capacity END AS ratio
@@ -81,3 +81,303 @@ walk AS (
   FROM walk w JOIN o ON o.lot_id = w.lot_id AND o.k = w.k + 1)
 SELECT reading_id, lot_id, ts, price FROM walk
 """
+
+# Encoded labels per reading.
+ENCODE_FEATURES_SQL = READINGS_CTE + r"""
+SELECT reading_id, TrafficConditionNearby, traffic, VehicleType, vehicle_weight FROM p
+"""
+
+# Day-first event time per reading.
+PARSE_EVENT_TIME_SQL = READINGS_CTE + r"""
+SELECT reading_id, LastUpdatedDate, LastUpdatedTime, ts, ts IS NOT NULL AS ok FROM p
+"""
+
+# Occupancy ratio per reading.
+OCCUPANCY_RATIO_SQL = READINGS_CTE + r"""
+SELECT reading_id, Occupancy, Capacity, ratio FROM p
+"""
+
+# Prepared readings.
+PREPARE_READINGS_SQL = READINGS_CTE + r"""
+SELECT reading_id, lot_id, ts, Capacity AS capacity, Occupancy AS occupancy,
+       QueueLength AS queue_length, traffic, vehicle_weight, IsSpecialDay AS is_special_day
+FROM p
+"""
+
+# First failed check per reading.
+REJECTED_READINGS_SQL = READINGS_CTE + r"""
+SELECT reading_id,
+       CASE WHEN lot_id IS NULL THEN 'no_lot' WHEN ts IS NULL THEN 'bad_time'
+            WHEN traffic IS NULL THEN 'bad_traffic' WHEN wdec IS NULL THEN 'bad_vehicle'
+            ELSE 'missing_value' END AS reason
+FROM p
+WHERE lot_id IS NULL OR ts IS NULL OR traffic IS NULL OR wdec IS NULL OR Capacity IS NULL
+   OR Occupancy IS NULL OR QueueLength IS NULL OR IsSpecialDay IS NULL
+"""
+
+# Distinct lots with the seed price.
+LOT_SEED_PRICES_SQL = r"""
+SELECT DISTINCT SystemCodeNumber AS lot_id, 10e0 AS price FROM lot_readings
+WHERE SystemCodeNumber IS NOT NULL
+"""
+
+# Readings in event-time order.
+ORDERED_READINGS_SQL = READINGS_CTE + r"""
+SELECT row_number() OVER (ORDER BY ts ASC NULLS LAST, reading_id) - 1 AS position,
+       reading_id, lot_id, ts FROM p
+"""
+
+# Five earliest readings.
+FIRST_READINGS_SQL = READINGS_CTE + r"""
+SELECT row_number() OVER (ORDER BY ts, reading_id) - 1 AS position, reading_id, lot_id, ts,
+       Occupancy, Capacity
+FROM p WHERE ts IS NOT NULL ORDER BY ts, reading_id LIMIT 5
+"""
+
+# Re-sent copies under new ids.
+RESENT_READINGS_SQL = READINGS_CTE + r"""
+SELECT min(reading_id) AS kept_id, SystemCodeNumber AS lot_id, LastUpdatedDate, LastUpdatedTime,
+       count(*) AS copies
+FROM r
+GROUP BY SystemCodeNumber, Capacity, Occupancy, VehicleType, TrafficConditionNearby, QueueLength,
+         IsSpecialDay, LastUpdatedDate, LastUpdatedTime
+HAVING count(*) >= 2
+"""
+
+# Per lot and hour of day.
+LOT_HOURLY_PROFILE_SQL = READINGS_CTE + r"""
+SELECT lot_id, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS readings, avg(ratio) AS mean_ratio,
+       max(ratio) AS max_ratio
+FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Occupancy IS NOT NULL
+   AND Capacity IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Per lot and day utilisation.
+LOT_DAILY_UTILIZATION_SQL = READINGS_CTE + r"""
+SELECT lot_id, CAST(ts AS DATE) AS day, count(*) AS readings, avg(ratio) AS mean_ratio,
+       max(ratio) AS peak_ratio, count(*) FILTER (WHERE ratio >= 0.9) / count(*) AS full_share,
+       max(QueueLength) AS queue_max
+FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Occupancy IS NOT NULL
+   AND Capacity IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Queueing per lot and day.
+QUEUE_PRESSURE_SQL = READINGS_CTE + r"""
+SELECT lot_id, CAST(ts AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE QueueLength > 0) AS queued,
+       count(*) FILTER (WHERE QueueLength > 0) / count(*) AS queued_share,
+       max(QueueLength) AS max_queue, avg(QueueLength) AS mean_queue
+FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND QueueLength IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# City-wide weekday and hour profile.
+WEEKDAY_HOUR_PROFILE_SQL = READINGS_CTE + r"""
+SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+       count(*) AS readings, avg(ratio) AS mean_ratio,
+       count(*) FILTER (WHERE ratio >= 0.9) / count(*) AS p_full
+FROM p WHERE ts IS NOT NULL AND Occupancy IS NOT NULL AND Capacity IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Traffic by vehicle cross table.
+TRAFFIC_VEHICLE_CROSSTAB_SQL = READINGS_CTE + r"""
+SELECT TrafficConditionNearby AS traffic, VehicleType AS vehicle, count(*) AS readings,
+       avg(ratio) AS mean_ratio, avg(QueueLength) AS mean_queue
+FROM p WHERE Occupancy IS NOT NULL AND Capacity IS NOT NULL AND traffic IS NOT NULL
+   AND wdec IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Special-day uplift per lot.
+SPECIAL_DAY_UPLIFT_SQL = READINGS_CTE + r"""
+SELECT lot_id, count(*) FILTER (WHERE IsSpecialDay = 1) AS special_readings,
+       count(*) FILTER (WHERE IsSpecialDay = 0) AS normal_readings,
+       avg(ratio) FILTER (WHERE IsSpecialDay = 1) AS special_mean,
+       avg(ratio) FILTER (WHERE IsSpecialDay = 0) AS normal_mean,
+       avg(ratio) FILTER (WHERE IsSpecialDay = 1) - avg(ratio) FILTER (WHERE IsSpecialDay = 0)
+         AS uplift
+FROM p WHERE lot_id IS NOT NULL AND Occupancy IS NOT NULL AND Capacity IS NOT NULL
+   AND IsSpecialDay IS NOT NULL
+GROUP BY 1
+HAVING count(*) FILTER (WHERE IsSpecialDay = 1) > 0 AND count(*) FILTER (WHERE IsSpecialDay = 0) > 0
+"""
+
+# Ten busiest lots per day.
+BUSIEST_LOTS_TOPK_SQL = READINGS_CTE + r"""
+, d AS (
+  SELECT CAST(ts AS DATE) AS day, lot_id, avg(ratio) AS mean_ratio, count(*) AS readings
+  FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Occupancy IS NOT NULL
+     AND Capacity IS NOT NULL
+  GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY mean_ratio DESC, lot_id) AS rank
+      FROM d)
+SELECT day, CAST(rank AS INTEGER) AS rank, lot_id, mean_ratio, readings FROM k WHERE rank <= 10
+"""
+
+# Over-full and negative readings per lot.
+OVERFULL_READINGS_SQL = READINGS_CTE + r"""
+SELECT lot_id, count(*) AS readings,
+       count(*) FILTER (WHERE Capacity > 0 AND Occupancy > Capacity) AS overfull,
+       count(*) FILTER (WHERE Occupancy < 0) AS negative,
+       max(Occupancy - Capacity) FILTER (WHERE Capacity > 0 AND Occupancy > Capacity) AS max_excess
+FROM p WHERE lot_id IS NOT NULL AND Occupancy IS NOT NULL AND Capacity IS NOT NULL
+GROUP BY 1
+HAVING count(*) FILTER (WHERE Capacity > 0 AND Occupancy > Capacity) > 0
+    OR count(*) FILTER (WHERE Occupancy < 0) > 0
+"""
+
+# Latest reading per lot.
+LATEST_LOT_STATUS_SQL = READINGS_CTE + r"""
+SELECT lot_id, reading_id, ts, Occupancy, Capacity, QueueLength
+FROM (SELECT *, row_number() OVER (PARTITION BY lot_id ORDER BY ts DESC, reading_id DESC) AS k
+      FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL)
+WHERE k = 1
+"""
+
+# Special-day flag consistency per day.
+SPECIAL_DAY_CONSISTENCY_SQL = READINGS_CTE + r"""
+, d AS (
+  SELECT CAST(ts AS DATE) AS day, count(*) AS readings,
+         count(*) FILTER (WHERE IsSpecialDay = 1) AS flagged,
+         count(*) FILTER (WHERE IsSpecialDay = 0) AS unflagged
+  FROM p WHERE ts IS NOT NULL GROUP BY 1)
+SELECT day, readings, flagged, unflagged, readings - flagged - unflagged AS other,
+       CASE WHEN flagged > unflagged THEN 1 WHEN flagged < unflagged THEN 0 END AS majority,
+       least(flagged, unflagged) AS disagreeing
+FROM d
+"""
+
+# Coverage per lot.
+LOT_ACTIVITY_SUMMARY_SQL = READINGS_CTE + r"""
+SELECT lot_id, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT CAST(ts AS DATE)) AS active_days,
+       count(*) FILTER (WHERE ts IS NULL OR traffic IS NULL OR wdec IS NULL OR Capacity IS NULL
+                        OR Occupancy IS NULL OR QueueLength IS NULL OR IsSpecialDay IS NULL)
+         AS unpriceable
+FROM p WHERE lot_id IS NOT NULL GROUP BY 1
+"""
+
+# Consecutive same-day readings more than two hours apart.
+SENSOR_GAPS_SQL = READINGS_CTE + r"""
+, o AS (
+  SELECT lot_id, ts, lag(ts) OVER (PARTITION BY lot_id ORDER BY ts, reading_id) AS prev
+  FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL)
+SELECT lot_id, prev AS gap_start, ts AS gap_end,
+       CAST(epoch(ts) - epoch(prev) AS BIGINT) AS gap_seconds
+FROM o WHERE prev IS NOT NULL AND CAST(prev AS DATE) = CAST(ts AS DATE)
+  AND epoch(ts) - epoch(prev) > 7200
+"""
+
+# Runs of a repeated occupancy of six or more readings.
+STUCK_SENSORS_SQL = READINGS_CTE + r"""
+, o AS (
+  SELECT lot_id, reading_id, ts, Occupancy,
+         lag(Occupancy) OVER (PARTITION BY lot_id ORDER BY ts, reading_id) AS prev
+  FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL),
+g AS (
+  SELECT *, sum(CASE WHEN Occupancy IS NOT NULL AND prev IS NOT NULL AND Occupancy = prev
+                     THEN 0 ELSE 1 END)
+              OVER (PARTITION BY lot_id ORDER BY ts, reading_id) AS run
+  FROM o)
+SELECT lot_id, arg_min(reading_id, (ts, reading_id)) AS first_reading_id, min(ts) AS run_start,
+       max(ts) AS run_end, count(*) AS readings, any_value(Occupancy) AS occupancy
+FROM g WHERE Occupancy IS NOT NULL GROUP BY lot_id, run HAVING count(*) >= 6
+"""
+
+# Runs of congested readings.
+CONGESTION_EPISODES_SQL = READINGS_CTE + r"""
+, o AS (
+  SELECT lot_id, reading_id, ts, ratio, QueueLength, ratio >= 0.9 AS c,
+         lag(ratio >= 0.9) OVER (PARTITION BY lot_id ORDER BY ts, reading_id) AS pc
+  FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Occupancy IS NOT NULL
+     AND Capacity IS NOT NULL),
+g AS (
+  SELECT *, sum(CASE WHEN pc IS NOT NULL AND c = pc THEN 0 ELSE 1 END)
+              OVER (PARTITION BY lot_id ORDER BY ts, reading_id) AS run
+  FROM o)
+SELECT lot_id, arg_min(reading_id, (ts, reading_id)) AS first_reading_id, min(ts) AS start_ts,
+       max(ts) AS end_ts, count(*) AS readings, max(ratio) AS peak_ratio,
+       max(QueueLength) AS max_queue
+FROM g WHERE c GROUP BY lot_id, run
+"""
+
+# Capacity periods per lot.
+CAPACITY_HISTORY_SQL = READINGS_CTE + r"""
+, o AS (
+  SELECT lot_id, reading_id, ts, Capacity,
+         lag(Capacity) OVER (PARTITION BY lot_id ORDER BY ts, reading_id) AS prev
+  FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Capacity IS NOT NULL),
+g AS (
+  SELECT *, sum(CASE WHEN prev IS NOT NULL AND Capacity = prev THEN 0 ELSE 1 END)
+              OVER (PARTITION BY lot_id ORDER BY ts, reading_id) AS run
+  FROM o),
+r2 AS (
+  SELECT lot_id, run, any_value(Capacity) AS capacity, min(ts) AS valid_from,
+         max(ts) AS last_seen, count(*) AS readings
+  FROM g GROUP BY lot_id, run)
+SELECT lot_id, run AS version, capacity, valid_from, last_seen,
+       lead(valid_from) OVER (PARTITION BY lot_id ORDER BY run) AS valid_to, readings
+FROM r2
+"""
+
+# Three-hour trailing mean ratio per reading.
+ROLLING_OCCUPANCY_3H_SQL = READINGS_CTE + r"""
+, o AS (
+  SELECT reading_id, lot_id, ts, ratio FROM p
+  WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Occupancy IS NOT NULL AND Capacity IS NOT NULL)
+SELECT a.reading_id, a.lot_id, a.ts, count(*) AS window_readings, avg(b.ratio) AS mean_ratio_3h
+FROM o a JOIN o b ON a.lot_id = b.lot_id AND b.ts <= a.ts AND b.ts > a.ts - INTERVAL 3 HOUR
+GROUP BY a.reading_id, a.lot_id, a.ts
+"""
+
+# Per-lot daily Model 2 terms.
+DEMAND_SCORE_SQL = READINGS_CTE + r"""
+, a AS (
+  SELECT lot_id, CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+         sum(QueueLength) AS queue_sum, count(*) AS n, sum(traffic) AS traffic_sum,
+         max(IsSpecialDay) AS special_max, CAST(sum(wdec) AS DOUBLE) AS vweight_sum
+  FROM v WHERE lot_id IS NOT NULL GROUP BY 1, 2),
+d AS (
+  SELECT lot_id, t,
+         1e0 * (occ_max + occ_min) / 2 / CASE WHEN cap = 0 THEN 1 ELSE cap END AS occupancy_term,
+         0.5e0 * (queue_sum / n) AS queue_term, -3e-1 * (traffic_sum / n) AS traffic_term,
+         2e0 * special_max AS special_term, vweight_sum / n AS vehicle_term
+  FROM a)
+SELECT *, occupancy_term + queue_term + traffic_term + special_term + vehicle_term AS demand FROM d
+"""
+
+# Positions of the pooled daily price series.
+PRICE_SERIES_SQL = READINGS_CTE + r"""
+, a AS (
+  SELECT CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+         sum(QueueLength) AS queue_sum, count(*) AS n, sum(traffic) AS traffic_sum,
+         max(IsSpecialDay) AS special_max, CAST(sum(wdec) AS DOUBLE) AS vweight_sum
+  FROM v GROUP BY 1),
+d AS (
+  SELECT t, (occ_max + occ_min) / 2 / CASE WHEN cap = 0 THEN 1 ELSE cap END
+            + 0.5e0 * queue_sum / n - 3e-1 * traffic_sum / n + 2e0 * special_max
+            + vweight_sum / n AS demand
+  FROM a)
+SELECT row_number() OVER (ORDER BY t) AS position, t,
+       least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS price
+FROM d
+"""
+
+# Nearest three registered lots.
+NEAREST_LOTS_SQL = r"""
+WITH l AS (SELECT SystemCodeNumber AS id, radians(Latitude) AS la, radians(Longitude) AS lo
+           FROM lots WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL),
+d AS (
+  SELECT a.id AS lot_id, b.id AS neighbour_id,
+         2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((b.la - a.la) / 2), 2)
+           + cos(a.la) * cos(b.la) * pow(sin((b.lo - a.lo) / 2), 2)))) AS distance_km
+  FROM l a JOIN l b ON a.id <> b.id),
+r AS (SELECT *, row_number() OVER (PARTITION BY lot_id ORDER BY distance_km, neighbour_id) AS rank
+      FROM d)
+SELECT lot_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance_km FROM r WHERE rank <= 3
+"""
