@@ -22,9 +22,10 @@ TEXT_FIELDS = ["SystemCodeNumber", "VehicleType", "TrafficConditionNearby", "Las
                "LastUpdatedTime"]
 
 # One field: a double-quoted run (an unclosed quote runs to the end of the
-# line) or anything up to the next comma; each field follows the line start
-# or a comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:"|$)|[^,]*)'
+# line) or anything up to the next comma. Every field is preceded by a comma
+# (one is put in front of the line), so no match is empty and an empty first
+# field is kept.
+FIELD_PATTERN = r',("[^"]*(?:"|$)|[^,]*)'
 # An integer, optionally written with a zero fraction (12.0).
 INTEGER_PATTERN = r"^-?\d+(\.0+)?$"
 # Largest number of files whose headers are broadcast to every task.
@@ -38,7 +39,7 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Split a CSV line into its fields, removing enclosing double quotes."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.regexp_replace(F.regexp_replace(f, '^"', ""), '"$', ""))
         .otherwise(f))
