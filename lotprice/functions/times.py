@@ -2,8 +2,9 @@
 
 Event times are zone-less wall-clock values, kept as ``TIMESTAMP_NTZ`` so no
 session time zone ever shifts them. Parsing validates the text shape with a
-regular expression and builds the value with ``try_make_timestamp_ntz``, which
-returns null for impossible dates and times (31-02, month 0, hour 24).
+regular expression, splits it into fields and builds the value with
+``try_make_timestamp_ntz``, which returns null for impossible dates and times
+(31-02, month 0, hour 24).
 """
 
 from __future__ import annotations
@@ -12,39 +13,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # d-M-yyyy H:m:s with optional zero padding, as the sensor feed writes it.
-DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+DAY_FIRST_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"
 # yyyy-MM-dd HH:mm:ss, strictly padded, as the feature feed writes it.
-YEAR_FIRST_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+YEAR_FIRST_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _build(text: Column, pattern: str, order: tuple[int, ...]) -> Column:
-    """Build a TIMESTAMP_NTZ from regex groups (year, month, day, h, m, s order)."""
-    parts = [F.regexp_extract(text, pattern, g) for g in order]
+def _make(parts: list[Column]) -> Column:
     year, month, day, hour, minute, second = parts
-    value = F.try_make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         year.cast("int"), month.cast("int"), day.cast("int"),
-        hour.cast("int"), minute.cast("int"), second.cast("decimal(8,6)"),
-    )
-    return F.when(text.rlike(pattern), value)
+        hour.cast("int"), minute.cast("int"), second.cast("decimal(8,6)"))
 
 
 def day_first_timestamp(date_col: Column | str, time_col: Column | str) -> Column:
     """``LastUpdatedDate`` + ' ' + ``LastUpdatedTime`` read day-first.
 
     Null when either part is null, when a field is missing (``08:05``), when the
-    date is year-first, or when the date or time does not exist.
+    date is year-first, or when the date or time does not exist. The shape is
+    checked once with a regular expression; the fields come from two cheap
+    splits.
     """
-    text = F.concat(_as_col(date_col), F.lit(" "), _as_col(time_col))
-    return _build(text, DAY_FIRST_PATTERN, (3, 2, 1, 4, 5, 6))
+    date_col, time_col = _as_col(date_col), _as_col(time_col)
+    text = F.concat(date_col, F.lit(" "), time_col)
+    d, t = F.split(date_col, "-", 3), F.split(time_col, ":", 3)
+    return F.when(text.rlike(DAY_FIRST_PATTERN), _make([d[2], d[1], d[0], t[0], t[1], t[2]]))
 
 
 def year_first_timestamp(col: Column | str) -> Column:
     """Strict ``yyyy-MM-dd HH:mm:ss`` -> TIMESTAMP_NTZ, null when unreadable."""
-    return _build(_as_col(col), YEAR_FIRST_PATTERN, (1, 2, 3, 4, 5, 6))
+    text = _as_col(col)
+    p = F.split(text, "[- :]", 6)
+    return F.when(text.rlike(YEAR_FIRST_PATTERN), _make([p[0], p[1], p[2], p[3], p[4], p[5]]))
 
 
 def day_end(ts: Column | str) -> Column:

@@ -30,8 +30,14 @@ MODEL2_INPUTS = ["ts", "traffic", "vehicle_weight", "Occupancy", "Capacity",
 
 
 def distinct_readings(raw: DataFrame) -> DataFrame:
-    """One row per ``reading_id`` (rows sharing an id are copies)."""
-    return raw.dropDuplicates(["reading_id"])
+    """One row per ``reading_id``.
+
+    Rows sharing an id are identical copies, and every column here is derived
+    from the row alone, so a plain ``distinct`` on the (already projected)
+    row keeps one per id; it hashes the row once instead of carrying a
+    ``first`` aggregate per column, which makes the shuffle cheaper.
+    """
+    return raw.distinct()
 
 
 def encoded(raw: DataFrame) -> DataFrame:
@@ -69,16 +75,25 @@ def prepared(raw: DataFrame, require: list[str] | None = None,
              columns: list[str] | None = None) -> DataFrame:
     """Encoded readings, one per ``reading_id``.
 
-    ``require`` lists encoded columns that must be non-null (rows failing are
-    dropped before deduplication); ``columns`` limits the output columns.
+    ``require`` lists encoded columns that must be non-null; ``columns``
+    limits the output columns. Cheap checks run before the deduplicating
+    shuffle. The check on the parsed time runs after it: a filter on a derived
+    column would be pushed below the projection and parse every row twice.
     """
+    require = list(require or [])
     df = encoded(raw)
-    for name in require or []:
-        df = df.where(F.col(name).isNotNull())
+    for name in require:
+        if name != "ts":
+            df = df.where(F.col(name).isNotNull())
     if columns:
-        keep = list(dict.fromkeys(["reading_id", *columns]))
+        keep = list(dict.fromkeys(["reading_id", *columns, *(["ts"] if "ts" in require else [])]))
         df = df.select(*keep)
-    return distinct_readings(df)
+    out = distinct_readings(df)
+    if "ts" in require:
+        out = out.where(F.col("ts").isNotNull())
+        if columns and "ts" not in columns:
+            out = out.drop("ts")
+    return out
 
 
 def priceable(raw: DataFrame, columns: list[str] | None = None, with_lot: bool = False) -> DataFrame:
