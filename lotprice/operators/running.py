@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from lotprice.functions.pricing import safe_capacity
 from lotprice.operators.sequence import DEFAULT_TARGET_ROWS, with_chunks
+from lotprice.session import ship_package
 
 
 def _fold(steps: np.ndarray, floor: float, ceiling: float) -> tuple[float, float, float]:
@@ -74,6 +75,7 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
     ``start``. Returns ``key, rid, ts, price, seq`` where ``seq`` is the
     reading's 1-based position in its lot's sequence (within this call).
     """
+    ship_package(readings.sparkSession)
     step = (F.lit(float(alpha)) * F.col(occupancy) / safe_capacity(capacity)).cast("double")
     base = readings.select(F.col(key).alias("k"), F.col(ts).alias("ts"),
                            F.col(rid).alias("rid"), step.alias("step"))

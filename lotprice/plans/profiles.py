@@ -20,6 +20,7 @@ from lotprice.operators.readings import prepared, selected
 from lotprice.operators.sequence import DEFAULT_TARGET_ROWS, checked_broadcast, with_chunks
 from lotprice.plans.common import lots, raw_readings
 from lotprice.plans.daily import lot_daily_price_frame, priceable_readings
+from lotprice.session import ship_package
 
 MEASURED = ["lot_id", "ts", "Occupancy", "Capacity"]
 # Largest (lot, hour) statistics table broadcast for the anomaly join.
@@ -251,6 +252,7 @@ def smoothed_lot_price(spark: SparkSession, data_dir: str, weight: float = 0.3,
     ``s = weight * price + keep * previous s``, starting from the first price.
     The recurrence runs per lot over its daily prices: one row per priced day,
     so a lot's series is bounded by the calendar, not by reading volume."""
+    ship_package(spark)
     daily = lot_daily_price_frame(raw_readings(spark, data_dir)).select("lot_id", "t", "price")
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:

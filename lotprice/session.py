@@ -64,3 +64,37 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of an output table under the shared folder."""
     return "/".join([shared_dir(spark), "lotprice", *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lotprice`` importable in Python workers.
+
+    Jobs that run pandas functions in tasks need the package on executors.
+    When it is installed there (``pip install``, ``--py-files``) importing
+    works already; otherwise the package is zipped once per application and
+    added with ``SparkContext.addPyFile``, which distributes it to every
+    executor, including ones started later.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    fd, archive = tempfile.mkstemp(prefix="lotprice-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

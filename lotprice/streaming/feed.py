@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -38,21 +35,26 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    state.update((True,))
-    yield rows.sort_values("received_at", kind="stable").head(1)
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Pass each ``reading_id`` on once, at its first arrival.
+def first_delivery_updates(stream: DataFrame) -> DataFrame:
+    """Per ``reading_id``, its earliest delivery, as an update-mode aggregate.
 
-    Keyed state (one flag per id, in the state store) remembers every id, so
-    a redelivery is dropped however late it comes; within a micro-batch the
-    copy with the earliest ``received_at`` wins.
+    The state store keeps, for every id ever seen, the earliest delivery and
+    the time of the micro-batch that first saw it (``current_timestamp()`` is
+    the micro-batch time in a stream). Each micro-batch emits the ids it
+    touched; ``new_deliveries`` keeps those seen for the first time, so a
+    redelivery is dropped however late it comes, and within a micro-batch the
+    copy with the earliest ``received_at`` wins. Run with output mode
+    ``update`` into ``foreachBatch``.
     """
-    return stream.groupBy("reading_id").applyInPandasWithState(
-        _first_delivery, FEED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    cols = list(stream.columns)
+    return (stream.withColumn("_batch_time", F.current_timestamp())
+            .groupBy("reading_id").agg(
+                F.min_by(F.struct(*cols), "received_at").alias("_row"),
+                F.min("_batch_time").alias("_first_batch"),
+                F.max("_batch_time").alias("_this_batch")))
+
+
+def new_deliveries(updates: DataFrame) -> DataFrame:
+    """Inside ``foreachBatch``: the first deliveries that arrived in this batch."""
+    return (updates.where(F.col("_first_batch") == F.col("_this_batch"))
+            .select("_row.*"))

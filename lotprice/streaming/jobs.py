@@ -37,7 +37,12 @@ from lotprice.operators.demand import (
 )
 from lotprice.operators.running import running_price
 from lotprice.streaming.arrival import with_arrival_watermark
-from lotprice.streaming.feed import FEATURES, first_deliveries, read_feed_stream
+from lotprice.streaming.feed import (
+    FEATURES,
+    first_delivery_updates,
+    new_deliveries,
+    read_feed_stream,
+)
 from lotprice.streaming.state import BatchState, write_batch_output
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -45,12 +50,12 @@ DEFAULT_TRIGGER = {"availableNow": True}
 
 def _start(df: DataFrame, root: str, name: str, trigger: dict | None,
            batch_fn=None, sink_format: str = "parquet",
-           partition_by: Sequence[str] = ()) -> StreamingQuery:
+           partition_by: Sequence[str] = (), output_mode: str = "append") -> StreamingQuery:
     writer = (df.writeStream
               .option("checkpointLocation", f"{root}/checkpoint/{name}")
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if batch_fn is not None:
-        return writer.foreachBatch(batch_fn).start()
+        return writer.outputMode(output_mode).foreachBatch(batch_fn).start()
     writer = writer.outputMode("append").format(sink_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -120,22 +125,33 @@ def start_ingest(spark: SparkSession, source: str, root: str,
 
 def start_dedup(spark: SparkSession, source: str, root: str,
                 trigger: dict | None = None) -> StreamingQuery:
-    """Pass each reading on once, at its first arrival."""
-    return _start(first_deliveries(read_feed_stream(spark, source)), root, "dedup", trigger)
+    """Pass each reading on once, at its first arrival (append-only sink)."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch_output(new_deliveries(df), f"{root}/sink/dedup", batch_id)
+    return _deduplicated(spark, source, root, "dedup", trigger, batch)
+
+
+def _deduplicated(spark: SparkSession, source: str, root: str, name: str,
+                  trigger: dict | None, batch_fn) -> StreamingQuery:
+    """Start ``batch_fn`` over the feed's first-delivery updates."""
+    return _start(first_delivery_updates(read_feed_stream(spark, source)), root, name, trigger,
+                  batch_fn, output_mode="update")
 
 
 def start_overfull_alerts(spark: SparkSession, source: str, root: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Alert on readings at or above capacity, or queueing when 90% full."""
-    df = _with_ts(first_deliveries(read_feed_stream(spark, source)))
     cap, occ = F.col("Capacity"), F.col("Occupancy")
     full = (cap > 0) & occ.isNotNull() & (occ >= cap)
     queue = (cap > 0) & occ.isNotNull() & (F.col("QueueLength") > 0) & (occ >= F.lit(0.9) * cap)
-    alerts = df.where(full | queue).select(
-        "reading_id", "lot_id", "ts", "received_at",
-        F.when(full, "full").otherwise("queue").alias("kind"), (occ / cap).alias("ratio"),
-        "QueueLength")
-    return _start(alerts, root, "overfull_alerts", trigger)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        alerts = _with_ts(new_deliveries(df)).where(full | queue).select(
+            "reading_id", "lot_id", "ts", "received_at",
+            F.when(full, "full").otherwise("queue").alias("kind"), (occ / cap).alias("ratio"),
+            "QueueLength")
+        write_batch_output(alerts, f"{root}/sink/overfull_alerts", batch_id)
+    return _deduplicated(spark, source, root, "overfull_alerts", trigger, batch)
 
 
 def start_congestion_sessions(spark: SparkSession, source: str, root: str,
@@ -182,7 +198,7 @@ def start_daily_price(spark: SparkSession, source: str, root: str,
     schema = WINDOW_STATE.format(keys="".join(f"{k} string, " for k in keys))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(df).where(_all_present(FEATURES)).persist()
+        rows = _with_ts(new_deliveries(df)).where(_all_present(FEATURES)).persist()
         previous = _previous_max(state, batch_id)
         marked = with_arrival_watermark(rows, previous)
         late = F.col("watermark").isNotNull() & (day_end("ts") <= F.col("watermark"))
@@ -212,7 +228,7 @@ def start_daily_price(spark: SparkSession, source: str, root: str,
         for d in (partial, marked, rows):
             d.unpersist()
 
-    return _start(first_deliveries(read_feed_stream(spark, source)), root, name, trigger, batch)
+    return _deduplicated(spark, source, root, name, trigger, batch)
 
 
 def start_sliding_occupancy(spark: SparkSession, source: str, root: str,
@@ -229,7 +245,7 @@ def start_sliding_occupancy(spark: SparkSession, source: str, root: str,
     per_row = size // slide
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(df).where(_all_present(["Occupancy", "Capacity"])).persist()
+        rows = _with_ts(new_deliveries(df)).where(_all_present(["Occupancy", "Capacity"])).persist()
         previous = _previous_max(state, batch_id)
         marked = with_arrival_watermark(rows, previous)
         offset = F.make_dt_interval(secs=(epoch_seconds("ts") % slide).cast("decimal(18,6)"))
@@ -260,7 +276,7 @@ def start_sliding_occupancy(spark: SparkSession, source: str, root: str,
         partial.unpersist()
         rows.unpersist()
 
-    return _start(first_deliveries(read_feed_stream(spark, source)), root, "sliding", trigger, batch)
+    return _deduplicated(spark, source, root, "sliding", trigger, batch)
 
 
 def start_running_price(spark: SparkSession, source: str, root: str, delay_minutes: int = 10,
@@ -275,7 +291,7 @@ def start_running_price(spark: SparkSession, source: str, root: str, delay_minut
     delay = F.make_dt_interval(mins=F.lit(delay_minutes))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(df).where(F.col("ts").isNotNull()).persist()
+        rows = _with_ts(new_deliveries(df)).where(F.col("ts").isNotNull()).persist()
         previous = _previous_max(state, batch_id)
         marked = with_arrival_watermark(rows, previous)
         kept = marked.where(F.col("watermark").isNull()
@@ -300,7 +316,7 @@ def start_running_price(spark: SparkSession, source: str, root: str, delay_minut
         for d in (priced, pending, rows):
             d.unpersist()
 
-    return _start(first_deliveries(read_feed_stream(spark, source)), root, "running", trigger, batch)
+    return _deduplicated(spark, source, root, "running", trigger, batch)
 
 
 def start_lot_status(spark: SparkSession, source: str, root: str,
@@ -312,7 +328,7 @@ def start_lot_status(spark: SparkSession, source: str, root: str,
               "Capacity bigint, QueueLength bigint, readings bigint")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(df).where(F.col("ts").isNotNull())
+        rows = _with_ts(new_deliveries(df)).where(F.col("ts").isNotNull())
         entry = F.struct("ts", "reading_id", "Occupancy", "Capacity", "QueueLength")
         fresh = (rows.groupBy("lot_id")
                  .agg(F.max_by(entry, F.struct("ts", "reading_id")).alias("e"),
@@ -327,4 +343,4 @@ def start_lot_status(spark: SparkSession, source: str, root: str,
                      .select("lot_id", "e.*", "readings"))
         state.write("board", batch_id, fresh)
 
-    return _start(first_deliveries(read_feed_stream(spark, source)), root, "status", trigger, batch)
+    return _deduplicated(spark, source, root, "status", trigger, batch)

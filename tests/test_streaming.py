@@ -14,9 +14,9 @@ T0 = datetime(2024, 3, 4, 12, 0, tzinfo=timezone.utc)
 
 
 def feed_row(rid, ts, minutes, occ=10, lot="A", cap=100, queue=1, traffic=1, special=0,
-             weight=1.0):
+             weight=1.0, seconds=0):
     return (rid, lot, ts, occ, cap, queue, traffic, special, weight,
-            T0 + timedelta(minutes=minutes))
+            T0 + timedelta(minutes=minutes, seconds=seconds))
 
 
 # Made-up feed. Event times cross three days; some readings arrive after
@@ -32,6 +32,9 @@ FEED = [
     feed_row(7, "2024-03-06 23:00:00", 6, occ=3),       # late: max is already 03-07
     feed_row(8, "2024-03-07 11:00:00", 7, occ=None),     # rejected, no occupancy
     feed_row(9, "2024-03-07 12:00:00", 7, occ=12),
+    # Two deliveries in one micro-batch, the later one stored first.
+    feed_row(10, "2024-03-07 09:00:00", 6, occ=4, lot="C", seconds=40),
+    feed_row(10, "2024-03-07 09:00:00", 6, occ=4, lot="C", seconds=20),
 ]
 
 
@@ -73,16 +76,18 @@ def test_dedup_keeps_first_delivery(spark, feed_dir):
     jobs.start_dedup(spark, source, root).awaitTermination()
     rows = (spark.read.parquet(f"{root}/sink/dedup")
             .withColumn("us", F.unix_micros("received_at")).collect())
-    assert sorted(r.reading_id for r in rows) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
+    assert sorted(r.reading_id for r in rows) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10]
     five = [r for r in rows if r.reading_id == 5][0]
     assert five.us == int((T0 + timedelta(minutes=3)).timestamp() * 1_000_000)
+    ten = [r for r in rows if r.reading_id == 10][0]
+    assert ten.us == int((T0 + timedelta(minutes=6, seconds=20)).timestamp() * 1_000_000)
 
 
 def test_running_price_stream_waits_for_watermark(spark, feed_dir):
     root, source = feed_dir
     jobs.start_running_price(spark, source, root).awaitTermination()
     got = {r.reading_id: r.price for r in spark.read.parquet(f"{root}/sink/running_price").collect()}
-    # Rows 3, 4 and 7 are more than 10 minutes behind the event time already
+    # Rows 3, 4, 7 and 10 are more than 10 minutes behind the event time already
     # seen; row 9 is still within the delay of the latest event time, and
     # row 8 (no occupancy) is priced at the floor.
     assert set(got) == {1, 2, 5, 6, 8}
