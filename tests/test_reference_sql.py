@@ -1,0 +1,48 @@
+"""Jobs compared with independent DuckDB statements of what they return."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from lotprice.plans import daily, profiles, quality, readings, reference_sql, running
+
+TABLES = ("lots", "lot_readings")
+
+CASES = {
+    "daily_price": (daily.daily_price, reference_sql.DAILY_PRICE_SQL),
+    "lot_daily_price": (daily.lot_daily_price, reference_sql.LOT_DAILY_PRICE_SQL),
+    "running_price": (running.running_price, reference_sql.RUNNING_PRICE_SQL),
+    "prepare_readings": (readings.prepare_readings, reference_sql.PREPARE_READINGS_SQL),
+    "rejected_readings": (readings.rejected_readings, reference_sql.REJECTED_READINGS_SQL),
+    "ordered_readings": (readings.ordered_readings, reference_sql.ORDERED_READINGS_SQL),
+    "busiest_lots_topk": (profiles.busiest_lots_topk, reference_sql.BUSIEST_LOTS_TOPK_SQL),
+    "rolling_occupancy_3h": (profiles.rolling_occupancy_3h,
+                             reference_sql.ROLLING_OCCUPANCY_3H_SQL),
+    "sensor_gaps": (quality.sensor_gaps, reference_sql.SENSOR_GAPS_SQL),
+    "capacity_history": (quality.capacity_history, reference_sql.CAPACITY_HISTORY_SQL),
+    "congestion_episodes": (quality.congestion_episodes, reference_sql.CONGESTION_EPISODES_SQL),
+    "latest_lot_status": (quality.latest_lot_status, reference_sql.LATEST_LOT_STATUS_SQL),
+}
+
+
+def canonical(rows):
+    def norm(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else round(v, 9)
+        return v
+    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_statement(spark, tables_root, scale, name):
+    data_dir = os.path.join(tables_root, scale)
+    job, sql = CASES[name]
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    got = canonical(job(spark, data_dir).collect())
+    expected = canonical(con.sql(sql).fetchall())
+    assert got == expected
