@@ -34,6 +34,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
     if path_exists(spark, path):
         touched = updates.select(partition_col).distinct()
         current = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+        updates = updates.select(*columns)
     elif initial is not None:
         current = initial.select(*columns)
     else:

@@ -20,7 +20,9 @@ from lotprice.operators.sequence import (
     previous_values,
     runs,
 )
-from lotprice.plans.common import lots, publish, raw_readings
+from lotprice.operators.tables import upsert_partitions
+from lotprice.plans.common import lots, raw_readings
+from lotprice.session import output_path
 
 ORDER = ["ts", "reading_id"]
 
@@ -138,10 +140,35 @@ def capacity_history_frame(raw: DataFrame, target_rows: int = DEFAULT_TARGET_ROW
                           "last_seen", nxt.alias("valid_to"), "readings")
 
 
+HISTORY_BUCKETS = 16
+
+
+def merge_capacity_history(all_readings: DataFrame, new_readings: DataFrame,
+                           path: str) -> DataFrame:
+    """Merge new readings into the capacity history stored at ``path``.
+
+    Only lots that appear in ``new_readings`` are recomputed (from
+    ``all_readings``, which includes the new ones, so a late reading that
+    splits a period is handled); their rows replace the stored ones, and the
+    table's other lots are left as they are. The table is partitioned by a
+    hash bucket of the lot, so a merge rewrites only the buckets it touches.
+    """
+    touched = new_readings.where(F.col("SystemCodeNumber").isNotNull()).select(
+        F.col("SystemCodeNumber").alias("lot_id")).distinct()
+    scope = all_readings.join(touched.withColumnRenamed("lot_id", "SystemCodeNumber"),
+                              "SystemCodeNumber", "left_semi")
+    history = capacity_history_frame(scope).withColumn(
+        "lot_bucket", F.pmod(F.xxhash64("lot_id"), F.lit(HISTORY_BUCKETS)))
+    stored = upsert_partitions(history, path, ["lot_id"], "lot_bucket")
+    return stored.select("lot_id", "version", "capacity", "valid_from", "last_seen",
+                         "valid_to", "readings")
+
+
 def capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods during which each lot's sensors reported one capacity; writes
-    the history table."""
-    return publish(capacity_history_frame(raw_readings(spark, data_dir)), "capacity_history")
+    """Periods during which each lot's sensors reported one capacity, merged
+    into the stored history table (the whole table is the new delivery here)."""
+    raw = raw_readings(spark, data_dir)
+    return merge_capacity_history(raw, raw, output_path(spark, "capacity_history"))
 
 
 def lot_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

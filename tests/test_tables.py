@@ -44,3 +44,19 @@ def test_incremental_batches_equal_full_recompute(spark, raw):
     assert [(g[0], g[1], g[2], g[3]) for g in got] == [
         ("A", 5, 2, 10.34), ("A", 6, 1, 10.345), ("B", 5, 2, 10.1025), ("B", 6, 1, 10.62),
         ("C", 8, 1, 20.0)]
+
+
+def test_capacity_history_merge_handles_late_reading(spark, raw):
+    from lotprice.plans.quality import merge_capacity_history
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
+    # Made-up readings: lot A re-striped from 100 to 120; lot B never changes.
+    first = [(1, "A", 100, 5, "car", "low", 0, 0, "04-03-2025", "08:00:00"),
+             (2, "A", 120, 5, "car", "low", 0, 0, "04-03-2025", "10:00:00"),
+             (3, "B", 50, 5, "car", "low", 0, 0, "04-03-2025", "08:00:00")]
+    merge_capacity_history(raw(first), raw(first), path).collect()
+    # A late reading of A at 09:00 still reporting 120 moves the change earlier.
+    late = [(4, "A", 120, 5, "car", "low", 0, 0, "04-03-2025", "09:00:00")]
+    out = merge_capacity_history(raw(first + late), raw(late), path)
+    got = sorted((r.lot_id, r.version, r.capacity, r.valid_from.hour, r.readings,
+                  r.valid_to.hour if r.valid_to else None) for r in out.collect())
+    assert got == [("A", 1, 100, 8, 1, 9), ("A", 2, 120, 9, 2, None), ("B", 1, 50, 8, 1, None)]
