@@ -381,3 +381,190 @@ r AS (SELECT *, row_number() OVER (PARTITION BY lot_id ORDER BY distance_km, nei
       FROM d)
 SELECT lot_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance_km FROM r WHERE rank <= 3
 """
+
+# Daily aggregates with midrange and means.
+DAILY_STATS_SQL = READINGS_CTE + r"""
+SELECT CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+       max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+       CAST(sum(QueueLength) AS BIGINT) AS queue_sum, count(*) AS queue_count,
+       CAST(sum(traffic) AS BIGINT) AS traffic_sum, max(IsSpecialDay) AS special_max,
+       CAST(sum(wdec) AS DOUBLE) AS vweight_sum,
+       (max(Occupancy) + min(Occupancy)) / 2 AS midrange,
+       sum(QueueLength) / count(*) AS queue_avg, sum(traffic) / count(*) AS traffic_avg,
+       CAST(sum(wdec) AS DOUBLE) / count(*) AS vweight_avg
+FROM v GROUP BY 1
+"""
+
+# Pooled daily price with alternative coefficients.
+CUSTOM_PRICER_SQL = READINGS_CTE + r"""
+, a AS (
+  SELECT CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+         sum(QueueLength) AS queue_sum, count(*) AS n, sum(traffic) AS traffic_sum,
+         max(IsSpecialDay) AS special_max, CAST(sum(wdec) AS DOUBLE) AS vweight_sum
+  FROM v GROUP BY 1),
+d AS (
+  SELECT t, 1.5e0 * (occ_max + occ_min) / 2 / CASE WHEN cap = 0 THEN 1 ELSE cap END
+            + 0.25e0 * queue_sum / n - 0.5e0 * traffic_sum / n + 3e0 * special_max
+            + vweight_sum / n AS demand
+  FROM a)
+SELECT t, demand, least(greatest(8e0 * (1e0 + 2e-1 * demand / 10e0), 4e0), 20e0) AS price FROM d
+"""
+
+# Per-lot daily prices that hit a bound.
+PRICE_CLAMP_DAYS_SQL = READINGS_CTE + r"""
+, a AS (
+  SELECT lot_id, CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+         sum(QueueLength) AS queue_sum, count(*) AS n, sum(traffic) AS traffic_sum,
+         max(IsSpecialDay) AS special_max, CAST(sum(wdec) AS DOUBLE) AS vweight_sum
+  FROM v WHERE lot_id IS NOT NULL GROUP BY 1, 2),
+d AS (
+  SELECT lot_id, t, 10e0 + 1e-1 * ((occ_max + occ_min) / 2 / CASE WHEN cap = 0 THEN 1 ELSE cap END
+            + 0.5e0 * queue_sum / n - 3e-1 * traffic_sum / n + 2e0 * special_max
+            + vweight_sum / n) AS raw_price
+  FROM a)
+SELECT lot_id, t, raw_price, CASE WHEN raw_price < 5 THEN 'floor' ELSE 'ceiling' END AS bound
+FROM d WHERE raw_price < 5 OR raw_price > 20
+"""
+
+# Vehicle mix per lot and day.
+VEHICLE_MIX_DAILY_SQL = READINGS_CTE + r"""
+SELECT lot_id, CAST(ts AS DATE) AS day,
+       count(*) FILTER (WHERE VehicleType = 'car') AS cars,
+       count(*) FILTER (WHERE VehicleType = 'bike') AS bikes,
+       count(*) FILTER (WHERE VehicleType = 'cycle') AS cycles,
+       count(*) FILTER (WHERE VehicleType = 'truck') AS trucks,
+       count(*) FILTER (WHERE wdec IS NULL) AS other,
+       CAST(sum(wdec) AS DOUBLE) / count(wdec) AS mean_weight
+FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+"""
+
+# Spellings of the label columns.
+LABEL_PROFILE_SQL = READINGS_CTE + r"""
+, l AS (
+  SELECT 'TrafficConditionNearby' AS column_name, TrafficConditionNearby AS value,
+         TrafficConditionNearby IN ('low', 'average', 'high') AS ok FROM r
+  UNION ALL
+  SELECT 'VehicleType', VehicleType, VehicleType IN ('car', 'bike', 'cycle', 'truck') FROM r)
+SELECT column_name, value, count(*) AS readings, coalesce(any_value(ok), false) AS accepted,
+       lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS normalized
+FROM l GROUP BY column_name, value
+"""
+
+# Deduplicated readings.
+CANONICAL_READINGS_SQL = r"""
+SELECT min(reading_id) AS reading_id, SystemCodeNumber, Capacity, Occupancy, VehicleType,
+       TrafficConditionNearby, QueueLength, IsSpecialDay, LastUpdatedDate, LastUpdatedTime
+FROM lot_readings
+GROUP BY SystemCodeNumber, Capacity, Occupancy, VehicleType, TrafficConditionNearby,
+         QueueLength, IsSpecialDay, LastUpdatedDate, LastUpdatedTime
+"""
+
+# Reading codes missing from the register.
+ORPHAN_READINGS_SQL = READINGS_CTE + r"""
+, c AS (SELECT SystemCodeNumber AS raw_code, count(*) AS readings FROM r GROUP BY 1)
+SELECT raw_code, readings,
+       (SELECT min(l.SystemCodeNumber) FROM lots l
+        WHERE upper(trim(l.SystemCodeNumber)) = upper(trim(c.raw_code))) AS matched_code
+FROM c WHERE raw_code IS NULL OR raw_code NOT IN (SELECT SystemCodeNumber FROM lots)
+"""
+
+# Capacities reported against the register.
+CAPACITY_MISMATCH_SQL = READINGS_CTE + r"""
+, j AS (
+  SELECT l.SystemCodeNumber AS lot_id, l.Capacity AS register_capacity, r.Capacity AS cap
+  FROM r JOIN lots l ON r.SystemCodeNumber = l.SystemCodeNumber WHERE r.Capacity IS NOT NULL)
+SELECT lot_id, any_value(register_capacity) AS register_capacity,
+       list_sort(list_distinct(list(cap))) AS reported,
+       count(*) FILTER (WHERE register_capacity IS NULL OR cap <> register_capacity) AS mismatched,
+       count(*) AS readings
+FROM j GROUP BY lot_id
+HAVING any_value(register_capacity) IS NULL
+    OR count(*) FILTER (WHERE cap <> register_capacity) > 0
+"""
+
+# Per zone and day load.
+ZONE_DAILY_OCCUPANCY_SQL = READINGS_CTE + r"""
+, j AS (SELECT p.*, l.Zone FROM p JOIN lots l ON p.lot_id = l.SystemCodeNumber
+        WHERE ts IS NOT NULL AND Occupancy IS NOT NULL AND p.Capacity IS NOT NULL
+          AND l.Zone IS NOT NULL)
+SELECT Zone AS zone, CAST(ts AS DATE) AS day, count(DISTINCT lot_id) AS lots,
+       count(*) AS readings, CAST(sum(Occupancy) AS BIGINT) AS occupancy_sum,
+       CAST(sum(Capacity) AS BIGINT) AS capacity_sum,
+       CASE WHEN sum(Capacity) <> 0 THEN sum(Occupancy) / sum(Capacity) END AS load
+FROM j GROUP BY 1, 2
+"""
+
+# Model 2 per zone and day.
+ZONE_DAILY_PRICE_SQL = READINGS_CTE + r"""
+, a AS (
+  SELECT l.Zone AS zone, CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(v.Capacity) AS cap,
+         sum(QueueLength) AS queue_sum, count(*) AS n, sum(traffic) AS traffic_sum,
+         max(IsSpecialDay) AS special_max, CAST(sum(wdec) AS DOUBLE) AS vweight_sum
+  FROM v JOIN lots l ON v.lot_id = l.SystemCodeNumber WHERE l.Zone IS NOT NULL GROUP BY 1, 2),
+d AS (
+  SELECT zone, t, n AS readings,
+         (occ_max + occ_min) / 2 / CASE WHEN cap = 0 THEN 1 ELSE cap END
+         + 0.5e0 * queue_sum / n - 3e-1 * traffic_sum / n + 2e0 * special_max
+         + vweight_sum / n AS demand
+  FROM a)
+SELECT zone, t, readings, demand, least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS price
+FROM d
+"""
+
+# Readings far from their lot's usual ratio at that hour.
+OCCUPANCY_ANOMALIES_SQL = READINGS_CTE + r"""
+, o AS (SELECT reading_id, lot_id, ts, ratio, hour(ts) AS h FROM p
+        WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Occupancy IS NOT NULL
+          AND Capacity IS NOT NULL),
+s AS (SELECT lot_id, h, count(*) AS n, avg(ratio) AS m, stddev_pop(ratio) AS sd
+      FROM o GROUP BY 1, 2)
+SELECT o.reading_id, o.lot_id, o.ts, o.ratio, (o.ratio - s.m) / s.sd AS z
+FROM o JOIN s USING (lot_id, h)
+WHERE s.n >= 10 AND s.sd > 0 AND abs(o.ratio - s.m) > 3 * s.sd
+"""
+
+# Approximate distinct lots per day, stated exactly.
+APPROX_ACTIVE_LOTS_DAILY_SQL = READINGS_CTE + r"""
+SELECT CAST(ts AS DATE) AS day, count(DISTINCT lot_id) AS active_lots
+FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1
+"""
+
+# Pooled daily price over the feed's first deliveries.
+FEED_BACKFILL_DAILY_PRICE_SQL = r"""
+WITH f AS (
+  SELECT * FROM feature_stream
+  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at) = 1),
+v AS (
+  SELECT *, CASE WHEN regexp_matches(Timestamp, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+                 THEN try_strptime(Timestamp, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM f),
+a AS (
+  SELECT CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t, count(*) AS queue_count,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+         CAST(sum(QueueLength) AS BIGINT) AS queue_sum, CAST(sum(Traffic) AS BIGINT) AS traffic_sum,
+         max(IsSpecialDay) AS special_max,
+         CAST(sum(CAST(VehicleWeight AS DECIMAL(20,10))) AS DOUBLE) AS vweight_sum
+  FROM v WHERE ts IS NOT NULL AND Occupancy IS NOT NULL AND Capacity IS NOT NULL
+    AND QueueLength IS NOT NULL AND Traffic IS NOT NULL AND IsSpecialDay IS NOT NULL
+    AND VehicleWeight IS NOT NULL
+  GROUP BY 1)
+SELECT t, queue_count, occ_max, occ_min, cap, queue_sum, traffic_sum, special_max, vweight_sum,
+       least(greatest(10e0 * (1e0 + 1e-1 * ((occ_max + occ_min) / 2
+         / CASE WHEN cap = 0 THEN 1 ELSE cap END + 0.5e0 * queue_sum / queue_count
+         - 3e-1 * traffic_sum / queue_count + 2e0 * special_max + vweight_sum / queue_count)
+         / 10e0), 5e0), 20e0) AS price
+FROM a
+"""
+
+# Validity intervals of postings.
+PRICE_POSTING_HISTORY_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (posting_id) * FROM price_postings)
+SELECT posting_id, SystemCodeNumber AS lot_id, price_date, price,
+       row_number() OVER w AS version, CAST(posted_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS valid_from,
+       CAST(lead(posted_at) OVER w AT TIME ZONE 'UTC' AS TIMESTAMP) AS valid_to,
+       lead(posted_at) OVER w IS NULL AS is_current
+FROM p WINDOW w AS (PARTITION BY SystemCodeNumber, price_date ORDER BY posted_at, posting_id)
+"""
