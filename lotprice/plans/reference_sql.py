@@ -64,7 +64,7 @@ FROM d
 """
 
 # Model 1 as a recursive walk that clamps at every step.
-RUNNING_PRICE_SQL = READINGS_CTE.replace("WITH r AS", "WITH RECURSIVE r AS", 1) + r"""
+RUNNING_WALK_CTE = READINGS_CTE.replace("WITH r AS", "WITH RECURSIVE r AS", 1) + r"""
 , o AS (
   SELECT reading_id, lot_id, ts,
          2e0 * Occupancy / CASE WHEN Capacity = 0 THEN 1 ELSE Capacity END AS step,
@@ -79,6 +79,9 @@ walk AS (
          CASE WHEN o.step IS NULL THEN 5e0
               ELSE least(greatest(w.price + o.step, 5e0), 50e0) END
   FROM walk w JOIN o ON o.lot_id = w.lot_id AND o.k = w.k + 1)
+"""
+
+RUNNING_PRICE_SQL = RUNNING_WALK_CTE + r"""
 SELECT reading_id, lot_id, ts, price FROM walk
 """
 
@@ -568,3 +571,123 @@ SELECT posting_id, SystemCodeNumber AS lot_id, price_date, price,
        lead(posted_at) OVER w IS NULL AS is_current
 FROM p WINDOW w AS (PARTITION BY SystemCodeNumber, price_date ORDER BY posted_at, posting_id)
 """
+
+# First time each lot's running price reached the ceiling.
+CEILING_TIME_SQL = RUNNING_WALK_CTE + r"""
+SELECT lot_id, count(*) AS readings, min(ts) FILTER (WHERE price = 50) AS first_ceiling_ts,
+       min(k) FILTER (WHERE price = 50) AS readings_to_ceiling,
+       count(*) FILTER (WHERE price = 50) / count(*) AS ceiling_share
+FROM walk GROUP BY lot_id
+"""
+
+# Daily open, close, low and high of the running price.
+RUNNING_PRICE_DAILY_SUMMARY_SQL = RUNNING_WALK_CTE + r"""
+SELECT lot_id, CAST(ts AS DATE) AS day, arg_min(price, k) AS open, arg_max(price, k) AS close,
+       min(price) AS low, max(price) AS high, count(*) AS readings,
+       count(*) FILTER (WHERE price = 50) AS at_ceiling
+FROM walk GROUP BY 1, 2
+"""
+
+# Both models in one table.
+COMBINED_PRICES_SQL = RUNNING_WALK_CTE + r"""
+, a AS (
+  SELECT CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS t,
+         max(Occupancy) AS occ_max, min(Occupancy) AS occ_min, max(Capacity) AS cap,
+         sum(QueueLength) AS queue_sum, count(*) AS n, sum(traffic) AS traffic_sum,
+         max(IsSpecialDay) AS special_max, CAST(sum(wdec) AS DOUBLE) AS vweight_sum
+  FROM v GROUP BY 1)
+SELECT 'running' AS model, lot_id, reading_id, ts AS t, price FROM walk
+UNION ALL
+SELECT 'daily', NULL, NULL, t,
+       least(greatest(10e0 * (1e0 + 1e-1 * ((occ_max + occ_min) / 2
+         / CASE WHEN cap = 0 THEN 1 ELSE cap END + 0.5e0 * queue_sum / n - 3e-1 * traffic_sum / n
+         + 2e0 * special_max + vweight_sum / n) / 10e0), 5e0), 20e0)
+FROM a
+"""
+
+# The posting in force per lot and date, and the per-lot model price per date.
+_POSTED_AND_MODEL_CTE = LOT_DAILY_PRICE_SQL.replace(
+    "SELECT lot_id, t, readings, demand, least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS price\nFROM d",
+    """, m AS (SELECT lot_id, CAST(t - INTERVAL 1 DAY AS DATE) AS price_date,
+                  least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS model_price FROM d),
+pp AS (SELECT DISTINCT ON (posting_id) * FROM price_postings),
+po AS (SELECT SystemCodeNumber AS lot_id, price_date,
+              arg_max(posting_id, (posted_at, posting_id)) AS posting_id
+       FROM pp GROUP BY 1, 2),
+pf AS (SELECT po.lot_id, po.price_date, pp.price, pp.channel,
+              CAST(pp.posted_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS posted_at
+       FROM po JOIN pp USING (posting_id))""")
+
+# Prices in force after merging the model prices.
+CURRENT_PRICE_UPSERT_SQL = _POSTED_AND_MODEL_CTE + r"""
+SELECT coalesce(m.lot_id, pf.lot_id) AS lot_id, coalesce(m.price_date, pf.price_date) AS price_date,
+       CASE WHEN m.lot_id IS NOT NULL THEN m.model_price ELSE pf.price END AS price,
+       CASE WHEN m.lot_id IS NOT NULL THEN 'model' ELSE pf.channel END AS source,
+       CASE WHEN m.lot_id IS NOT NULL THEN NULL ELSE pf.posted_at END AS posted_at
+FROM m FULL OUTER JOIN pf ON m.lot_id = pf.lot_id AND m.price_date = pf.price_date
+"""
+
+# Posted price against model price.
+POSTED_VS_MODEL_PRICE_SQL = _POSTED_AND_MODEL_CTE + r"""
+SELECT coalesce(m.lot_id, pf.lot_id) AS lot_id, coalesce(m.price_date, pf.price_date) AS price_date,
+       pf.price AS posted_price, m.model_price, pf.price - m.model_price AS diff,
+       CASE WHEN pf.lot_id IS NULL THEN 'no_posting' WHEN m.lot_id IS NULL THEN 'no_model'
+            WHEN pf.price IS NULL OR pf.price < 5 OR pf.price > 20 THEN 'invalid'
+            WHEN abs(pf.price - m.model_price) > 0.5 THEN 'diverges' ELSE 'ok' END AS status
+FROM m FULL OUTER JOIN pf ON m.lot_id = pf.lot_id AND m.price_date = pf.price_date
+"""
+
+# Mean price of lots within 500 m on the same day.
+COMPETITOR_PRICE_SQL = LOT_DAILY_PRICE_SQL.replace(
+    "SELECT lot_id, t, readings, demand, least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS price\nFROM d",
+    """, q AS (SELECT d.lot_id, d.t, least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS own_price,
+                  radians(l.Latitude) AS la, radians(l.Longitude) AS lo
+           FROM d JOIN lots l ON d.lot_id = l.SystemCodeNumber
+           WHERE l.Latitude IS NOT NULL AND l.Longitude IS NOT NULL),
+pr AS (SELECT a.lot_id, a.t, b.own_price AS other
+       FROM q a JOIN q b ON a.t = b.t AND a.lot_id <> b.lot_id
+       WHERE 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((b.la - a.la) / 2), 2)
+             + cos(a.la) * cos(b.la) * pow(sin((b.lo - a.lo) / 2), 2)))) <= 0.5)
+SELECT q.lot_id, q.t, q.own_price, count(pr.other) AS neighbours, avg(pr.other) AS neighbour_price
+FROM q LEFT JOIN pr ON q.lot_id = pr.lot_id AND q.t = pr.t
+GROUP BY q.lot_id, q.t, q.own_price""")
+
+# Half-hour grid with the last reading carried forward.
+HALF_HOUR_GRID_SQL = READINGS_CTE + r"""
+, o AS (SELECT reading_id, lot_id, ts, Occupancy FROM p
+        WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Occupancy IS NOT NULL),
+g AS (SELECT DISTINCT lot_id, CAST(ts AS DATE) AS day FROM o),
+s AS (SELECT lot_id, day, CAST(day AS TIMESTAMP) + INTERVAL 8 HOUR + j * INTERVAL 30 MINUTE AS slot
+      FROM g, range(0, 28) t(j)),
+c AS (SELECT s.lot_id, s.slot, o.Occupancy, o.ts, o.reading_id FROM s LEFT JOIN o
+        ON o.lot_id = s.lot_id AND CAST(o.ts AS DATE) = s.day AND o.ts <= s.slot),
+b AS (SELECT lot_id, slot, arg_max(Occupancy, (ts, reading_id)) AS occupancy, max(ts) AS ts
+      FROM c GROUP BY 1, 2)
+SELECT lot_id, slot, occupancy, CAST(epoch(slot) - epoch(ts) AS BIGINT) AS age_seconds FROM b
+"""
+
+# Exponentially smoothed per-lot daily price.
+SMOOTHED_LOT_PRICE_SQL = LOT_DAILY_PRICE_SQL.replace("WITH r AS", "WITH RECURSIVE r AS", 1).replace(
+    "SELECT lot_id, t, readings, demand, least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS price\nFROM d",
+    """, e AS (SELECT lot_id, t, least(greatest(10e0 + 1e-1 * demand, 5e0), 20e0) AS price,
+                  row_number() OVER (PARTITION BY lot_id ORDER BY t) AS k FROM d),
+s AS (SELECT lot_id, k, t, price, price AS smoothed FROM e WHERE k = 1
+      UNION ALL
+      SELECT e.lot_id, e.k, e.t, e.price, 0.3e0 * e.price + 0.7e0 * s.smoothed
+      FROM s JOIN e ON e.lot_id = s.lot_id AND e.k = s.k + 1)
+SELECT lot_id, t, price, smoothed FROM s""")
+
+# Lots holding at least 1.75% of all queued vehicles.
+QUEUE_HEAVY_HITTERS_SQL = READINGS_CTE + r"""
+, q AS (SELECT lot_id, sum(QueueLength) AS s FROM p
+        WHERE lot_id IS NOT NULL AND QueueLength > 0 GROUP BY 1)
+SELECT lot_id, s / (SELECT sum(s) FROM q) AS share FROM q
+WHERE s / (SELECT sum(s) FROM q) >= 0.0175
+"""
+
+# The feature hand-off rows.
+FEATURE_EXPORT_SQL = READINGS_CTE + r"""
+SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS Timestamp, Occupancy, Capacity, QueueLength,
+       traffic AS Traffic, IsSpecialDay, vehicle_weight AS VehicleWeight, lot_id, reading_id
+FROM p WHERE ts IS NOT NULL
+"""

@@ -65,5 +65,6 @@ def combined_prices_frame(raw: DataFrame) -> DataFrame:
 
 def combined_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price table holding both models, tagged by a ``model`` column."""
-    return publish(combined_prices_frame(raw_readings(spark, data_dir)), "combined_prices",
-                   partition_by=["model"])
+    stored = publish(combined_prices_frame(raw_readings(spark, data_dir)), "combined_prices",
+                     partition_by=["model"])
+    return stored.select("model", "lot_id", "reading_id", "t", "price")
