@@ -98,7 +98,7 @@ def with_price(aggs: DataFrame, coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
 
 def pooled_daily_price(priceable: DataFrame, coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
                        keys: Sequence[str] = ()) -> DataFrame:
-    """The reference's Model 2: one price per day, all lots pooled (or per ``keys``)."""
+    """Model 2: one price per day, all lots pooled (or per ``keys``)."""
     return with_price(daily_aggregates(priceable, keys), coef, scaled_price).select(
         *keys, "t", *AGGREGATE_COLUMNS, "price")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotprice.session import output_path
@@ -28,9 +30,15 @@ def postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_postings")
 
 
+def dataset_tag(data_dir: str) -> str:
+    """A short stable name for an input location, so tables maintained by
+    merging (histories, prices in force) are kept apart per dataset."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
             dynamic: bool = False) -> DataFrame:
     """Write ``df`` as the job output ``name`` under the shared folder and
     return what was stored. Reruns replace the table (idempotent)."""
     return write_table(df, output_path(df.sparkSession, name), partition_by=partition_by,
-                       dynamic=dynamic)
+                       mode="overwrite", dynamic=dynamic)

@@ -31,7 +31,7 @@ def feature_frame(raw: DataFrame) -> DataFrame:
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hand-off CSV and return the rows as written."""
     path = output_path(spark, "features_csv")
-    write_features(feature_frame(raw_readings(spark, data_dir)), path)
+    write_features(feature_frame(raw_readings(spark, data_dir)), path, mode="overwrite")
     return read_features(spark, path)
 
 
@@ -40,7 +40,7 @@ def feature_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     unless it equals the export row for row."""
     expected = feature_frame(raw_readings(spark, data_dir))
     path = output_path(spark, "features_roundtrip_csv")
-    write_features(expected, path)
+    write_features(expected, path, mode="overwrite")
     back = read_features(spark, path)
     if roundtrip_differences(expected, back).limit(1).count():
         raise ValueError("feature hand-off did not survive the CSV round trip")

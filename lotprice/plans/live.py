@@ -9,12 +9,10 @@ each row once.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotprice.plans.common import feed
+from lotprice.plans.common import dataset_tag, feed
 from lotprice.session import output_path
 from lotprice.sources.replay import write_replay
 from lotprice.streaming import jobs
@@ -24,8 +22,7 @@ REPLAY_SLICES = 8
 
 
 def _root(spark: SparkSession, data_dir: str, name: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "live", name, tag)
+    return output_path(spark, "live", name, dataset_tag(data_dir))
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, start, **kwargs) -> str:

@@ -125,7 +125,10 @@ def busiest_lots_topk(spark: SparkSession, data_dir: str, k: int = 10,
     r = measured(spark, data_dir, [])
     per_lot = (r.groupBy(F.to_date("ts").alias("day"), "lot_id")
                .agg(F.avg("ratio").alias("mean_ratio"), F.count(F.lit(1)).alias("readings")))
-    order = [F.col("mean_ratio").desc(), F.col("lot_id").asc()]
+    # Means of equal ratio sums can differ in the last bits depending on how
+    # the sum was split across partitions; ranking on 12 decimals makes equal
+    # means tie (and fall back to the lot code) on any cluster layout.
+    order = [F.round("mean_ratio", 12).desc(), F.col("lot_id").asc()]
     bucket = F.pmod(F.xxhash64("lot_id"), F.lit(buckets))
     local = (per_lot.withColumn("_b", bucket)
              .withColumn("_r", F.row_number().over(Window.partitionBy("day", "_b").orderBy(*order)))

@@ -21,7 +21,7 @@ from lotprice.operators.sequence import (
     runs,
 )
 from lotprice.operators.tables import upsert_partitions
-from lotprice.plans.common import lots, raw_readings
+from lotprice.plans.common import dataset_tag, lots, raw_readings
 from lotprice.session import output_path
 
 ORDER = ["ts", "reading_id"]
@@ -168,7 +168,8 @@ def capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods during which each lot's sensors reported one capacity, merged
     into the stored history table (the whole table is the new delivery here)."""
     raw = raw_readings(spark, data_dir)
-    return merge_capacity_history(raw, raw, output_path(spark, "capacity_history"))
+    path = output_path(spark, "capacity_history", dataset_tag(data_dir))
+    return merge_capacity_history(raw, raw, path)
 
 
 def lot_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,7 +215,8 @@ BUSIEST_LOTS_TOPK_SQL = READINGS_CTE + r"""
   FROM p WHERE lot_id IS NOT NULL AND ts IS NOT NULL AND Occupancy IS NOT NULL
      AND Capacity IS NOT NULL
   GROUP BY 1, 2),
-k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY mean_ratio DESC, lot_id) AS rank
+k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY round(mean_ratio, 12) DESC, lot_id)
+             AS rank
       FROM d)
 SELECT day, CAST(rank AS INTEGER) AS rank, lot_id, mean_ratio, readings FROM k WHERE rank <= 10
 """

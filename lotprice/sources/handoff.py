@@ -31,11 +31,12 @@ FEATURE_SCHEMA = StructType([
 ])
 
 
-def write_features(df: DataFrame, path: str) -> None:
-    """Write the hand-off CSV (overwriting), rows in ``Timestamp`` order across
-    the part files (range-partitioned sort, so no single task sorts it all)."""
+def write_features(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the hand-off CSV, rows in ``Timestamp`` order across the part
+    files (range-partitioned sort, so no single task sorts it all). An
+    existing folder is only replaced with ``mode="overwrite"``."""
     (df.select(*FEATURE_SCHEMA.fieldNames()).orderBy("Timestamp", "reading_id")
-     .write.mode("overwrite").option("header", True)
+     .write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 

@@ -17,13 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", dynamic: bool = False,
+                mode: str = "errorifexists", dynamic: bool = False,
                 fmt: str = "parquet") -> DataFrame:
     """Write ``df`` and return the written table read back.
 
     Reading back cuts the lineage: the caller's result is exactly what was
     stored, and a lost executor costs a file read instead of a recomputation.
-    ``dynamic`` replaces only the partitions present in ``df``.
+    An existing table is left alone unless ``mode`` is ``"overwrite"``;
+    ``dynamic`` then replaces only the partitions present in ``df``.
     """
     writer = df.write.mode(mode).format(fmt)
     if partition_by:

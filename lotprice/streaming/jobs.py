@@ -189,7 +189,7 @@ def start_daily_price(spark: SparkSession, source: str, root: str,
     """Live Model 2: each day's price emitted once, when event time passes the
     day's end; readings arriving after their day closed go to a late sink.
 
-    ``keys=()`` pools all lots (the reference's rule, scaled form);
+    ``keys=()`` pools all lots (the daily rule in its scaled form);
     ``keys=("lot_id",)`` prices each lot (linear form).
     """
     keys = tuple(keys)

@@ -3,7 +3,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from lotprice.operators.models import kmeans, least_squares
 from lotprice.operators.spatial import nearest_neighbours, pairs_within
