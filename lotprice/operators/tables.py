@@ -13,6 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_fresh(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table that this session may just have written.
+
+    The session caches file listings per path; after an append or a
+    partition swap the cached listing would miss new files or name deleted
+    ones, so it is refreshed first."""
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +42,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
     columns = updates.columns
     if path_exists(spark, path):
         touched = updates.select(partition_col).distinct()
-        current = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+        current = read_fresh(spark, path).join(touched, partition_col, "left_semi")
         updates = updates.select(*columns)
     elif initial is not None:
         current = initial.select(*columns)
@@ -47,9 +57,9 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
     staging = path.rstrip("/") + "__staging"
     clustered(merged, partition_col, list(keys)).write.mode("overwrite").partitionBy(
         partition_col).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (read_fresh(spark, staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    return spark.read.parquet(path)
+    return read_fresh(spark, path)
 
 
 def clustered(df: DataFrame, partition_col: str, spread: Sequence[str]) -> DataFrame:
@@ -70,6 +80,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str,
     staging = path.rstrip("/") + "__staging"
     clustered(df, partition_col, spread).write.mode("overwrite").partitionBy(
         partition_col).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (read_fresh(spark, staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    return spark.read.parquet(path)
+    return read_fresh(spark, path)

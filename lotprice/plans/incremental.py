@@ -1,12 +1,12 @@
 """Keep the per-lot daily price table current as readings arrive in batches.
 
-Both stores are partitioned by calendar day. A batch of raw readings touches
-a set of days; only those day partitions of the reading store are read,
-merged with the batch (a reading counts once, in the first batch that
-delivered it) and rewritten, and only those days' prices are recomputed and
-swapped in. Late readings simply touch an older day. Applying a batch again
-finds every reading already stored with the same or an earlier batch, so the
-stores do not change.
+Both stores are partitioned by calendar day. The reading store is
+append-only: a batch adds only the readings not stored yet (an anti-join
+against the days it touches), so a reading counts once, in the first batch
+that delivered it, and applying a batch again adds nothing. The prices of the
+touched days are then recomputed from the reading store and swapped in with a
+dynamic partition overwrite; other days are not rewritten. Late readings
+simply touch an older day.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotprice.functions.pricing import DEFAULT_COEFFICIENTS, DemandCoefficients
 from lotprice.operators.demand import grouped_daily_price
-from lotprice.operators.tables import overwrite_partitions, path_exists
+from lotprice.operators.tables import clustered, path_exists, read_fresh
 from lotprice.plans.daily import priceable_readings
 
 STORE_COLUMNS = ["reading_id", "lot_id", "ts", "Occupancy", "Capacity", "QueueLength",
@@ -32,19 +32,22 @@ def apply_reading_batch(raw_batch: DataFrame, batch_no: int, store: str,
     new = (priceable_readings(raw_batch, with_lot=True)
            .withColumn("batch", F.lit(batch_no)).withColumn("day", F.to_date("ts"))
            .select(*STORE_COLUMNS))
-    touched = new.select("day").distinct()
-    merged = new
+    # The days this batch touches depend on the batch alone: they must not be
+    # derived from the store, which the append below changes.
+    touched = new.select("day").distinct().persist()
     if path_exists(spark, readings_path):
-        old = spark.read.parquet(readings_path).join(touched, "day", "left_semi")
-        merged = old.select(*STORE_COLUMNS).unionByName(new)
-    first = F.min_by(F.struct(*[c for c in STORE_COLUMNS if c != "reading_id"]), "batch")
-    merged = (merged.groupBy("reading_id").agg(first.alias("r"))
-              .select("reading_id", "r.*"))
-    stored = overwrite_partitions(merged, readings_path, "day", ["reading_id"]).join(
-        touched, "day", "left_semi")
+        stored_ids = (read_fresh(spark, readings_path).join(touched, "day", "left_semi")
+                      .select("day", "reading_id"))
+        new = new.join(stored_ids, ["day", "reading_id"], "left_anti")
+    (clustered(new, "day", ["reading_id"]).write.mode("append").partitionBy("day")
+     .parquet(readings_path))
+    stored = read_fresh(spark, readings_path).join(touched, "day", "left_semi")
     prices = grouped_daily_price(stored, ["lot_id"], coef).join(
         stored.groupBy("lot_id", (F.date_add("day", 1).cast("timestamp_ntz")).alias("t"))
         .agg(F.count_distinct("batch").alias("batches_touched")), ["lot_id", "t"])
     prices = prices.withColumn("day", F.to_date(F.date_sub(F.col("t"), 1)))
-    return overwrite_partitions(prices, prices_path, "day", ["lot_id"]).select(
+    (clustered(prices, "day", ["lot_id"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(prices_path))
+    touched.unpersist()
+    return read_fresh(spark, prices_path).select(
         "lot_id", "t", "readings", "price", "batches_touched")

@@ -32,4 +32,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    spark = df.sparkSession
+    spark.catalog.refreshByPath(path)
+    return spark.read.format(fmt).load(path)

@@ -40,7 +40,9 @@ class BatchState:
         versions = [v for v in _versions(self.spark, f"{self.root}/{name}") if v < before]
         if not versions:
             return None
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={versions[-1]}")
+        path = f"{self.root}/{name}/v={versions[-1]}"
+        self.spark.catalog.refreshByPath(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
@@ -49,7 +51,9 @@ class BatchState:
         versions = _versions(self.spark, f"{self.root}/{name}")
         if not versions:
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}/v={versions[-1]}")
+        path = f"{self.root}/{name}/v={versions[-1]}"
+        self.spark.catalog.refreshByPath(path)
+        return self.spark.read.parquet(path)
 
 
 def write_batch_output(df: DataFrame, sink: str, batch_id: int,
