@@ -17,7 +17,7 @@ import heapq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 2_000
 
 
 def cycle_shares(weights: dict[str | None, float], slots: int) -> dict[str | None, int]:
