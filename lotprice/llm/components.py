@@ -17,19 +17,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        links = (both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        links = (both.join(lowest, "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
         lowest = links.groupBy("a").agg(F.min("b").alias("low"))
         links = (links.join(lowest, "a")
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
                  .select("link.*").where("a != b").distinct().checkpoint())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        # Done once every node has a single link and none links to a linked one.
+        unsettled = (links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                                    F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+                     .select("end.*").groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+                     .where("up > 1 OR (up = 1 AND least = 0)"))
+        if unsettled.isEmpty():
             break
-        state = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -4,8 +4,9 @@ A document is the set of its distinct word shingles. Independent trees branch
 on minwise tokens: in each tree a document walks to the node named by the
 smallest tokens of its set under that tree's hash functions, so similar sets
 tend to reach the same node. A node with few documents is compared
-exhaustively; a larger one branches on further tokens. Candidates found in any
-tree are then confirmed on their full sets.
+exhaustively; in a larger one, sets close to its first document are settled and
+the others branch on further tokens. Candidates found in any tree are then
+confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ FIRST_DEPTH, STEP, LAST_DEPTH = 4, 2, 8
 SMALL_NODE = 32
 GROUP_DOCS, GROUP_SHINGLES = 256, 4_000_000
 ANCHORS = 32
+# A set that agrees with its node's smallest document on this many tokens needs no
+# further branching: by the triangle inequality of the Jaccard distance, whatever is
+# similar to it is then close enough to that document to become a candidate too.
+SETTLED = 43
 
 _RANDOM = np.random.default_rng(99)
 _MULTIPLIERS = _RANDOM.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,21 +94,19 @@ def _describe(words: int):
     return describe
 
 
-def _groups(linked_to, n: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Connected groups among ``n`` items. ``linked_to(i, rest)`` marks the
-    items of ``rest`` linked to item ``i``. Items found are not compared again
-    with each other, so a group of copies costs few comparisons."""
-    rest = np.arange(n)
-    while len(rest):
-        queue, rest, group = [rest[0]], rest[1:], []
-        while queue:
-            item = queue.pop()
-            group.append(item)
-            if len(rest):
-                hit = linked_to(item, rest)
-                queue += rest[hit].tolist()
-                rest = rest[~hit]
-        yield min(group), np.array(group)
+def _labels(linked, n: int, seeds: np.ndarray) -> np.ndarray:
+    """Labels of the connected groups among ``n`` items. ``linked(i, rest)``
+    marks the items of ``rest`` linked to item ``i``. Every seed meets all items
+    but those already in its group, so a group of copies costs few comparisons."""
+    labels, waiting = np.arange(n), np.ones(n, bool)
+    for item in seeds:
+        waiting[item] = False
+        rest = np.flatnonzero((labels != labels[item]) & waiting)
+        if len(rest):
+            hit = rest[linked(item, rest)]
+            if len(hit):
+                labels[np.isin(labels, labels[hit])] = labels[item]
+    return labels
 
 
 def _similar_in_node(least_equal: int):
@@ -125,9 +128,9 @@ def _similar_in_node(least_equal: int):
             for k in np.flatnonzero(np.diff(bounds) > 2):
                 own = tokens[bounds[k]: bounds[k + 1]]
                 own_ids = ids[bounds[k]: bounds[k + 1]]
-                for head, group in _groups(lambda i, rest: (own[rest] == own[i]).sum(1) >= least_equal, len(own)):
-                    left.append(np.full(len(group), own_ids[head]))
-                    right.append(own_ids[group])
+                labels = _labels(lambda i, rest: (own[rest] == own[i]).sum(1) >= least_equal, len(own), range(len(own)))
+                left.append(own_ids[labels])
+                right.append(own_ids)
             a, b = np.concatenate(left), np.concatenate(right)
             pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
@@ -158,12 +161,19 @@ def _candidate_links(sets: DataFrame, least_equal: int) -> DataFrame:
                  .groupBy("node").agg(F.collect_list(F.struct("doc", "tokens")).alias("members"))
                  .select("members").mapInArrow(_similar_in_node(least_equal), "a long, b long"))
         found.append(small)
-        large = shared.where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
+        crowded = shared.where(F.col("size") > SMALL_NODE)
+        if crowded.isEmpty():
             break
-    else:
-        # Sets that agree on this many tokens are candidates as they are.
-        found.append(large.select(F.col("head").alias("a"), F.col("doc").alias("b")))
+        if depth == LAST_DEPTH:  # sets that agree on so many tokens are candidates as they are
+            found.append(crowded.select(F.col("head").alias("a"), F.col("doc").alias("b")))
+            break
+        equal = F.aggregate(F.zip_with("tokens", "head_tokens", lambda a, b: (a == b).cast("int")),
+                            F.lit(0), lambda total, one: total + one)
+        compared = (crowded.join(sets, "doc")
+                    .join(sets.select(F.col("doc").alias("head"), F.col("tokens").alias("head_tokens")), "head")
+                    .select("doc", "tree", "head", equal.alias("equal")).checkpoint())
+        found.append(compared.where(F.col("equal") >= least_equal).select(F.col("head").alias("a"), F.col("doc").alias("b")))
+        large = compared.where(F.col("equal") < SETTLED).select("doc", "tree")
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
@@ -192,11 +202,10 @@ def _confirmed(percent: int):
             flags[own] = False
             return close & (100 * common >= percent * (size[rest] + size[i] - common))
 
-        left, right = [], []
-        for _, group in _groups(linked, len(ids)):
-            left.append(np.full(len(group), ids[group].min()))
-            right.append(ids[group])
-        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+        # A group holds seeds if its other documents meet elsewhere.
+        seeds = np.flatnonzero(table.column("seed").to_numpy())
+        labels = _labels(linked, len(ids), seeds if len(seeds) else range(len(ids)))
+        return pa.table({"a": ids[labels], "b": ids})
 
     return compare
 
@@ -205,10 +214,10 @@ def _exact_links(clusters: DataFrame, docs: DataFrame, words: int, percent: int)
     """Links that give the components under the exact similarity in each cluster.
 
     A cluster of up to ``GROUP_DOCS`` documents is compared in one task. A
-    larger one is dealt over several groups, with some of its documents, the
-    anchors, present in all of them. Documents that are then still outside the
-    cluster's largest component become the next anchors, until each of them has
-    met the whole cluster. Pairs inside one component need no comparison.
+    larger one is dealt over several parts. First some of its documents, the
+    anchors, meet every part. Documents then still outside the cluster's largest
+    component meet the whole cluster too, in blocks of bounded size. All other
+    pairs lie inside one component and need no comparison.
     """
 
     @F.arrow_udf(ArrayType(LongType()))
@@ -226,32 +235,33 @@ def _exact_links(clusters: DataFrame, docs: DataFrame, words: int, percent: int)
     confirm = _confirmed(percent)
 
     def compared(rows: DataFrame) -> DataFrame:
-        return (rows.select("cluster", "part", "doc", "shingles").groupBy("cluster", "part")
+        return (rows.select("cluster", "part", "block", "doc", "shingles", "seed").groupBy("cluster", "part", "block")
                 .applyInArrow(confirm, "a long, b long").where("a != b"))
 
+    members = members.withColumns({"block": F.lit(0).cast("long"), "seed": F.lit(False)})
     links = compared(members.where("groups = 1"))
     large = members.where("groups > 1")
     if large.isEmpty():
         return links
-    waiting, met, found, anchors = large.select("cluster", "doc"), None, None, ANCHORS
-    while not waiting.isEmpty():
-        spread = waiting.groupBy("cluster").agg(F.ceil(F.count("*") / anchors).alias("every"))
-        chosen = (waiting.join(spread, "cluster")
-                  .where(F.pmod(F.xxhash64("doc", F.lit(anchors)), "every") == 0).select("cluster", "doc").checkpoint())
-        everywhere = (large.join(chosen, ["cluster", "doc"], "left_semi")
-                      .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))))
-        more = compared(large.join(chosen, ["cluster", "doc"], "left_anti").unionByName(everywhere))
-        found = (more if found is None else found.unionByName(more)).distinct().checkpoint()
-        met = chosen if met is None else met.unionByName(chosen)
-        placed = (large.select("cluster", "doc")
-                  .join(connected_components(found).withColumnRenamed("node", "doc"), "doc", "left")
-                  .withColumn("component", F.coalesce("component", "doc")))
-        main = (placed.groupBy("cluster", "component").count()
-                .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-        waiting = (placed.join(main, "cluster").where("component != main").select("cluster", "doc")
-                   .join(met, ["cluster", "doc"], "left_anti").checkpoint())
-        anchors *= 2
-    return links.unionByName(found)
+    zero = F.lit(0).cast("long")
+    sizes = large.groupBy("cluster").agg(F.ceil(F.count("*") / ANCHORS).alias("every"))
+    anchors = (large.join(sizes, "cluster").where(F.pmod(F.xxhash64("doc", F.lit(1)), "every") == 0)
+               .withColumns({"part": F.explode(F.sequence(zero, F.col("groups") - 1))}).withColumn("seed", F.lit(True)))
+    found = compared(large.unionByName(anchors.select(*large.columns))).distinct().checkpoint()
+
+    placed = (large.select("cluster", "doc")
+              .join(connected_components(found).withColumnRenamed("node", "doc"), "doc", "left")
+              .withColumn("component", F.coalesce("component", "doc")))
+    main = (placed.groupBy("cluster", "component").count()
+            .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    outside = placed.join(main, "cluster").where("component != main").select("cluster", "doc").checkpoint()
+    blocks = outside.groupBy("cluster").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("blocks"))
+    seeds = (large.join(outside, ["cluster", "doc"], "left_semi").join(blocks, "cluster")
+             .withColumns({"block": F.pmod(F.xxhash64("doc", F.lit(2)), "blocks"),
+                           "part": F.explode(F.sequence(zero, F.col("groups") - 1)), "seed": F.lit(True)}))
+    others = large.join(blocks, "cluster").withColumn("block", F.explode(F.sequence(zero, F.col("blocks") - 1)))
+    return links.unionByName(found).unionByName(
+        compared(others.select(*large.columns).unionByName(seeds.select(*large.columns))))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
