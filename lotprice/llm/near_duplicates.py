@@ -27,7 +27,7 @@ TOKENS = 48  # minwise tokens kept of each set
 TREES = 32
 FIRST_DEPTH, STEP, LAST_DEPTH = 4, 2, 8
 SMALL_NODE = 32
-GROUP_DOCS, GROUP_SHINGLES = 256, 4_000_000
+GROUP_DOCS, GROUP_SHINGLES = 256, 1_000_000
 ANCHORS = 32
 # A set that agrees with its node's smallest document on this many tokens needs no
 # further branching: by the triangle inequality of the Jaccard distance, whatever is

@@ -22,6 +22,7 @@ from lotprice.llm.text import EXACT, IS_SPACE, Texts, mix, slices
 
 BUCKETS = 4096  # for words, and as many for characters
 WINDOW = 8
+ROWS = 256  # texts held as feature rows at once
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _CONTINUES = np.zeros(256, bool)
@@ -162,7 +163,7 @@ class NgramClassifier:
 @F.arrow_udf(BinaryType())
 def _ngrams(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in columns:
-        yield pa.array([row.tobytes() for texts in slices(column) for row in hashed_ngrams(texts)], pa.binary())
+        yield pa.array([row.tobytes() for texts in slices(column, rows=ROWS) for row in hashed_ngrams(texts)], pa.binary())
 
 
 def train_ngram_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 3_000) -> NgramClassifier:
@@ -187,7 +188,7 @@ def quality_rules(model: NgramClassifier, min_words: int = 20, max_repeat_percen
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             parts = []
-            for texts in slices(column):
+            for texts in slices(column, rows=ROWS):
                 found = rule_counts(texts)
                 failed = ((found["n_words"] < min_words)
                           | (100 * found["n_repeat_words"] > max_repeat_percent * found["n_words"]))

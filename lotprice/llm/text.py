@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+SLICE_ROWS = 2048
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -35,7 +36,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _power_table(length: int) -> tuple[np.ndarray, np.ndarray]:
     tables = []
     for base in (_STEP, pow(_STEP, -1, 2**64)):
@@ -93,9 +94,10 @@ class Texts:
         return np.diff(total[self.bounds])
 
 
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
+def slices(column: pa.Array, limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[Texts]:
     """Cut a column of texts (null counts as empty) into slices of about
-    ``limit`` bytes. A text is never cut, so a longer one is a slice alone."""
+    ``limit`` bytes and at most ``rows`` texts. A text is never cut, so a longer
+    one is a slice alone."""
     if len(column) == 0:
         return
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -105,7 +107,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     first = 0
     while first < len(column):
         last = int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + rows, len(column))
         yield Texts(data[bounds[first]: bounds[last]], bounds[first: last + 1] - bounds[first])
         first = last
 
