@@ -111,10 +111,10 @@ def scaled_price(demand: Column, coef: DemandCoefficients = DEFAULT_COEFFICIENTS
 
 
 def linear_raw_price(demand: Column, coef: DemandCoefficients = DEFAULT_COEFFICIENTS) -> Column:
-    """Unbounded ``base + lam * demand`` (equal to the scaled form when base is 10)."""
-    return F.lit(coef.base) + F.lit(coef.lam) * demand
+    """The scaled price before its bounds, as a constant plus a multiple of the demand."""
+    return F.lit(coef.base) + F.lit(coef.lam * coef.base / 10) * demand
 
 
 def linear_price(demand: Column, coef: DemandCoefficients = DEFAULT_COEFFICIENTS) -> Column:
-    """``base + lam * demand`` bounded to the coefficient bounds."""
+    """``scaled_price`` in its linear form."""
     return clamp(linear_raw_price(demand, coef), coef.floor, coef.ceiling)

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # d-M-yyyy H:m:s with optional zero padding, as the sensor feed writes it.
-DAY_FIRST_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"
+DAY_FIRST_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}:[0-5]?\d\z"
 # yyyy-MM-dd HH:mm:ss, strictly padded, as the feature feed writes it.
-YEAR_FIRST_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+YEAR_FIRST_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def _as_col(col: Column | str) -> Column:

@@ -61,10 +61,14 @@ def _walk(start: float, steps: np.ndarray, floor: float, ceiling: float) -> list
     return out
 
 
+# Model 1: first price, weight of the occupancy ratio, and bounds.
+RUNNING_RULE = {"start": 10.0, "alpha": 2.0, "floor": 5.0, "ceiling": 50.0}
+
+
 def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
                   rid: str = "reading_id", occupancy: str = "Occupancy",
-                  capacity: str = "Capacity", start: float = 10.0, alpha: float = 2.0,
-                  floor: float = 5.0, ceiling: float = 50.0,
+                  capacity: str = "Capacity", start: float = RUNNING_RULE["start"], alpha: float = RUNNING_RULE["alpha"],
+                  floor: float = RUNNING_RULE["floor"], ceiling: float = RUNNING_RULE["ceiling"],
                   target_rows: int = DEFAULT_TARGET_ROWS,
                   starts: DataFrame | None = None) -> DataFrame:
     """Price every reading with Model 1.

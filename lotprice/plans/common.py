@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +38,15 @@ def dataset_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
-            dynamic: bool = False) -> DataFrame:
-    """Write ``df`` as the job output ``name`` under the shared folder and
-    return what was stored. Reruns replace the table (idempotent)."""
-    return write_table(df, output_path(df.sparkSession, name), partition_by=partition_by,
-                       mode="overwrite", dynamic=dynamic)
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's output ``name``, named by time."""
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return output_path(spark, name, f"run-{started}-{uuid.uuid4().hex[:8]}")
+
+
+def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new output of the job ``name`` and return what was stored.
+
+    Every run has its own folder, so results of earlier runs and of other
+    datasets stay readable. The last folder by name is the latest run."""
+    return write_table(df, run_path(df.sparkSession, name), partition_by=partition_by)

@@ -75,7 +75,8 @@ def custom_pricer(spark: SparkSession, data_dir: str,
     return with_price(aggs, coef, scaled_price, keep_demand=True).select("t", "demand", "price")
 
 
-def demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_score(spark: SparkSession, data_dir: str,
+                 coef: DemandCoefficients = DEFAULT_COEFFICIENTS) -> DataFrame:
     """Per lot and day, each weighted term of the demand score and their sum."""
     aggs = daily_aggregates(priceable_readings(raw_readings(spark, data_dir), with_lot=True),
                             ["lot_id"])
@@ -83,10 +84,10 @@ def demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.col("queue_count")
     terms = aggs.select(
         "lot_id", "t",
-        (F.lit(1.0) * (F.col("occ_max") + F.col("occ_min")) / 2 / c).alias("occupancy_term"),
-        (F.lit(0.5) * (F.col("queue_sum") / n)).alias("queue_term"),
-        (F.lit(-0.3) * (F.col("traffic_sum") / n)).alias("traffic_term"),
-        (F.lit(2.0) * F.col("special_max")).alias("special_term"),
+        (F.lit(coef.alpha) * (F.col("occ_max") + F.col("occ_min")) / 2 / c).alias("occupancy_term"),
+        (F.lit(coef.beta) * (F.col("queue_sum") / n)).alias("queue_term"),
+        (F.lit(coef.gamma) * (F.col("traffic_sum") / n)).alias("traffic_term"),
+        (F.lit(coef.delta) * F.col("special_max")).alias("special_term"),
         (F.col("vweight_sum") / n).alias("vehicle_term"))
     return terms.withColumn("demand", F.col("occupancy_term") + F.col("queue_term")
                             + F.col("traffic_term") + F.col("special_term")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lotprice.functions.pricing import DEFAULT_COEFFICIENTS, DemandCoefficients
 from lotprice.operators.readings import prepared
-from lotprice.plans.common import publish, raw_readings
+from lotprice.operators.running import RUNNING_RULE
+from lotprice.plans.common import publish, raw_readings, run_path
 from lotprice.plans.daily import daily_price_frame, lot_daily_price_frame
 from lotprice.plans.readings import prepare_readings_frame, rejected_readings_frame
 from lotprice.plans.running import running_price_frame
-from lotprice.session import output_path
 from lotprice.sources.handoff import read_features, write_features
 
 
@@ -30,7 +30,7 @@ def feature_frame(raw: DataFrame) -> DataFrame:
 
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hand-off CSV and return the rows as written."""
-    path = output_path(spark, "features_csv")
+    path = run_path(spark, "features_csv")
     write_features(feature_frame(raw_readings(spark, data_dir)), path, mode="overwrite")
     return read_features(spark, path)
 
@@ -39,7 +39,7 @@ def feature_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hand-off CSV, read it back under the fixed schema, and fail
     unless it equals the export row for row."""
     expected = feature_frame(raw_readings(spark, data_dir))
-    path = output_path(spark, "features_roundtrip_csv")
+    path = run_path(spark, "features_roundtrip_csv")
     write_features(expected, path, mode="overwrite")
     back = read_features(spark, path)
     if roundtrip_differences(expected, back).limit(1).count():
@@ -60,7 +60,8 @@ def roundtrip_differences(expected: DataFrame, back: DataFrame) -> DataFrame:
 def daily_pricing_run(spark: SparkSession, data_dir: str,
                       coef: DemandCoefficients = DEFAULT_COEFFICIENTS) -> DataFrame:
     """Prepare readings, price both models and write the five outputs plus the
-    run parameters. Every output is replaced, so reruns add no duplicates."""
+    parameters of both models. Every run has its own folders, so reruns add no
+    duplicates."""
     raw = raw_readings(spark, data_dir)
     outputs = {
         "prepared": prepare_readings_frame(raw),
@@ -73,6 +74,6 @@ def daily_pricing_run(spark: SparkSession, data_dir: str,
     for name, df in outputs.items():
         stored = publish(df, f"daily_run/{name}")
         counts.append((name, stored.count()))
-    params = spark.createDataFrame([(json.dumps(coef.as_dict(), sort_keys=True),)], "parameters string")
+    params = spark.createDataFrame([(json.dumps({**coef.as_dict(), "running_price": RUNNING_RULE}, sort_keys=True),)], "parameters string")
     publish(params, "daily_run/parameters")
     return spark.createDataFrame(counts, "output string, rows bigint")

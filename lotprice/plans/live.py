@@ -1,10 +1,8 @@
-"""Backtests of the live jobs: the stored feed is replayed in arrival order
-through each streaming job, and the job's sink is returned as a table.
+"""Backtests of the live jobs: each streaming job reads the stored feed's own
+files, and its sink is returned as a table.
 
-Runs keep their replay, checkpoint, state and sinks in a folder derived from
-the input location, so calling a job again restarts the stream from its
-checkpoint: already processed files are not read again, and the sinks keep
-each row once.
+Every call is a run of its own, with new folders for checkpoint, state and
+sinks, so it always covers the whole feed as it is stored now.
 """
 
 from __future__ import annotations
@@ -12,22 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotprice.plans.common import dataset_tag, feed
-from lotprice.session import output_path
-from lotprice.sources.replay import write_replay
+from lotprice.plans.common import run_path
+from lotprice.sources.tables import table_path
 from lotprice.streaming import jobs
 from lotprice.streaming.state import BatchState
 
-REPLAY_SLICES = 8
-
-
-def _root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return output_path(spark, "live", name, dataset_tag(data_dir))
-
 
 def _run(spark: SparkSession, data_dir: str, name: str, start, **kwargs) -> str:
-    root = _root(spark, data_dir, name)
-    source = write_replay(feed(spark, data_dir), f"{root}/replay", slices=REPLAY_SLICES)
+    root = run_path(spark, f"live/{name}")
+    # As a pattern the path may name one file or a folder of files.
+    source = table_path(data_dir, "feature_stream")[:-1] + "[t]"
     query = start(spark, source, root, **kwargs)
     query.awaitTermination()
     if query.exception() is not None:
@@ -71,7 +63,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live first-delivery dedup of the at-least-once feed."""
     root = _run(spark, data_dir, "dedup", jobs.start_dedup)
-    return spark.read.parquet(f"{root}/sink/dedup")
+    return spark.read.parquet(f"{root}/sink/dedup").drop("batch_id")
 
 
 def stream_overfull_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

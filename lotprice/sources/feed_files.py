@@ -69,9 +69,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
             .withColumn("_fields", split_fields(F.col("_text")))
             .join(headers, "file_name"))
     same_width = F.size("_fields") == F.size("_names")
-    bound = F.map_from_arrays(F.col("_names"), F.col("_fields"))
-    data = data.withColumn("_map", F.when(same_width, bound))
-    values = {name: F.try_element_at(F.col("_map"), F.lit(name)) for name in READING_FIELDS}
+    # By place in the header, which may hold unnamed columns more than once.
+    values = {name: F.when(same_width, F.get("_fields", F.array_position("_names", name).cast("int") - 1))
+              for name in READING_FIELDS}
     ints_ok = F.lit(True)
     for name in INTEGER_FIELDS:
         ints_ok = ints_ok & _integer_ok(values[name])

@@ -5,7 +5,6 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from lotprice.sources.replay import write_replay
 from lotprice.streaming import jobs
 from lotprice.streaming.arrival import with_arrival_watermark
 from lotprice.streaming.feed import FEED_SCHEMA
@@ -48,11 +47,21 @@ def test_arrival_watermark_matches_brute_force(spark):
         assert got[i] == (max(earlier) if earlier else None)
 
 
+def in_arrival_order(df, folder, files):
+    """Write the feed as consecutive files, each holding one span of arrival time."""
+    first, last = df.agg(F.min("received_at"), F.max("received_at")).first()
+    span = (last - first).total_seconds() + 1
+    at = F.floor((F.unix_micros("received_at") - F.unix_micros(F.lit(first))) / (span * 1e6) * files)
+    for k in range(files):
+        df.where(at == k).coalesce(1).write.parquet(f"{folder}/part={k}")
+    return f"{folder}/part=*/*.parquet"
+
+
 @pytest.fixture()
 def feed_dir(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df = spark.createDataFrame(FEED, FEED_SCHEMA)
-    return root, write_replay(df, os.path.join(root, "replay"), slices=4)
+    return root, in_arrival_order(df, os.path.join(root, "feed"), files=4)
 
 
 def test_daily_price_stream(spark, feed_dir):
