@@ -21,6 +21,7 @@ from lotprice.llm.storage import stored
 
 LEAST_PAGES = 10  # below this many texts in a slot, a constant text is no evidence
 CONSTANT_SHARE = 0.9
+BROADCAST_NUMBERS = 2_000_000
 
 # Elements, and words in an element's class, id or role, that mark other things than main text.
 NOT_MAIN_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head", "fieldset", "object", "audio",
@@ -162,6 +163,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 .where((F.col("all") >= LEAST_PAGES) & (F.col("most") >= CONSTANT_SHARE * F.col("all")))
                 .join(wrapper, ["host", "slot"])
                 .groupBy("host", "form_id").agg(F.collect_set("node").alias("template")))
+    # A template list of checked size goes to the texts; only a larger one moves them.
+    template = stored(template, "page-templates")
+    if template.agg(F.coalesce(F.sum(F.size("template") + 20), F.lit(0))).first()[0] <= BROADCAST_NUMBERS:
+        template = F.broadcast(template)
     kept = F.filter(F.arrays_zip("nodes", "texts"),
                     lambda block: ~F.coalesce(F.array_contains("template", block["nodes"]), F.lit(False)))
     return (parsed.join(template, ["host", "form_id"], "left")
