@@ -62,29 +62,30 @@ def _assign(vec: Column, centres: np.ndarray) -> tuple[Column, Column]:
     return (F.array_position(dists, best_d) - 1).cast("int"), best_d
 
 
-def kmeans(df: DataFrame, vector: str, initial: np.ndarray,
-           max_iter: int = 300) -> tuple[DataFrame, np.ndarray]:
+def kmeans(df: DataFrame, vector: str, initial: np.ndarray) -> tuple[DataFrame, np.ndarray]:
     """Lloyd's k-means from given initial centres until assignments settle.
 
     ``vector`` is an array<double> column of fixed length. Each iteration is
     one aggregate (per-cluster means, k rows to the driver); an empty cluster
-    keeps its centre. Assignments are stable exactly when the centres stop
-    changing. Returns ``df`` with ``cluster`` and ``sq_distance`` plus the
+    keeps its centre. It ends when no row changes its cluster. Returns ``df`` with ``cluster`` and ``sq_distance`` plus the
     final centres.
     """
     centres = np.array(initial, dtype="float64")
     dim = centres.shape[1]
     vec = F.col(vector)
-    for _ in range(max_iter):
+    previous = None
+    while True:
         cluster, _d = _assign(vec, centres)
-        stats = (df.select(cluster.alias("c"), vec.alias("v"))
-                 .groupBy("c").agg(*[F.avg(F.col("v")[i]).alias(f"m{i}") for i in range(dim)])
+        moved = F.lit(True) if previous is None else cluster != _assign(vec, previous)[0]
+        stats = (df.select(cluster.alias("c"), vec.alias("v"), moved.alias("moved"))
+                 .groupBy("c").agg(F.count_if("moved").alias("moved"),
+                                   *[F.avg(F.col("v")[i]).alias(f"m{i}") for i in range(dim)])
                  .collect())
+        if not any(r["moved"] for r in stats):
+            break
         updated = centres.copy()
         for r in stats:
             updated[r["c"]] = [r[f"m{i}"] for i in range(dim)]
-        if np.array_equal(updated, centres):
-            break
-        centres = updated
+        previous, centres = centres, updated
     cluster, d = _assign(vec, centres)
     return df.withColumn("cluster", cluster).withColumn("sq_distance", d), centres

@@ -4,8 +4,8 @@ A lot's readings form a sequence in ``(ts, reading_id)`` order. A plain
 ``Window.partitionBy(lot)`` puts a whole lot in one task, so a lot holding a
 third of all readings would become a single straggler (or an out-of-memory
 task). Instead each lot's timeline is cut into *chunks*: contiguous time
-slices whose width is chosen per lot from its reading rate, so a chunk holds
-about ``target_rows`` readings (quiet lots get one chunk spanning months, a
+slices whose width is chosen per lot from its busiest day, so a chunk holds
+about ``target_rows`` readings at most (quiet lots get one chunk spanning months, a
 busy lot gets slices of minutes). Work runs per ``(lot, chunk)`` and the small
 per-chunk summaries carry state across chunk borders:
 
@@ -44,15 +44,15 @@ def with_chunks(df: DataFrame, key: str = "lot_id", ts: str = "ts",
     """Add ``chunk``: a time-slice number, increasing with ``ts`` within a key.
 
     The slice width is 86400 / 2**k seconds, with k chosen per key so that a
-    slice holds about ``target_rows`` rows on average (k < 0 gives slices of
-    several days). Slices align to midnight when k >= 0. With ``keep_width``
+    slice of the key's busiest day holds about ``target_rows`` rows (k < 0 gives
+    slices of several days). A stray row with a far-off date changes nothing. Slices align to midnight when k >= 0. With ``keep_width``
     the slice width in seconds is kept as ``chunk_seconds``.
     """
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1")))
-    days = F.datediff(F.to_date("_t1"), F.to_date("_t0")) + 1
-    k = F.ceil(F.log2(F.col("_n") / days / F.lit(float(target_rows))))
-    k = F.least(F.greatest(k, F.lit(-20)), F.lit(16)).cast("int")
+    stats = (df.groupBy(key, F.to_date(ts).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy(key).agg(F.max("_n").alias("_n")))
+    k = F.ceil(F.log2(F.col("_n") / F.lit(float(target_rows))))
+    # Event times are whole seconds: slices below one second split nothing more.
+    k = F.least(k, F.lit(17)).cast("int")
     widths = checked_broadcast(stats.select(key, k.alias("_k")), MAX_BROADCAST_KEYS)
     chunk = F.floor(epoch_seconds(ts).cast("double") * F.pow(F.lit(2.0), F.col("_k"))
                     / F.lit(86400.0)).cast("bigint")

@@ -1,63 +1,56 @@
 """Neighbour searches between lots without comparing every pair.
 
-Positions are bucketed into a latitude/longitude grid whose cells are at
-least the search radius wide; candidate pairs come from an equi-join on grid
-cells (each point looks at its own and the 8 adjacent cells), so the work
-grows with the number of nearby pairs, not with the square of the number of
-points. Longitude cells are widened for latitudes up to 85 degrees; points
-across the 180th meridian are not treated as neighbours.
+Positions become points in space on the Earth's sphere and are bucketed into
+cubes at least as wide as the search radius. A straight line is never longer
+than the way over the ground, so all neighbours lie in a point's own or an
+adjacent cube, also across the 180th meridian and at the poles. Candidate pairs
+come from an equi-join on cubes, so the work grows with the number of nearby
+pairs, not with the square of the number of points.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotprice.functions.geo import EARTH_RADIUS_KM, haversine_km
 from lotprice.operators.ordering import reliable_checkpoint
 
-KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
-MAX_ABS_LAT = 85.0
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
 
 
-def _grid(radius_km: float) -> tuple[float, float]:
-    cell = min(max(radius_km / KM_PER_DEGREE, 1e-7), 180.0)
-    lon_cell = min(cell / math.cos(math.radians(MAX_ABS_LAT)), 360.0)
-    return cell, lon_cell
+def _cube(lat: str, lon: str, width_km: float) -> list[Column]:
+    """Cube numbers along three axes of a position given in degrees."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    axes = F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+    return [F.floor(axis * F.lit(EARTH_RADIUS_KM / width_km)).cast("bigint") for axis in axes]
 
 
 def pairs_within(queries: DataFrame, points: DataFrame, radius_km: float, key: str = "lot_id",
-                 lat: str = "lat", lon: str = "lon", extra_keys: Sequence[str] = (),
-                 carry: Sequence[str] = ()) -> DataFrame:
+                 lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Pairs (query, point) with different keys at most ``radius_km`` apart.
 
-    Returns the query's columns plus ``neighbour`` (the point's key),
-    ``distance_km`` and the point's ``carry`` columns prefixed ``n_``. Pairs
-    only form between rows sharing ``extra_keys`` (for example a day).
+    Returns the query's columns plus ``neighbour`` (the point's key) and
+    ``distance_km``.
     """
-    cell, lon_cell = _grid(radius_km)
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    a = (queries.withColumn("_o", F.explode(offsets))
-         .withColumn("_cy", F.floor(F.col(lat) / cell).cast("bigint") + F.col("_o.dy"))
-         .withColumn("_cx", F.floor(F.col(lon) / lon_cell).cast("bigint") + F.col("_o.dx"))
-         .drop("_o"))
-    b = points.select(*extra_keys, F.col(key).alias("neighbour"), F.col(lat).alias("_blat"),
-                      F.col(lon).alias("_blon"),
-                      F.floor(F.col(lat) / cell).cast("bigint").alias("_cy"),
-                      F.floor(F.col(lon) / lon_cell).cast("bigint").alias("_cx"),
-                      *[F.col(c).alias("n_" + c) for c in carry])
-    d = haversine_km(F.col(lat), F.col(lon), F.col("_blat"), F.col("_blon"))
-    return (a.join(b, [*extra_keys, "_cy", "_cx"])
+    x, y, z = "_x", "_y", "_z"
+    # A little wider than the radius, so that rounding loses no pair at its edge.
+    width = radius_km * 1.000001 + 1e-6
+    steps = (-1, 0, 1)
+    offsets = F.array(*[F.struct(F.lit(dx).alias(x), F.lit(dy).alias(y), F.lit(dz).alias(z))
+                        for dx in steps for dy in steps for dz in steps])
+    a = queries.withColumns(dict(zip((x, y, z), _cube(lat, lon, width)))).withColumn("_o", F.explode(offsets))
+    a = a.withColumns({axis: F.col(axis) + F.col("_o")[axis] for axis in (x, y, z)}).drop("_o")
+    b = points.select(F.col(key).alias("neighbour"), F.col(lat).alias("_blat"), F.col(lon).alias("_blon"),
+                      *[cube.alias(axis) for axis, cube in zip((x, y, z), _cube(lat, lon, width))])
+    return (a.join(b, [x, y, z])
             .where(F.col(key) != F.col("neighbour"))
-            .withColumn("distance_km", d)
+            .withColumn("distance_km", haversine_km(F.col(lat), F.col(lon), F.col("_blat"), F.col("_blon")))
             .where(F.col("distance_km") <= radius_km)
-            .drop("_cy", "_cx", "_blat", "_blon"))
+            .drop(x, y, z, "_blat", "_blon"))
 
 
 def nearest_neighbours(points: DataFrame, k: int = 3, key: str = "lot_id", lat: str = "lat",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotprice.operators.ordering import reliable_checkpoint
 from lotprice.operators.spatial import nearest_neighbours, pairs_within
 from lotprice.plans.common import lots, raw_readings
 from lotprice.plans.daily import lot_daily_price_frame
@@ -25,14 +26,17 @@ def nearest_lots(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def competitor_price(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
     """For each priced lot and day, the mean price of other lots within
-    ``radius_km`` on the same day."""
-    priced = (lot_daily_price_frame(raw_readings(spark, data_dir))
-              .select("lot_id", "t", F.col("price").alias("own_price"))
-              .join(positions(spark, data_dir), "lot_id"))
-    pairs = pairs_within(priced, priced, radius_km, extra_keys=("t",), carry=("own_price",))
-    around = (pairs.groupBy("lot_id", "t")
+    ``radius_km`` on the same day. Neighbours are found once among the lots."""
+    places = positions(spark, data_dir)
+    priced = reliable_checkpoint(
+        lot_daily_price_frame(raw_readings(spark, data_dir))
+        .select("lot_id", "t", F.col("price").alias("own_price"))
+        .join(places.select("lot_id"), "lot_id"))
+    pairs = pairs_within(places, places, radius_km).select("lot_id", "neighbour")
+    around = (pairs.join(priced.withColumnRenamed("lot_id", "neighbour"), "neighbour")
+              .groupBy("lot_id", "t")
               .agg(F.count(F.lit(1)).alias("neighbours"),
-                   F.avg("n_own_price").alias("neighbour_price")))
+                   F.avg("own_price").alias("neighbour_price")))
     return (priced.join(around, ["lot_id", "t"], "left")
             .select("lot_id", "t", "own_price",
                     F.coalesce("neighbours", F.lit(0).cast("bigint")).alias("neighbours"),

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lotprice.operators.sequence import chunked_distinct, previous_values, runs
+from lotprice.operators.sequence import chunked_distinct, previous_values, runs, with_chunks
 
 
 def frame(spark, rows):
@@ -45,3 +45,10 @@ def test_runs_across_chunks(spark):
         state[lot] = (v, run)
         expected[rid] = run
     assert got == expected
+
+
+def test_one_far_off_date_keeps_a_busy_lot_split(spark):
+    busy = [("hot", f"2024-03-01 {s // 3600:02d}:{s // 60 % 60:02d}:{s % 60:02d}", s, 1) for s in range(0, 86400, 20)]
+    rows = frame(spark, busy + [("hot", "1970-01-01 00:00:00", -1, 1)])
+    largest = with_chunks(rows, target_rows=500).groupBy("chunk").count().agg(F.max("count")).first()[0]
+    assert largest <= 500

@@ -44,6 +44,18 @@ def test_pairs_within_radius(spark):
     assert got == exp
 
 
+def test_neighbours_across_the_date_line_and_at_the_poles(spark):
+    pts = [("W", 0.0, 179.999), ("E", 0.0, -179.999), ("FAR", 0.0, 179.98),
+           ("P1", 89.999, 0.0), ("P2", 89.999, 180.0), ("P3", 89.99, 90.0), ("S", -89.9999, 12.0)]
+    df = spark.createDataFrame(pts, "lot_id string, lat double, lon double")
+    for radius in (0.25, 3.0):
+        got = {(r.lot_id, r.neighbour) for r in pairs_within(df, df, radius).collect()}
+        assert got == {(a[0], b[0]) for a in pts for b in pts
+                       if a[0] != b[0] and haversine(a[1:], b[1:]) <= radius}
+    nearest = {r.lot_id: r.neighbour for r in nearest_neighbours(df, 1).collect()}
+    assert (nearest["W"], nearest["E"], nearest["P1"]) == ("E", "W", "P2")
+
+
 def test_least_squares_matches_numpy(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 2))
