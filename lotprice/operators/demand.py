@@ -81,32 +81,37 @@ def demand_from_aggregates(coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
 
 
 Pricer = Callable[[Column, DemandCoefficients], Column]
+# A caller's own rule: the eight aggregates of a day, by name, to its price.
+PriceRule = Callable[..., Column]
 
 
 def with_price(aggs: DataFrame, coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
                pricer: Pricer = scaled_price, keep_demand: bool = False,
-               empty_defaults: bool = False) -> DataFrame:
+               empty_defaults: bool = False, rule: PriceRule | None = None) -> DataFrame:
     """Add ``price`` (and ``demand`` when ``keep_demand``) to daily aggregates.
 
-    ``pricer`` maps the demand column to a price; pass any column function, a
-    ``F.udf`` or a ``F.pandas_udf`` wrapper to replace the rule.
+    ``pricer`` maps the demand column to a price. ``rule`` replaces the whole
+    pricing instead: it gets the columns of AGGREGATE_COLUMNS as keyword
+    arguments, and no coefficient, base price or bound is applied to its result.
+    Both may be any column function, a ``F.udf`` or a ``F.pandas_udf`` wrapper.
     """
     out = aggs.withColumn("demand", demand_from_aggregates(coef, empty_defaults))
-    out = out.withColumn("price", pricer(F.col("demand"), coef))
+    price = rule(**{c: F.col(c) for c in AGGREGATE_COLUMNS}) if rule else pricer(F.col("demand"), coef)
+    out = out.withColumn("price", price)
     return out if keep_demand else out.drop("demand")
 
 
 def pooled_daily_price(priceable: DataFrame, coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
-                       keys: Sequence[str] = ()) -> DataFrame:
+                       keys: Sequence[str] = (), rule: PriceRule | None = None) -> DataFrame:
     """Model 2: one price per day, all lots pooled (or per ``keys``)."""
-    return with_price(daily_aggregates(priceable, keys), coef, scaled_price).select(
+    return with_price(daily_aggregates(priceable, keys), coef, scaled_price, rule=rule).select(
         *keys, "t", *AGGREGATE_COLUMNS, "price")
 
 
 def grouped_daily_price(priceable: DataFrame, keys: Sequence[str],
                         coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
-                        pricer: Pricer = linear_price) -> DataFrame:
+                        pricer: Pricer = linear_price, rule: PriceRule | None = None) -> DataFrame:
     """Model 2 per group and day: ``keys, t, readings, demand, price``."""
     aggs = daily_aggregates(priceable, keys)
-    return (with_price(aggs, coef, pricer, keep_demand=True)
+    return (with_price(aggs, coef, pricer, keep_demand=True, rule=rule)
             .select(*keys, "t", F.col("queue_count").alias("readings"), "demand", "price"))

@@ -113,8 +113,12 @@ def unpriceable_flag() -> F.Column:
 
 def reject_reason() -> F.Column:
     """First failed check of a reading, in order; null when it passes all."""
-    return (F.when(F.col("SystemCodeNumber").isNull(), "no_lot")
-            .when(F.col("ts").isNull(), "bad_time")
+    return F.when(F.col("SystemCodeNumber").isNull(), "no_lot").otherwise(unpriceable_reason())
+
+
+def unpriceable_reason() -> F.Column:
+    """First check that keeps a reading out of the daily demand price, or null."""
+    return (F.when(F.col("ts").isNull(), "bad_time")
             .when(~is_known_traffic("TrafficConditionNearby"), "bad_traffic")
             .when(~is_known_vehicle("VehicleType"), "bad_vehicle")
             .when(F.col("Capacity").isNull() | F.col("Occupancy").isNull()

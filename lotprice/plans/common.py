@@ -38,10 +38,15 @@ def dataset_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def run_name() -> str:
+    """A new name for a run; names sort by time."""
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"run-{started}-{uuid.uuid4().hex[:8]}"
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A new folder for one run's output ``name``, named by time."""
-    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return output_path(spark, name, f"run-{started}-{uuid.uuid4().hex[:8]}")
+    return output_path(spark, name, run_name())
 
 
 def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

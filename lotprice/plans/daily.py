@@ -15,6 +15,7 @@ from lotprice.functions.pricing import (
 )
 from lotprice.operators.demand import (
     AGGREGATE_COLUMNS,
+    PriceRule,
     daily_aggregates,
     demand_from_aggregates,
     grouped_daily_price,
@@ -33,13 +34,15 @@ def priceable_readings(raw: DataFrame, with_lot: bool = False) -> DataFrame:
     return priceable(raw, columns=_INPUTS, with_lot=with_lot)
 
 
-def daily_price_frame(raw: DataFrame, coef: DemandCoefficients = DEFAULT_COEFFICIENTS) -> DataFrame:
-    return pooled_daily_price(priceable_readings(raw), coef)
+def daily_price_frame(raw: DataFrame, coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
+                      rule: PriceRule | None = None) -> DataFrame:
+    return pooled_daily_price(priceable_readings(raw), coef, rule=rule)
 
 
-def daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model 2 pooled over all lots: one price per day; writes the price table."""
-    return publish(daily_price_frame(raw_readings(spark, data_dir)), "daily_price")
+def daily_price(spark: SparkSession, data_dir: str, rule: PriceRule | None = None) -> DataFrame:
+    """Model 2 pooled over all lots: one price per day; writes the price table.
+    ``rule`` replaces the pricing (see ``operators.demand.with_price``)."""
+    return publish(daily_price_frame(raw_readings(spark, data_dir), rule=rule), "daily_price")
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +57,16 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("vweight_sum") / n).alias("vweight_avg"))
 
 
-def lot_daily_price_frame(raw: DataFrame, coef: DemandCoefficients = DEFAULT_COEFFICIENTS) -> DataFrame:
-    return grouped_daily_price(priceable_readings(raw, with_lot=True), ["lot_id"], coef)
+def lot_daily_price_frame(raw: DataFrame, coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
+                          rule: PriceRule | None = None) -> DataFrame:
+    return grouped_daily_price(priceable_readings(raw, with_lot=True), ["lot_id"], coef, rule=rule)
 
 
-def lot_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model 2 per lot and day; writes the table partitioned by day."""
-    df = lot_daily_price_frame(raw_readings(spark, data_dir))
-    stored = publish(df.withColumn("day", F.to_date(F.date_sub(F.col("t"), 1))),
+def lot_daily_price(spark: SparkSession, data_dir: str, rule: PriceRule | None = None) -> DataFrame:
+    """Model 2 per lot and day; writes the table partitioned by day. Rows are
+    gathered by day first, so that a day has few files."""
+    df = lot_daily_price_frame(raw_readings(spark, data_dir), rule=rule)
+    stored = publish(df.withColumn("day", F.to_date(F.date_sub(F.col("t"), 1))).repartition("day"),
                      "lot_daily_price", partition_by=["day"])
     return stored.select("lot_id", "t", "readings", "demand", "price")
 

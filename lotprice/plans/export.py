@@ -22,10 +22,15 @@ def feature_frame(raw: DataFrame) -> DataFrame:
     r = prepared(raw, require=["ts"],
                  columns=["lot_id", "ts", "Occupancy", "Capacity", "QueueLength", "traffic",
                           "IsSpecialDay", "vehicle_weight"])
-    return r.select(F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("Timestamp"),
-                    "Occupancy", "Capacity", "QueueLength", F.col("traffic").alias("Traffic"),
-                    "IsSpecialDay", F.col("vehicle_weight").alias("VehicleWeight"),
-                    "lot_id", "reading_id")
+    return as_features(r)
+
+
+def as_features(encoded: DataFrame) -> DataFrame:
+    """The hand-off's columns from encoded readings."""
+    return encoded.select(F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("Timestamp"),
+                          "Occupancy", "Capacity", "QueueLength", F.col("traffic").alias("Traffic"),
+                          "IsSpecialDay", F.col("vehicle_weight").alias("VehicleWeight"),
+                          "lot_id", "reading_id")
 
 
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotprice.operators.demand import PriceRule
 from lotprice.plans.common import run_path
 from lotprice.sources.tables import table_path
 from lotprice.streaming import jobs
@@ -27,7 +28,7 @@ def _run(spark: SparkSession, data_dir: str, name: str, start, **kwargs) -> str:
     return root
 
 
-def _sink(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+def sink_rows(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(f"{root}/sink/{name}").drop("batch_id")
     except Exception as exc:  # an empty sink folder has no files to infer from
@@ -56,8 +57,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run(spark, data_dir, "ingest", jobs.start_ingest)
     cols = ["reading_id", "lot_id", "received_at", "ts", "day", "status"]
     schema = "reading_id bigint, lot_id string, received_at timestamp, ts timestamp_ntz, day string, status string"
-    return (_sink(spark, root, "ingest_valid", schema).select(*cols)
-            .unionByName(_sink(spark, root, "ingest_rejected", schema).select(*cols)))
+    return (sink_rows(spark, root, "ingest_valid", schema).select(*cols)
+            .unionByName(sink_rows(spark, root, "ingest_rejected", schema).select(*cols)))
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def stream_overfull_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run(spark, data_dir, "overfull_alerts", jobs.start_overfull_alerts)
     schema = ("reading_id bigint, lot_id string, ts timestamp_ntz, received_at timestamp, "
               "kind string, ratio double, QueueLength bigint")
-    return _sink(spark, root, "overfull_alerts", schema)
+    return sink_rows(spark, root, "overfull_alerts", schema)
 
 
 def stream_congestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def stream_congestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run(spark, data_dir, "congestion_sessions", jobs.start_congestion_sessions)
     schema = ("lot_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
               "readings bigint, peak_ratio double, max_queue bigint")
-    return _sink(spark, root, "congestion_sessions", schema)
+    return sink_rows(spark, root, "congestion_sessions", schema)
 
 
 DAILY_SCHEMA = ("t timestamp_ntz, occ_max bigint, occ_min bigint, cap bigint, queue_sum bigint, "
@@ -89,10 +90,11 @@ LATE_SCHEMA = ("reading_id bigint, lot_id string, ts timestamp_ntz, received_at
                "watermark timestamp_ntz, lateness_seconds bigint")
 
 
-def stream_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live pooled daily price, each day emitted once when it closes."""
-    root = _run(spark, data_dir, "daily_price", jobs.start_daily_price)
-    return _sink(spark, root, "daily_price", DAILY_SCHEMA).select(
+def stream_daily_price(spark: SparkSession, data_dir: str, rule: PriceRule | None = None) -> DataFrame:
+    """Live pooled daily price, each day emitted once when it closes. ``rule``
+    replaces the pricing."""
+    root = _run(spark, data_dir, "daily_price", jobs.start_daily_price, rule=rule)
+    return sink_rows(spark, root, "daily_price", DAILY_SCHEMA).select(
         "t", "occ_max", "occ_min", "cap", "queue_sum", "queue_count", "traffic_sum",
         "special_max", "vweight_sum", "price")
 
@@ -100,7 +102,7 @@ def stream_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings the live daily pricer ignored because their day had closed."""
     root = _run(spark, data_dir, "daily_price", jobs.start_daily_price)
-    return _sink(spark, root, "daily_price_late", LATE_SCHEMA).select(
+    return sink_rows(spark, root, "daily_price_late", LATE_SCHEMA).select(
         "reading_id", "lot_id", "ts", "received_at", "watermark",
         F.col("lateness_seconds").cast("bigint"))
 
@@ -108,14 +110,14 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lot_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-lot daily price, each lot-day emitted once when it closes."""
     root = _run(spark, data_dir, "lot_daily_price", jobs.start_daily_price, keys=("lot_id",))
-    return _sink(spark, root, "lot_daily_price",
+    return sink_rows(spark, root, "lot_daily_price",
                  "lot_id string, t timestamp_ntz, readings bigint, demand double, price double")
 
 
 def stream_sliding_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-lot occupancy over one-hour windows sliding every 15 minutes."""
     root = _run(spark, data_dir, "sliding", jobs.start_sliding_occupancy)
-    return _sink(spark, root, "sliding_occupancy",
+    return sink_rows(spark, root, "sliding_occupancy",
                  "lot_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
                  "readings bigint, mean_ratio double, max_occupancy bigint")
 
@@ -123,7 +125,7 @@ def stream_sliding_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live Model 1 with a 10-minute delay."""
     root = _run(spark, data_dir, "running", jobs.start_running_price)
-    return _sink(spark, root, "running_price",
+    return sink_rows(spark, root, "running_price",
                  "reading_id bigint, lot_id string, ts timestamp_ntz, price double")
 
 

@@ -9,8 +9,9 @@ file's own header is joined to its data lines, and fields are bound by name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lotprice.operators.sequence import checked_broadcast
 
@@ -126,3 +127,22 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     return (pairs.join(matched, ["file_name", "duplicate_of"])
             .where(F.col("_same") == F.col("_lines"))
             .select("file_name", "duplicate_of"))
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the delivered CSV files under ``path``: ``file_name, line_no, line``.
+
+    Large files are read in blocks by several tasks. A line's number is its
+    place in its block plus the lines of the file's earlier blocks; only one
+    row per block is shuffled for that.
+    """
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_place"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "_block")
+              .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .select("file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")))
+    return (lines.join(blocks, ["file_name", "_block"])
+            .select("file_name", (F.col("_before") + F.col("_place") - F.col("_first") + 1).alias("line_no"), "line"))

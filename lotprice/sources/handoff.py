@@ -10,6 +10,7 @@ fails instead of being bound by position.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -18,6 +19,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from lotprice.functions.times import year_first_timestamp
+
 FEATURE_SCHEMA = StructType([
     StructField("Timestamp", StringType()),
     StructField("Occupancy", LongType()),
@@ -47,3 +50,17 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
             .option("enforceSchema", False).option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def read_features_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream hand-off CSV files under their fixed schema, checking the header.
+
+    The files are in event-time order, so a reading counts as received at its
+    event time. Its part files carry no order of their own: each micro-batch
+    takes all files there are.
+    """
+    return (spark.readStream.schema(FEATURE_SCHEMA).option("header", True)
+            .option("enforceSchema", False).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+            .withColumn("received_at", year_first_timestamp("Timestamp").cast("timestamp")))

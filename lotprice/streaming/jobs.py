@@ -30,6 +30,7 @@ from lotprice.functions.pricing import (
 )
 from lotprice.functions.times import day_end, day_key, epoch_seconds, year_first_timestamp
 from lotprice.operators.demand import (
+    PriceRule,
     combine_aggregates,
     finish_aggregates,
     partial_aggregates,
@@ -131,10 +132,11 @@ def start_dedup(spark: SparkSession, source: str, root: str,
     return _deduplicated(spark, source, root, "dedup", trigger, batch)
 
 
-def _deduplicated(spark: SparkSession, source: str, root: str, name: str,
+def _deduplicated(spark: SparkSession, source: str | DataFrame, root: str, name: str,
                   trigger: dict | None, batch_fn) -> StreamingQuery:
     """Start ``batch_fn`` over the feed's first-delivery updates."""
-    return _start(first_delivery_updates(read_feed_stream(spark, source)), root, name, trigger,
+    stream = read_feed_stream(spark, source) if isinstance(source, str) else source
+    return _start(first_delivery_updates(stream), root, name, trigger,
                   batch_fn, output_mode="update")
 
 
@@ -183,14 +185,16 @@ WINDOW_STATE = ("{keys}t timestamp_ntz, occ_max bigint, occ_min bigint, cap bigi
                 "vweight_dec decimal(38,10)")
 
 
-def start_daily_price(spark: SparkSession, source: str, root: str,
+def start_daily_price(spark: SparkSession, source: str | DataFrame, root: str,
                       keys: Sequence[str] = (), coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, rule: PriceRule | None = None) -> StreamingQuery:
     """Live Model 2: each day's price emitted once, when event time passes the
     day's end; readings arriving after their day closed go to a late sink.
 
     ``keys=()`` pools all lots (the daily rule in its scaled form);
-    ``keys=("lot_id",)`` prices each lot (linear form).
+    ``keys=("lot_id",)`` prices each lot (linear form). ``rule`` replaces the
+    pricing (see ``operators.demand.with_price``). ``source`` is a folder or
+    pattern of feed files, or a stream with the feed's columns.
     """
     keys = tuple(keys)
     name = "daily_price" if not keys else "lot_daily_price"
@@ -219,10 +223,10 @@ def start_daily_price(spark: SparkSession, source: str, root: str,
         closes = F.col("t") <= F.lit(new_max).cast("timestamp_ntz") if new_max else F.lit(False)
         closed = finish_aggregates(partial.where(closes))
         if keys:
-            out = with_price(closed, coef, linear_price, keep_demand=True).select(
+            out = with_price(closed, coef, linear_price, keep_demand=True, rule=rule).select(
                 *keys, "t", F.col("queue_count").alias("readings"), "demand", "price")
         else:
-            out = with_price(closed, coef, scaled_price)
+            out = with_price(closed, coef, scaled_price, rule=rule)
         write_batch_output(out, f"{root}/sink/{name}", batch_id)
         state.write("windows", batch_id, partial.where(~closes))
         for d in (partial, marked, rows):
