@@ -692,3 +692,52 @@ SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS Timestamp, Occupancy, Capacity, Queu
        traffic AS Traffic, IsSpecialDay, vehicle_weight AS VehicleWeight, lot_id, reading_id
 FROM p WHERE ts IS NOT NULL
 """
+
+# A lot's price relative to the mean price of the lots around it.
+ZONE_COMPETITOR_INDEX_SQL = f"""
+SELECT l.Zone AS zone, t, lot_id, own_price, neighbour_price, own_price / neighbour_price AS price_index,
+       coalesce(abs(own_price - neighbour_price) > 0.5, false) AS far
+FROM ({COMPETITOR_PRICE_SQL}) c JOIN lots l ON c.lot_id = l.SystemCodeNumber
+"""
+
+# The nearest lot with free bays for every reading of a full lot.
+FULL_LOT_REDIRECTS_SQL = READINGS_CTE + r"""
+, l AS (SELECT SystemCodeNumber AS lot_id, radians(Latitude) AS la, radians(Longitude) AS lo FROM lots
+        WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL),
+near AS (SELECT a.lot_id, b.lot_id AS other,
+                2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((b.la - a.la) / 2), 2)
+                    + cos(a.la) * cos(b.la) * pow(sin((b.lo - a.lo) / 2), 2)))) AS km
+         FROM l a JOIN l b ON a.lot_id <> b.lot_id),
+m AS (SELECT reading_id, lot_id, ts, Occupancy, Capacity FROM p SEMI JOIN l USING (lot_id)
+      WHERE ts IS NOT NULL AND Occupancy IS NOT NULL AND Capacity IS NOT NULL),
+f AS (SELECT * FROM m WHERE Capacity > 0 AND Occupancy >= Capacity),
+c AS (SELECT f.reading_id, near.other, near.km,
+             arg_max(o.Capacity - o.Occupancy, (o.ts, o.reading_id)) AS free
+      FROM f JOIN near ON near.lot_id = f.lot_id AND near.km <= 0.5
+      JOIN m o ON o.lot_id = near.other AND o.ts <= f.ts AND CAST(o.ts AS DATE) = CAST(f.ts AS DATE)
+      GROUP BY ALL),
+b AS (SELECT DISTINCT ON (reading_id) * FROM c WHERE free > 0 ORDER BY reading_id, km, other)
+SELECT f.reading_id, f.lot_id, f.ts, b.other AS target_lot, b.km AS distance_km, b.free AS free_bays
+FROM f LEFT JOIN b USING (reading_id)
+"""
+
+# Vehicle-hours per lot and day, charged at three prices.
+PRICE_REVENUE_BACKTEST_SQL = f"""
+WITH walked AS ({RUNNING_PRICE_SQL}),
+daily AS ({LOT_DAILY_PRICE_SQL}),
+o AS (SELECT DISTINCT ON (reading_id) reading_id, Occupancy FROM lot_readings WHERE Occupancy IS NOT NULL),
+h AS (SELECT lot_id, CAST(ts AS DATE) AS day, price,
+             greatest(Occupancy, 0) * epoch(lead(ts) OVER (PARTITION BY lot_id, CAST(ts AS DATE)
+                                                           ORDER BY ts, reading_id) - ts) / 3600 AS hours
+      FROM walked JOIN o USING (reading_id)),
+s AS (SELECT lot_id, day, coalesce(sum(hours), 0) AS vehicle_hours,
+             coalesce(sum(hours * price), 0) AS running_revenue FROM h GROUP BY ALL),
+known AS (SELECT s.lot_id, s.day, arg_max(daily.price, t) AS price
+          FROM s JOIN daily ON daily.lot_id = s.lot_id AND t <= s.day GROUP BY ALL),
+posted AS (SELECT SystemCodeNumber AS lot_id, price_date AS day,
+                  arg_max(coalesce(price, -1), (posted_at, posting_id)) AS price
+           FROM price_postings GROUP BY ALL)
+SELECT s.lot_id, s.day, vehicle_hours, running_revenue, vehicle_hours * known.price AS daily_revenue,
+       CASE WHEN posted.price BETWEEN 5 AND 20 THEN vehicle_hours * posted.price END AS posted_revenue
+FROM s LEFT JOIN known USING (lot_id, day) LEFT JOIN posted USING (lot_id, day)
+"""
