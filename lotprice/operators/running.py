@@ -42,23 +42,27 @@ from lotprice.session import ship_package
 
 
 def _fold(steps: np.ndarray, floor: float, ceiling: float) -> tuple[float, float, float]:
-    total, lo, hi = 0.0, -math.inf, math.inf
-    for s in steps.tolist():
-        if s != s:  # missing step: the price resets to the floor
-            lo = hi = floor
-        else:
-            total += s
-            lo = min(max(lo + s, floor), ceiling)
-            hi = min(max(hi + s, floor), ceiling)
-    return total, lo, hi
+    """The steps as one: their sum, and where the lowest and highest start end up."""
+    return (float(np.nansum(steps)), _walk(-math.inf, steps, floor, ceiling)[-1],
+            _walk(math.inf, steps, floor, ceiling)[-1])
 
 
 def _walk(start: float, steps: np.ndarray, floor: float, ceiling: float) -> list[float]:
-    out, p = [], start
-    for s in steps.tolist():
-        p = floor if s != s else min(max(p + s, floor), ceiling)
-        out.append(p)
-    return out
+    """The price after each step. Steps upwards only add up until they meet the
+    ceiling, so long stretches of them are summed at once. The first step, which
+    may start outside the bounds, and all others are taken one by one."""
+    single = ~(steps >= 0)
+    single[:1] = True
+    values, prices, price, place = steps.tolist(), [], start, 0
+    for stop in [*np.flatnonzero(single).tolist(), len(values)]:
+        if stop - place > 50:
+            prices += np.minimum(np.add.accumulate(np.append(price, steps[place:stop]))[1:], ceiling).tolist()
+            price, place = prices[-1], stop
+        for step in values[place:stop + 1]:
+            price = floor if step != step else min(max(price + step, floor), ceiling)
+            prices.append(price)
+        place = stop + 1
+    return prices
 
 
 # Model 1: first price, weight of the occupancy ratio, and bounds.

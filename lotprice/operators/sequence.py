@@ -40,13 +40,13 @@ def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
 
 
 def with_chunks(df: DataFrame, key: str = "lot_id", ts: str = "ts",
-                target_rows: int = DEFAULT_TARGET_ROWS, keep_width: bool = False) -> DataFrame:
+                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Add ``chunk``: a time-slice number, increasing with ``ts`` within a key.
 
     The slice width is 86400 / 2**k seconds, with k chosen per key so that a
     slice of the key's busiest day holds about ``target_rows`` rows (k < 0 gives
-    slices of several days). A stray row with a far-off date changes nothing. Slices align to midnight when k >= 0. With ``keep_width``
-    the slice width in seconds is kept as ``chunk_seconds``.
+    slices of several days). A stray row with a far-off date changes nothing.
+    Slices align to midnight when k >= 0.
     """
     stats = (df.groupBy(key, F.to_date(ts).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
              .groupBy(key).agg(F.max("_n").alias("_n")))
@@ -56,10 +56,7 @@ def with_chunks(df: DataFrame, key: str = "lot_id", ts: str = "ts",
     widths = checked_broadcast(stats.select(key, k.alias("_k")), MAX_BROADCAST_KEYS)
     chunk = F.floor(epoch_seconds(ts).cast("double") * F.pow(F.lit(2.0), F.col("_k"))
                     / F.lit(86400.0)).cast("bigint")
-    out = df.join(widths, key).withColumn("chunk", chunk)
-    if keep_width:
-        out = out.withColumn("chunk_seconds", F.lit(86400.0) / F.pow(F.lit(2.0), F.col("_k")))
-    return out.drop("_k")
+    return df.join(widths, key).withColumn("chunk", chunk).drop("_k")
 
 
 def chunked_distinct(df: DataFrame, key: str = "lot_id", ts: str = "ts",

@@ -10,7 +10,7 @@ from lotprice.functions.times import day_end
 from lotprice.operators.demand import partial_aggregates
 from lotprice.operators.models import kmeans, least_squares
 from lotprice.operators.ordering import reliable_checkpoint
-from lotprice.operators.readings import prepared
+from lotprice.operators.readings import prepared, selected
 from lotprice.plans.common import raw_readings
 from lotprice.plans.daily import priceable_readings
 
@@ -21,10 +21,12 @@ def approx_active_lots_daily(spark: SparkSession, data_dir: str, lg_k: int = 16)
     """Approximate distinct lots reporting per day, from mergeable HLL sketches.
 
     With ``lg_k`` 16 the relative standard error is about 0.4%, and small
-    counts are held as exact coupon lists inside the sketch."""
-    r = prepared(raw_readings(spark, data_dir), require=["lot_id", "ts"], columns=["lot_id", "ts"])
+    counts are held as exact coupon lists inside the sketch. Repeated readings
+    count once in a sketch anyway."""
+    r = selected(raw_readings(spark, data_dir), ["lot_id"])
     return (r.groupBy(F.to_date("ts").alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("lot_id", lg_k)).alias("active_lots")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("lot_id", lg_k)).alias("active_lots"))
+            .where(F.col("day").isNotNull()))
 
 
 def occupancy_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -83,9 +85,9 @@ def demand_coefficient_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares weights of the five demand features for predicting a
     lot's next-day mean occupancy ratio."""
     valid = priceable_readings(raw_readings(spark, data_dir), with_lot=True)
-    aggs = partial_aggregates(valid, ["lot_id"]).join(
+    aggs = reliable_checkpoint(partial_aggregates(valid, ["lot_id"]).join(
         valid.groupBy("lot_id", day_end("ts").alias("t")).agg(F.avg("Occupancy").alias("_mocc")),
-        ["lot_id", "t"])
+        ["lot_id", "t"]))
     c = F.when(F.col("cap") == 0, F.lit(1)).otherwise(F.col("cap"))
     n = F.col("queue_count")
     days = aggs.select(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotprice.functions.labels import TRAFFIC_LEVELS, VEHICLE_WEIGHTS
 from lotprice.functions.pricing import DEFAULT_COEFFICIENTS, linear_price
-from lotprice.functions.times import epoch_seconds
+from lotprice.functions.times import day_end
 from lotprice.operators.demand import (
     combine_aggregates,
     demand_from_aggregates,
@@ -17,7 +17,7 @@ from lotprice.operators.demand import (
     partial_aggregates,
 )
 from lotprice.operators.readings import prepared, selected
-from lotprice.operators.sequence import DEFAULT_TARGET_ROWS, checked_broadcast, with_chunks
+from lotprice.operators.sequence import checked_broadcast
 from lotprice.plans.common import lots, raw_readings
 from lotprice.plans.daily import lot_daily_price_frame, priceable_readings
 from lotprice.session import ship_package
@@ -138,30 +138,36 @@ def busiest_lots_topk(spark: SparkSession, data_dir: str, k: int = 10,
                                                    "mean_ratio", "readings")
 
 
-def rolling_occupancy_3h(spark: SparkSession, data_dir: str, window_seconds: int = 3 * 3600,
-                         target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def rolling_occupancy_3h(spark: SparkSession, data_dir: str, window_seconds: int = 3 * 3600) -> DataFrame:
     """For every reading, the lot's mean ratio over the 3 hours up to it.
 
-    The lot timeline is chunked; each chunk also receives, as context, the
-    readings of the preceding ``window_seconds`` so the range window never
-    needs rows from another task.
+    The total of each second enters a running sum and leaves it
+    ``window_seconds`` (at most a day) later, so the work grows in line with the
+    readings. Every day has a sum of its own, which what still counts at midnight
+    enters anew; a task therefore holds one lot's seconds of one day at most.
+    Decimal sums leave nothing behind when a total is taken out again.
     """
-    r = selected(raw_readings(spark, data_dir), MEASURED, ["ratio"])
-    r = r.withColumn("_sec", epoch_seconds("ts"))
-    chunked = with_chunks(r, "lot_id", "ts", target_rows, keep_width=True)
-    span = F.col("chunk_seconds")
-    last_ctx = F.floor((F.col("_sec") + F.lit(window_seconds - 1)) / span).cast("bigint")
-    homes = chunked.select("*", F.lit(False).alias("_ctx"))
-    ctx = (chunked.where(last_ctx > F.col("chunk"))
-           .withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, last_ctx)))
-           .withColumn("_ctx", F.lit(True)))
-    both = homes.unionByName(ctx).dropDuplicates(["lot_id", "chunk", "reading_id", "_ctx"])
-    w = (Window.partitionBy("lot_id", "chunk").orderBy("_sec")
-         .rangeBetween(-(window_seconds - 1), 0))
-    return (both.select("reading_id", "lot_id", "ts", "_ctx",
-                        F.count(F.lit(1)).over(w).alias("window_readings"),
-                        F.avg("ratio").over(w).alias("mean_ratio_3h"))
-            .where(~F.col("_ctx")).drop("_ctx"))
+    r = measured(spark, data_dir, [])
+    seconds = r.groupBy("lot_id", "ts").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("ratio").cast("decimal(28,18)")).alias("total"))
+    leaves = F.col("ts") + F.make_dt_interval(secs=F.lit(window_seconds).cast("decimal(18,6)"))
+    midnight = day_end("ts")
+
+    def change(at: Column, sign: int, own: bool = False) -> Column:
+        return F.struct(at.alias("at"), (sign * F.col("n")).alias("n"),
+                        (sign * F.col("total")).cast("decimal(38,18)").alias("total"), F.lit(own).alias("own"))
+
+    changes = F.when(leaves < midnight, F.array(change(F.col("ts"), 1, True), change(leaves, -1))).otherwise(
+        F.array(change(F.col("ts"), 1, True), change(midnight, 1), change(leaves, -1)))
+    # The default frame includes all changes of the same second.
+    so_far = Window.partitionBy("lot_id", F.to_date("at")).orderBy("at")
+    means = (seconds.select("lot_id", F.inline(changes))
+             .select("lot_id", F.col("at").alias("ts"), "own", F.sum("n").over(so_far).alias("window_readings"),
+                     F.sum("total").over(so_far).cast("double").alias("total"))
+             .where("own"))
+    return r.join(means, ["lot_id", "ts"]).select(
+        "reading_id", "lot_id", "ts", "window_readings",
+        (F.col("total") / F.col("window_readings")).alias("mean_ratio_3h"))
 
 
 def half_hour_grid(spark: SparkSession, data_dir: str, first_slot: str = "08:00",
@@ -171,20 +177,19 @@ def half_hour_grid(spark: SparkSession, data_dir: str, first_slot: str = "08:00"
     An as-of join without a per-lot sort: each reading is assigned to the
     first slot at or after it, the latest reading per (lot, day, slot) is kept
     by a partial aggregate, and the small grid (``slots`` rows per lot-day) is
-    forward-filled.
+    forward-filled. Repeated readings cannot change the latest one. Readings
+    after the last slot only show that the lot reported on that day.
     """
-    r = prepared(raw_readings(spark, data_dir), require=["lot_id", "ts", "Occupancy"],
-                 columns=["lot_id", "ts", "Occupancy"])
+    r = selected(raw_readings(spark, data_dir), ["lot_id", "Occupancy"], ["Occupancy"])
     h, m = (int(x) for x in first_slot.split(":"))
     start = h * 3600 + m * 60
     step = slot_minutes * 60
     sod = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
     j = F.greatest(F.lit(0), F.ceil((sod - F.lit(start)) / F.lit(step))).cast("int")
-    r = r.withColumn("day", F.to_date("ts"))
-    latest = (r.withColumn("j", j).where(F.col("j") < slots)
-              .groupBy("lot_id", "day", "j")
-              .agg(F.max_by(F.struct("Occupancy", "ts"), F.struct("ts", "reading_id")).alias("s")))
-    grid = (r.select("lot_id", "day").distinct()
+    latest = (r.groupBy("lot_id", F.to_date("ts").alias("day"), F.least(j, F.lit(slots)).alias("j"))
+              .agg(F.max_by(F.struct("Occupancy", "ts"), F.struct("ts", "reading_id")).alias("s"))
+              .where(F.col("day").isNotNull()))
+    grid = (latest.select("lot_id", "day").distinct()
             .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))))
     w = (Window.partitionBy("lot_id", "day").orderBy("j")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -186,12 +186,13 @@ def lot_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_lot_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lot's most recent reading by event time (ties: larger id)."""
-    r = prepared(raw_readings(spark, data_dir), require=["lot_id", "ts"],
-                 columns=["lot_id", "ts", "Occupancy", "Capacity", "QueueLength"])
+    """Each lot's most recent reading by event time (ties: larger id). Repeated
+    readings cannot change it, and those without a time come last."""
+    r = selected(raw_readings(spark, data_dir), ["lot_id"], ["Occupancy", "Capacity", "QueueLength"])
     latest = F.max_by(F.struct("reading_id", "ts", "Occupancy", "Capacity", "QueueLength"),
                       F.struct("ts", "reading_id"))
     return (r.groupBy("lot_id").agg(latest.alias("s"))
+            .where(F.col("s.ts").isNotNull())
             .select("lot_id", "s.reading_id", "s.ts", "s.Occupancy", "s.Capacity",
                     "s.QueueLength"))
 

@@ -29,29 +29,55 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 
 class BatchState:
-    """State tables of one job, versioned by micro-batch id."""
+    """State tables of one job, versioned by micro-batch id.
+
+    The stored versions are listed once. A repeated batch needs the version
+    before its own, so the last two are kept; older ones that this object wrote
+    are deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, list[int]] = {}
+        self._written: dict[str, list[int]] = {}
+
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v={version}"
+
+    def _stored(self, name: str) -> list[int]:
+        if name not in self._known:
+            self._known[name] = _versions(self.spark, f"{self.root}/{name}")
+        return self._known[name]
 
     def read(self, name: str, before: int, schema: str) -> DataFrame | None:
         """The ``name`` state written by the latest batch before ``before``."""
-        versions = [v for v in _versions(self.spark, f"{self.root}/{name}") if v < before]
+        versions = [v for v in self._stored(name) if v < before]
         if not versions:
             return None
-        path = f"{self.root}/{name}/v={versions[-1]}"
+        path = self._path(name, versions[-1])
         self.spark.catalog.refreshByPath(path)
         return self.spark.read.schema(schema).parquet(path)
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
+        known = self._stored(name)
+        df.write.mode("overwrite").parquet(self._path(name, batch_id))
+        self._known[name] = [*(v for v in known if v < batch_id), batch_id]
+        written = self._written.setdefault(name, [])
+        written.append(batch_id)
+        while len(written) > 2:
+            self._delete(name, written.pop(0))
+
+    def _delete(self, name: str, version: int) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path(name, version))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._known[name].remove(version)
 
     def latest(self, name: str) -> DataFrame | None:
         versions = _versions(self.spark, f"{self.root}/{name}")
         if not versions:
             return None
-        path = f"{self.root}/{name}/v={versions[-1]}"
+        path = self._path(name, versions[-1])
         self.spark.catalog.refreshByPath(path)
         return self.spark.read.parquet(path)
 

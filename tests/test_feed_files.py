@@ -1,6 +1,8 @@
+import os
 import re
+import tempfile
 
-from lotprice.sources.feed_files import accepted_readings, duplicate_files, parsed_lines
+from lotprice.sources.feed_files import accepted_readings, duplicate_files, parsed_lines, read_feed_files
 
 HEADER = ("ID,SystemCodeNumber,Capacity,Occupancy,VehicleType,TrafficConditionNearby,"
           "QueueLength,IsSpecialDay,LastUpdatedDate,LastUpdatedTime")
@@ -78,3 +80,20 @@ def test_quarantine_and_accept(spark):
 def test_duplicate_files(spark):
     got = {r.file_name: r.duplicate_of for r in duplicate_files(lines_frame(spark)).collect()}
     assert got == {"a_resent.csv": "a.csv"}
+
+
+def test_lines_of_files_read_in_blocks_keep_their_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {"long.csv": [f"line {n}" * (n % 5) for n in range(400)], "short.csv": ["one", "", "three"]}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("\n".join(lines) + "\n")
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        read = read_feed_files(spark, folder)
+        assert read.rdd.getNumPartitions() > 1
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    assert got == {(name, n): line for name, lines in texts.items() for n, line in enumerate(lines, 1)}

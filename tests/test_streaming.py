@@ -120,3 +120,16 @@ def test_raw_archive_keeps_every_row(spark, feed_dir):
     rows = spark.read.parquet(f"{root}/sink/raw_archive")
     assert rows.count() == len(FEED)
     assert rows.where(F.col("event_day").isNull()).count() == 0
+
+
+def test_state_keeps_the_last_two_versions(spark):
+    from lotprice.streaming.state import BatchState
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = BatchState(spark, root)
+    for batch in range(5):
+        before = state.read("seen", batch, "n long")
+        assert (before.first().n if before else None) == (batch - 1 if batch else None)
+        state.write("seen", batch, spark.range(batch, batch + 1).toDF("n"))
+    assert sorted(os.listdir(f"{root}/seen")) == ["v=3", "v=4"]
+    # A batch that is repeated after a restart starts from the version before it.
+    assert BatchState(spark, root).read("seen", 4, "n long").first().n == 3
