@@ -34,6 +34,6 @@ def with_arrival_watermark(batch: DataFrame, previous_max, ts: str = "ts",
     within = F.max("_cts").over(Window.partitionBy("_min").orderBy("_us")
                                 .rangeBetween(Window.unboundedPreceding, -1))
     carried = F.lit(previous_max).cast(batch.schema[ts].dataType)
-    return (df.join(F.broadcast(prior), "_min")
+    return (df.join(prior, "_min")
             .withColumn(name, F.greatest(carried, F.col("_prior"), within))
             .drop("_us", "_min", "_cts", "_prior"))
