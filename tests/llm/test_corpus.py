@@ -76,6 +76,24 @@ def test_repeated_passages_are_found_and_cut(documents):
     assert cut[60].text is None and all(cut[40 + k].text == clean[k] for k in range(20))
 
 
+def test_repeated_passages_reach_as_far_as_the_texts_agree(documents):
+    # Digits end each passage, as the words around it hold none.
+    shared = [f"{k}1 {' '.join(words(2000 + k, 49))} 1{k}" for k in range(100)]
+    texts = [f"{' '.join(words(3000 + k, 40))} {shared[k % 100]} {' '.join(words(4000 + k, 40))}" for k in range(200)]
+    texts[100] = "é" + shared[0] + "è"
+    texts[0] = "ũ" + shared[0] + "é"
+    docs = documents(texts)
+    passages = repeated_passages(docs)
+    rows = {r.doc_id: r for r in passages.collect()}
+    assert set(rows) == set(range(100, 200))
+    for k, row in rows.items():
+        found = texts[k].encode()[row.start: row.end].decode("utf-8", "ignore")
+        assert shared[k - 100] in found and found.strip() in texts[k - 100]
+        assert row.n_words >= 50 or k == 100
+    cut = {r.doc_id: r.text for r in cut_passages(docs, passages).collect()}
+    assert cut[100] == "éè" and not any(c.isdigit() for k in range(101, 200) for c in cut[k])
+
+
 def test_benchmark_items_are_found_with_a_few_edits(spark, documents):
     item, other = words(1, 40), words(2, 30)
     around = " ".join(words(3, 50))
