@@ -35,7 +35,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; drop documents left empty."""
+    """Cut passages that stand already in an earlier document or further up; drop
+    documents left empty."""
     ship_package(spark)
     return cut_passages(docs, repeated_passages(docs))
 

@@ -97,5 +97,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage that an earlier document holds already."""
+    """Every passage that stands already in an earlier document or further up."""
     return repeated_passages(_table(spark, data_dir, "documents"))

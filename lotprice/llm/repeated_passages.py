@@ -1,4 +1,4 @@
-"""Find and cut passages that repeat across documents.
+"""Find and cut passages that repeat across or inside documents.
 
 Texts are cut into variable chunks where a gear rolling hash of the last bytes
 peaks, so borders depend on nearby content only: text inserted before a passage
@@ -149,15 +149,14 @@ def _ends(runs: DataFrame, docs: DataFrame) -> DataFrame:
 
 def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """Passages of at least ``min_words`` words of ``docs`` (doc_id, text) that a
-    document with a smaller id holds already.
+    document with a smaller id, or the same one further up, holds already.
 
     Returns one row per passage: ``doc_id``, ``start`` and ``end`` (bytes of the
     UTF-8 text), ``n_words`` (words that start in it) and ``first_doc_id``, the
     first document that holds it. A passage is found by the whole chunks in it,
     about 50 bytes each, and reaches as far as the texts agree. One of 280 bytes
     lacks such a chunk in about 1 of 3,000 cases, a longer one more rarely; of
-    157 bytes, 4 in 10 do. Repeats inside one document, null and empty texts, and
-    rows without an id give no row.
+    157 bytes, 4 in 10 do. Null and empty texts, and rows without an id give no row.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     chunks = docs.mapInArrow(_chunks, "digest long, doc_id long, start int, end int, before int, after int, "
@@ -168,7 +167,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     places = F.collect_list(F.struct("start", "end", "first_doc_id", "first_start"))
     runs = stored(
-        chunks.join(shared, "digest").where("first_doc_id < doc_id").drop("digest").distinct()
+        chunks.join(shared, "digest")
+        .where("first_doc_id < doc_id OR (first_doc_id = doc_id AND first_start < start)").drop("digest").distinct()
         .withColumn("new", F.coalesce(F.lag("end").over(order) != F.col("start"), F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("new").over(order))
         .groupBy("doc_id", "passage")

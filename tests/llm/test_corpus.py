@@ -94,6 +94,14 @@ def test_repeated_passages_reach_as_far_as_the_texts_agree(documents):
     assert cut[100] == "éè" and not any(c.isdigit() for k in range(101, 200) for c in cut[k])
 
 
+def test_passages_repeated_inside_a_document_stay_once(documents):
+    shared, between = " ".join(words(5000, 60)), [" ".join(words(5001 + k, 30)) for k in range(3)]
+    docs = documents([f"{between[0]} 1{shared}1 {between[1]} 2{shared}2 {between[2]} 3{shared}3"])
+    passages = repeated_passages(docs)
+    assert [(r.doc_id, r.first_doc_id, r.n_words) for r in passages.collect()] == [(0, 0, 59)] * 2
+    assert cut_passages(docs, passages).first().text == f"{between[0]} 1{shared}1 {between[1]} 22 {between[2]} 33"
+
+
 def test_benchmark_items_are_found_with_a_few_edits(spark, documents):
     item, other = words(1, 40), words(2, 30)
     around = " ".join(words(3, 50))
