@@ -2,9 +2,9 @@
 
 Pages of one host share a template. Each page's tree of block elements is
 aligned with the host's most frequent tree by simple tree matching, which gives
-every element a slot in the host's wrapper. A slot that shows the same text on
-nearly all pages is template; a slot whose text varies is content, unless its
-element says that it is something else (menu, advert, comments, ...).
+every element a slot in the host's wrapper. A text that a slot shows on nearly
+all different pages is template; all else is content, unless its element says
+that it is something else (menu, advert, comments, ...).
 """
 
 from __future__ import annotations
@@ -137,8 +137,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     ``text`` has one line per block of the main text, in page order; it is empty
     if there is none, also for a null or empty page. Pages without a host are
-    treated as one host's. On a host with few pages nothing counts as template
-    and only the elements' tags and names decide.
+    treated as one host's. Pages with the same blocks count once, however many
+    copies a host has. On a host with few pages nothing counts as template and
+    only the elements' tags and names decide.
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(
@@ -154,21 +155,25 @@ def main_texts(pages: DataFrame) -> DataFrame:
     reference = forms.groupBy("host").agg(F.max_by("form", F.struct("pages", "form_id")).alias("reference"))
     wrapper = (forms.join(reference, "host").select("host", "form_id", slots("reference", "form").alias("slots"))
                .select("host", "form_id", F.posexplode("slots").alias("node", "slot")))
-    shown = (parsed.select("host", "form_id", F.explode(F.arrays_zip("nodes", "texts")).alias("block"))
-             .groupBy("host", "form_id", F.col("block.nodes").alias("node"), F.xxhash64("block.texts").alias("text_id"))
+    different = parsed.select("host", "form_id", "nodes",
+                              F.transform("texts", lambda text: F.xxhash64(text)).alias("text_ids")).distinct()
+    shown = (different.select("host", "form_id", F.explode(F.arrays_zip("nodes", "text_ids")).alias("block"))
+             .groupBy("host", "form_id", F.col("block.nodes").alias("node"), F.col("block.text_ids").alias("text_id"))
              .count())
     template = (shown.join(wrapper, ["host", "form_id", "node"]).groupBy("host", "slot", "text_id")
                 .agg(F.sum("count").alias("count"))
-                .groupBy("host", "slot").agg(F.sum("count").alias("all"), F.max("count").alias("most"))
+                .groupBy("host", "slot").agg(F.sum("count").alias("all"), F.max("count").alias("most"),
+                                            F.max_by("text_id", "count").alias("text_id"))
                 .where((F.col("all") >= LEAST_PAGES) & (F.col("most") >= CONSTANT_SHARE * F.col("all")))
                 .join(wrapper, ["host", "slot"])
-                .groupBy("host", "form_id").agg(F.collect_set("node").alias("template")))
+                .groupBy("host", "form_id").agg(F.collect_set(F.struct("node", "text_id")).alias("template")))
     # A template list of checked size goes to the texts; only a larger one moves them.
     template = stored(template, "page-templates")
-    if template.agg(F.coalesce(F.sum(F.size("template") + 20), F.lit(0))).first()[0] <= BROADCAST_NUMBERS:
+    if template.agg(F.coalesce(F.sum(2 * F.size("template") + 20), F.lit(0))).first()[0] <= BROADCAST_NUMBERS:
         template = F.broadcast(template)
     kept = F.filter(F.arrays_zip("nodes", "texts"),
-                    lambda block: ~F.coalesce(F.array_contains("template", block["nodes"]), F.lit(False)))
+                    lambda block: ~F.coalesce(F.array_contains("template", F.struct(
+                        block["nodes"].alias("node"), F.xxhash64(block["texts"]).alias("text_id"))), F.lit(False)))
     return (parsed.join(template, ["host", "form_id"], "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda block: block["texts"]), "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -145,6 +145,19 @@ def test_main_text_of_a_site_with_a_constant_notice(spark):
     parse("<div>" * 3000 + "deep")
 
 
+def test_main_text_of_a_site_with_many_copies_of_a_page(spark):
+    def page(title, text):
+        return f"<html><body><div><p>Visit our shop today</div><div><h1>{title}</h1><p>{text}</div>"
+    texts = [("Often", "Crawled again and again")] * 60 + [(f"Title {k}", f"Text {k}") for k in range(4)]
+    # On twenty pages of another site one notice differs.
+    pages = [(k, f"http://copies.example/{k}", page(*text)) for k, text in enumerate(texts)]
+    pages += [(100 + k, f"http://notice.example/{k}", page(f"Title {k}", f"Text {k}").replace("today", "today" if k else "never"))
+              for k in range(20)]
+    rows = {r.page_id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(rows[k].endswith("\n".join(text)) for k, text in enumerate(texts))
+    assert rows[100] == "Visit our shop never\nTitle 0\nText 0" and rows[101] == "Title 1\nText 1"
+
+
 def test_pipeline_keeps_clean_documents(spark, documents, tmp_path):
     good = [" ".join(words(k, 80)).capitalize() for k in range(60)]
     bad = [" ".join(w + "###" for w in words(500 + k, 80)) for k in range(20)]
