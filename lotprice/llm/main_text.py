@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from lotprice.llm.dom import parse, tree
 from lotprice.llm.storage import stored
 
-LEAST_PAGES = 10  # below this many texts in a slot, a constant text is no evidence
+# A constant text is evidence if its slot holds this many texts, or on a smaller host
+# one for every page, of which there must be a few.
+LEAST_PAGES = 10
+FEW_PAGES = 3
 CONSTANT_SHARE = 0.9
 BROADCAST_NUMBERS = 2_000_000
 
@@ -138,8 +141,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     ``text`` has one line per block of the main text, in page order; it is empty
     if there is none, also for a null or empty page. Pages without a host are
     treated as one host's. Pages with the same blocks count once, however many
-    copies a host has. On a host with few pages nothing counts as template and
-    only the elements' tags and names decide.
+    copies a host has. On a host with fewer than three different pages nothing
+    counts as template and only the elements' tags and names decide.
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(
@@ -160,11 +163,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
     shown = (different.select("host", "form_id", F.explode(F.arrays_zip("nodes", "text_ids")).alias("block"))
              .groupBy("host", "form_id", F.col("block.nodes").alias("node"), F.col("block.text_ids").alias("text_id"))
              .count())
+    hosts = different.where(F.size("nodes") > 0).groupBy("host").agg(F.count("*").alias("host_pages"))
+    enough = F.least(F.lit(LEAST_PAGES), F.greatest(F.lit(FEW_PAGES), F.col("host_pages")))
     template = (shown.join(wrapper, ["host", "form_id", "node"]).groupBy("host", "slot", "text_id")
                 .agg(F.sum("count").alias("count"))
                 .groupBy("host", "slot").agg(F.sum("count").alias("all"), F.max("count").alias("most"),
                                             F.max_by("text_id", "count").alias("text_id"))
-                .where((F.col("all") >= LEAST_PAGES) & (F.col("most") >= CONSTANT_SHARE * F.col("all")))
+                .join(hosts, "host").where((F.col("all") >= enough) & (F.col("most") >= CONSTANT_SHARE * F.col("all")))
                 .join(wrapper, ["host", "slot"])
                 .groupBy("host", "form_id").agg(F.collect_set(F.struct("node", "text_id")).alias("template")))
     # A template list of checked size goes to the texts; only a larger one moves them.

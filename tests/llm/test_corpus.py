@@ -158,6 +158,14 @@ def test_main_text_of_a_site_with_many_copies_of_a_page(spark):
     assert rows[100] == "Visit our shop never\nTitle 0\nText 0" and rows[101] == "Title 1\nText 1"
 
 
+def test_main_text_of_small_sites_leaves_out_constant_texts(spark):
+    pages = [(10 * n + k, f"http://site{n}.example/{k}", f"<div><p>Visit our shop today</p><h1>Title {k}</h1><p>Text {k}</div>")
+             for n in (2, 3, 9) for k in range(n)]
+    rows = {r.page_id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(rows[10 * n + k] == f"Title {k}\nText {k}" for n in (3, 9) for k in range(n))
+    assert rows[20] == "Visit our shop today\nTitle 0\nText 0"
+
+
 def test_pipeline_keeps_clean_documents(spark, documents, tmp_path):
     good = [" ".join(words(k, 80)).capitalize() for k in range(60)]
     bad = [" ".join(w + "###" for w in words(500 + k, 80)) for k in range(20)]
