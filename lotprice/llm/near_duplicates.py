@@ -17,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from lotprice.llm.components import connected_components
 from lotprice.llm.storage import stored
 from lotprice.llm.text import CASELESS, mix, slices
 
-TOKENS = 48  # minwise tokens kept of each set
+TOKENS = 48  # minwise tokens by which two sets are compared
 TREES = 32
 FIRST_DEPTH, STEP, LAST_DEPTH = 4, 2, 8
 SMALL_NODE = 32
@@ -35,8 +35,9 @@ ANCHORS = 32
 SETTLED = 43
 
 _RANDOM = np.random.default_rng(99)
-_MULTIPLIERS = _RANDOM.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PATHS = [_RANDOM.permutation(TOKENS)[:LAST_DEPTH].tolist() for _ in range(TREES)]
+# Each tree has functions of its own, so that trees miss a pair independently.
+_MULTIPLIERS = (_RANDOM.integers(1, 2**63, TOKENS + TREES * LAST_DEPTH, dtype=np.uint64) * np.uint64(2)
+                + np.uint64(1))
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -61,34 +62,39 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def _minwise(shingles: np.ndarray) -> np.ndarray:
-    if not len(shingles):
-        return np.zeros(TOKENS, np.int32)
-    lowest = np.full(TOKENS, np.iinfo(np.uint64).max)
-    for part in range(0, len(shingles), 8192):
-        np.minimum(lowest, (shingles[None, part: part + 8192] * _MULTIPLIERS[:, None]).min(1), out=lowest)
-    return (mix(lowest) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+def _minwise(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The tokens for comparison, and 16 bits of each token on the trees' paths."""
+    lowest = np.full(len(_MULTIPLIERS), np.iinfo(np.uint64).max)
+    for part in range(0, len(shingles), 1024):
+        np.minimum(lowest, (shingles[None, part: part + 1024] * _MULTIPLIERS[:, None]).min(1), out=lowest)
+    lowest = mix(lowest)
+    return ((lowest[:TOKENS] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+            (lowest[TOKENS:] >> np.uint64(48)).astype(np.uint16).tobytes())
 
 
 def _describe(words: int):
-    """Size, two checksums that identify the set, and its minwise tokens."""
+    """Size, two checksums that identify the set, its minwise tokens and its paths."""
     kind = StructType([StructField("n_shingles", LongType()), StructField("sum", LongType()),
-                       StructField("mixed_sum", LongType()), StructField("tokens", ArrayType(IntegerType()))])
+                       StructField("mixed_sum", LongType()), StructField("tokens", ArrayType(IntegerType())),
+                       StructField("paths", BinaryType())])
 
     @F.arrow_udf(kind)
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            size, sums, mixed, tokens = [], [], [], []
+            size, sums, mixed, tokens, paths = [], [], [], [], []
             for shingles in shingle_sets(column, words):
                 size.append(len(shingles))
                 sums.append(shingles.sum(dtype=np.uint64))
                 mixed.append(mix(shingles).sum(dtype=np.uint64))
-                tokens.append(_minwise(shingles))
+                own, path = _minwise(shingles)
+                tokens.append(own)
+                paths.append(path)
             values = np.concatenate(tokens) if tokens else np.zeros(0, np.int32)
             yield pa.StructArray.from_arrays(
                 [pa.array(size, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
                  pa.array(np.array(mixed, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(np.arange(0, len(values) + 1, TOKENS, dtype=np.int32), pa.array(values))],
+                 pa.ListArray.from_arrays(np.arange(0, len(values) + 1, TOKENS, dtype=np.int32), pa.array(values)),
+                 pa.array(paths, pa.binary())],
                 kind.names)
 
     return describe
@@ -140,10 +146,10 @@ def _similar_in_node(least_equal: int):
 
 def _candidate_links(sets: DataFrame, least_equal: int) -> DataFrame:
     """Links (``a``, ``b``) between sets that met in a node of some tree and
-    look similar there. ``sets``: doc, tokens."""
+    look similar there. ``sets``: doc, tokens, paths."""
 
     def node(depth: int, tree: int):
-        return F.xxhash64(F.lit(tree), *(F.col("tokens")[at] for at in _PATHS[tree][:depth]))
+        return F.xxhash64(F.lit(tree), F.substring("paths", 2 * LAST_DEPTH * tree + 1, 2 * depth))
 
     def branch(rows: DataFrame, depth: int) -> DataFrame:
         nodes = F.array(*(F.struct(F.lit(tree).alias("tree"), node(depth, tree).alias("node"))
@@ -285,10 +291,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     copies = (described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
               .agg(F.min("doc_id").alias("doc")))
     members = (described.join(copies, same, "left")
-               .select("doc_id", "n_shingles", "tokens", F.coalesce("doc", "doc_id").alias("doc")))
+               .select("doc_id", "n_shingles", "tokens", "paths", F.coalesce("doc", "doc_id").alias("doc")))
     sets = stored(members.where("doc = doc_id AND n_shingles > 0").dropDuplicates(["doc"])
-                  .select("doc", "n_shingles", "tokens"), "distinct-sets")
-    clusters = (connected_components(_candidate_links(sets.select("doc", "tokens"), least_equal))
+                  .select("doc", "n_shingles", "tokens", "paths"), "distinct-sets")
+    clusters = (connected_components(_candidate_links(sets.select("doc", "tokens", "paths"), least_equal))
                 .select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
                 .join(sets.select("doc", "n_shingles"), "doc"))
     linked = connected_components(_exact_links(clusters, docs, words, percent))

@@ -56,6 +56,15 @@ def test_near_duplicates_match_brute_force(documents, monkeypatch, group_docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, r in rows.items() if r.kept)
 
 
+def test_trees_miss_few_pairs_at_the_last_depth(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FIRST_DEPTH", near_duplicates.LAST_DEPTH)
+    texts = []
+    for k in range(600):  # 80 of 100 words in common
+        texts += [" ".join(f"{k}w{i}" for i in range(90)), " ".join(f"{k}w{i}" for i in range(10, 100))]
+    rows = near_duplicates.near_duplicate_groups(documents(texts), words=1).collect()
+    assert sum(r.kept for r in rows) - 600 <= 8  # 0.3 % are expected
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
