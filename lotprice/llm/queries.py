@@ -19,7 +19,9 @@ from lotprice.llm.near_duplicates import near_duplicate_groups
 from lotprice.llm.quality_rank import quality_score, train_quality_rank
 from lotprice.llm.quality_rules import quality_rules, train_ngram_classifier
 from lotprice.llm.repeated_passages import repeated_passages
+from lotprice.llm.storage import new_folder
 from lotprice.llm.token_counts import token_counter
+from lotprice.llm.token_files import read_token_files, write_token_files
 from lotprice.llm.toxicity import toxicity, train_toxicity
 from lotprice.session import ship_package
 from lotprice.sources.tables import read_table
@@ -99,3 +101,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage that stands already in an earlier document or further up."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents, each ended by id 2, to files in the
+    order of ``doc_id`` and return what the files hold for each document."""
+    path = new_folder(spark, "token-files")
+    write_token_files(_table(spark, data_dir, "documents"),
+                      os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path, end_id=2)
+    return read_token_files(spark, path)

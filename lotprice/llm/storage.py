@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotprice.session import output_path
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder of its own, not made yet, under ``lotprice/work``."""
+    return output_path(spark, "work", f"{name}-{uuid.uuid4().hex}")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of its own and read it back.
 
@@ -16,6 +21,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs a file read. The folders, under ``lotprice/work`` in the
     shared folder, may be deleted once no job uses their results.
     """
-    path = output_path(df.sparkSession, "work", f"{name}-{uuid.uuid4().hex}")
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
