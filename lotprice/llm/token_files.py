@@ -29,6 +29,7 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from lotprice.llm.text import IS_SPACE, Texts, slices
 from lotprice.llm.token_counts import _byte_symbols
+from lotprice.session import ship_package
 
 SHARD_TOKENS = 1 << 20
 SLICE_BYTES = 1 << 24
@@ -195,6 +196,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     first; rows that repeat an id all stay, next to each other.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as source:
         definition = spark.sparkContext.broadcast(source.read())
     schema = StructType([
@@ -250,6 +252,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files in ``path``: ``doc_id``, ``start`` (ids
     of all documents before it), ``n_tokens`` and ``ids_crc32``, the unsigned
     CRC-32 of its ids as little-endian unsigned 32-bit integers."""
+    ship_package(spark)
     shards = spark.read.parquet(path)
     key = shards.schema["doc_ids"].dataType.elementType
     schema = StructType([StructField("part", IntegerType()), StructField("number", IntegerType()),
