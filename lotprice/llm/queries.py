@@ -20,6 +20,7 @@ from lotprice.llm.quality_rank import quality_score, train_quality_rank
 from lotprice.llm.quality_rules import quality_rules, train_ngram_classifier
 from lotprice.llm.repeated_passages import repeated_passages
 from lotprice.llm.storage import new_folder
+from lotprice.llm.token_alignment import align_tokens
 from lotprice.llm.token_counts import token_counter
 from lotprice.llm.token_files import read_token_files, write_token_files
 from lotprice.llm.toxicity import toxicity, train_toxicity
@@ -110,3 +111,11 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     write_token_files(_table(spark, data_dir, "documents"),
                       os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path, end_id=2)
     return read_token_files(spark, path)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary overlap in
+    every document. ``tokenizer_dir`` holds both files."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                        os.path.join(folder, "piece_bpe_32k.model"))
