@@ -65,3 +65,9 @@ def epoch_seconds(ts: Column | str) -> Column:
     ts = _as_col(ts)
     return (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
             + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
+def from_epoch_seconds(seconds: Column | str) -> Column:
+    """The wall-clock timestamp so many seconds after 1970-01-01 00:00 (no zone)."""
+    return (F.lit("1970-01-01").cast("timestamp_ntz")
+            + F.make_dt_interval(secs=_as_col(seconds).cast("decimal(18,6)")))

@@ -39,6 +39,7 @@ def price_delivered_files(spark: SparkSession, files: str, root: str,
     readings.where(F.col("reason").isNotNull()).write.parquet(f"{root}/rejected_readings/{run}")
     write_features(as_features(readings.where(F.col("reason").isNull())), f"{root}/features/{run}")
 
-    query = start_daily_price(spark, read_features_stream(spark, f"{root}/features/*"), root, rule=rule)
+    query = start_daily_price(spark, read_features_stream(spark, f"{root}/features/*"), root, rule=rule,
+                              in_time_order=True)
     query.awaitTermination()
     return sink_rows(spark, root, "daily_price", DAILY_SCHEMA)

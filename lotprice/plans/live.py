@@ -1,5 +1,8 @@
-"""Backtests of the live jobs: each streaming job reads the stored feed's own
-files, and its sink is returned as a table.
+"""Backtests of the live jobs: each streaming job reads the stored feed, and its
+sink is returned as a table.
+
+Jobs that depend on the order of arrival get the feed as files in that order, one
+for each micro-batch. The others read the table's own files.
 
 Every call is a run of its own, with new folders for checkpoint, state and
 sinks, so it always covers the whole feed as it is stored now.
@@ -11,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotprice.operators.demand import PriceRule
-from lotprice.plans.common import run_path
+from lotprice.plans.common import feed, run_path
 from lotprice.sources.tables import table_path
 from lotprice.streaming import jobs
-from lotprice.streaming.state import BatchState
+from lotprice.streaming.feed import arrange_feed
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, start, **kwargs) -> str:
+def _run(spark: SparkSession, data_dir: str, name: str, start, in_order: bool = False, **kwargs) -> str:
     root = run_path(spark, f"live/{name}")
     # As a pattern the path may name one file or a folder of files.
     source = table_path(data_dir, "feature_stream")[:-1] + "[t]"
+    if in_order:
+        source = f"{root}/feed"
+        arrange_feed(feed(spark, data_dir), source)
     query = start(spark, source, root, **kwargs)
     query.awaitTermination()
     if query.exception() is not None:
@@ -30,7 +36,7 @@ def _run(spark: SparkSession, data_dir: str, name: str, start, **kwargs) -> str:
 
 def sink_rows(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(f"{root}/sink/{name}").drop("batch_id")
+        return spark.read.parquet(f"{root}/sink/{name}")
     except Exception as exc:  # an empty sink folder has no files to infer from
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
@@ -53,23 +59,20 @@ def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live typed ingest: valid and rejected deliveries, from their two sinks."""
+    """Live typed ingest: valid and rejected deliveries, from both their folders."""
     root = _run(spark, data_dir, "ingest", jobs.start_ingest)
-    cols = ["reading_id", "lot_id", "received_at", "ts", "day", "status"]
-    schema = "reading_id bigint, lot_id string, received_at timestamp, ts timestamp_ntz, day string, status string"
-    return (sink_rows(spark, root, "ingest_valid", schema).select(*cols)
-            .unionByName(sink_rows(spark, root, "ingest_rejected", schema).select(*cols)))
+    return spark.read.parquet(f"{root}/sink/ingest").select("reading_id", "lot_id", "received_at", "ts", "day", "status")
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live first-delivery dedup of the at-least-once feed."""
-    root = _run(spark, data_dir, "dedup", jobs.start_dedup)
-    return spark.read.parquet(f"{root}/sink/dedup").drop("batch_id")
+    root = _run(spark, data_dir, "dedup", jobs.start_dedup, in_order=True)
+    return spark.read.parquet(f"{root}/sink/dedup")
 
 
 def stream_overfull_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts for full lots and queues at 90% occupancy."""
-    root = _run(spark, data_dir, "overfull_alerts", jobs.start_overfull_alerts)
+    root = _run(spark, data_dir, "overfull_alerts", jobs.start_overfull_alerts, in_order=True)
     schema = ("reading_id bigint, lot_id string, ts timestamp_ntz, received_at timestamp, "
               "kind string, ratio double, QueueLength bigint")
     return sink_rows(spark, root, "overfull_alerts", schema)
@@ -93,7 +96,7 @@ LATE_SCHEMA = ("reading_id bigint, lot_id string, ts timestamp_ntz, received_at
 def stream_daily_price(spark: SparkSession, data_dir: str, rule: PriceRule | None = None) -> DataFrame:
     """Live pooled daily price, each day emitted once when it closes. ``rule``
     replaces the pricing."""
-    root = _run(spark, data_dir, "daily_price", jobs.start_daily_price, rule=rule)
+    root = _run(spark, data_dir, "daily_price", jobs.start_daily_price, in_order=True, rule=rule)
     return sink_rows(spark, root, "daily_price", DAILY_SCHEMA).select(
         "t", "occ_max", "occ_min", "cap", "queue_sum", "queue_count", "traffic_sum",
         "special_max", "vweight_sum", "price")
@@ -101,22 +104,22 @@ def stream_daily_price(spark: SparkSession, data_dir: str, rule: PriceRule | Non
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings the live daily pricer ignored because their day had closed."""
-    root = _run(spark, data_dir, "daily_price", jobs.start_daily_price)
-    return sink_rows(spark, root, "daily_price_late", LATE_SCHEMA).select(
+    root = _run(spark, data_dir, "late_rows", jobs.start_late_rows, in_order=True)
+    return sink_rows(spark, root, "late_rows", LATE_SCHEMA).select(
         "reading_id", "lot_id", "ts", "received_at", "watermark",
         F.col("lateness_seconds").cast("bigint"))
 
 
 def stream_lot_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-lot daily price, each lot-day emitted once when it closes."""
-    root = _run(spark, data_dir, "lot_daily_price", jobs.start_daily_price, keys=("lot_id",))
+    root = _run(spark, data_dir, "lot_daily_price", jobs.start_daily_price, in_order=True, keys=("lot_id",))
     return sink_rows(spark, root, "lot_daily_price",
                  "lot_id string, t timestamp_ntz, readings bigint, demand double, price double")
 
 
 def stream_sliding_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-lot occupancy over one-hour windows sliding every 15 minutes."""
-    root = _run(spark, data_dir, "sliding", jobs.start_sliding_occupancy)
+    root = _run(spark, data_dir, "sliding", jobs.start_sliding_occupancy, in_order=True)
     return sink_rows(spark, root, "sliding_occupancy",
                  "lot_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
                  "readings bigint, mean_ratio double, max_occupancy bigint")
@@ -124,18 +127,21 @@ def stream_sliding_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live Model 1 with a 10-minute delay."""
-    root = _run(spark, data_dir, "running", jobs.start_running_price)
+    root = _run(spark, data_dir, "running", jobs.start_running_price, in_order=True)
     return sink_rows(spark, root, "running_price",
                  "reading_id bigint, lot_id string, ts timestamp_ntz, price double")
 
 
+def stream_combined_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' live prices, from the one sink they share."""
+    root = _run(spark, data_dir, "combined_prices", jobs.start_combined_prices, in_order=True)
+    return sink_rows(spark, root, "combined_prices",
+                     "model string, lot_id string, reading_id bigint, t timestamp_ntz, price double")
+
+
 def stream_lot_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live status board after the feed has been read."""
-    root = _run(spark, data_dir, "status", jobs.start_lot_status)
-    board = BatchState(spark, f"{root}/state/status").latest("board")
-    if board is None:
-        return spark.createDataFrame([], "lot_id string, ts timestamp_ntz, reading_id bigint, "
-                                     "Occupancy bigint, Capacity bigint, QueueLength bigint, "
-                                     "free bigint, readings bigint")
-    return board.select("lot_id", "ts", "reading_id", "Occupancy", "Capacity", "QueueLength",
-                        (F.col("Capacity") - F.col("Occupancy")).alias("free"), "readings")
+    root = _run(spark, data_dir, "status", jobs.start_lot_status, in_order=True)
+    return spark.read.parquet(f"{root}/board").select(
+        "lot_id", "ts", "reading_id", "Occupancy", "Capacity", "QueueLength",
+        (F.col("Capacity") - F.col("Occupancy")).alias("free"), "readings")

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from lotprice.functions.times import year_first_timestamp
+from lotprice.sources.tables import in_name_order
 
 FEATURE_SCHEMA = StructType([
     StructField("Timestamp", StringType()),
@@ -42,6 +42,7 @@ def write_features(df: DataFrame, path: str, mode: str = "errorifexists") -> Non
      .write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+    in_name_order(df.sparkSession, path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -52,15 +53,15 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def read_features_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_features_stream(spark: SparkSession, path: str, files_per_trigger: int = 64) -> DataFrame:
     """Stream hand-off CSV files under their fixed schema, checking the header.
 
-    The files are in event-time order, so a reading counts as received at its
-    event time. Its part files carry no order of their own: each micro-batch
-    takes all files there are.
+    A micro-batch takes at most ``files_per_trigger`` files, in the order in which
+    ``write_features`` put them. A reading counts as received when its file was
+    written, so those of one file are never late for each other.
     """
     return (spark.readStream.schema(FEATURE_SCHEMA).option("header", True)
             .option("enforceSchema", False).option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-            .withColumn("received_at", year_first_timestamp("Timestamp").cast("timestamp")))
+            .option("maxFilesPerTrigger", files_per_trigger).csv(path)
+            .select("*", F.col("_metadata.file_modification_time").alias("received_at")))

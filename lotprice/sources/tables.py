@@ -35,3 +35,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     spark = df.sparkSession
     spark.catalog.refreshByPath(path)
     return spark.read.format(fmt).load(path)
+
+
+def in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files just written to ``folder`` modification times in the order of
+    their names, a millisecond apart. Parts of a sorted table are written at the same
+    time, and a stream would take them in the order in which they were finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((p for p in files.listStatus(path) if p.getPath().getName().startswith("part-")),
+                   key=lambda p: p.getPath().getName())
+    first = min((p.getModificationTime() for p in parts), default=0) - len(parts)
+    for k, part in enumerate(parts):
+        files.setTimes(part.getPath(), first + k, -1)

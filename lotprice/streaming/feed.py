@@ -1,4 +1,4 @@
-"""The live feature feed: schema, stream reader and first-delivery dedup."""
+"""The live feature feed: its schema and reader, and complete feeds written for replay."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from lotprice.sources.tables import in_name_order
+
 FEED_SCHEMA = StructType([
     StructField("reading_id", LongType()),
     StructField("lot_id", StringType()),
@@ -35,26 +37,19 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
-def first_delivery_updates(stream: DataFrame) -> DataFrame:
-    """Per ``reading_id``, its earliest delivery, as an update-mode aggregate.
+def arrange_feed(feed: DataFrame, folder: str, rows_per_file: int = 5_000_000) -> None:
+    """Write a complete feed to a new ``folder`` that a stream can take file by file.
 
-    The state store keeps, for every id ever seen, the earliest delivery and
-    the time of the micro-batch that first saw it (``current_timestamp()`` is
-    the micro-batch time in a stream). Each micro-batch emits the ids it
-    touched; ``new_deliveries`` keeps those seen for the first time, so a
-    redelivery is dropped however late it comes, and within a micro-batch the
-    copy with the earliest ``received_at`` wins. Run with output mode
-    ``update`` into ``foreachBatch``.
+    The files hold consecutive spans of ``received_at``. Streams take files by
+    their modification times, so these are set in the same order. The last file
+    holds a row without an id, which tells live jobs that nothing follows.
     """
-    cols = list(stream.columns)
-    return (stream.withColumn("_batch_time", F.current_timestamp())
-            .groupBy("reading_id").agg(
-                F.min_by(F.struct(*cols), "received_at").alias("_row"),
-                F.min("_batch_time").alias("_first_batch"),
-                F.max("_batch_time").alias("_this_batch")))
-
-
-def new_deliveries(updates: DataFrame) -> DataFrame:
-    """Inside ``foreachBatch``: the first deliveries that arrived in this batch."""
-    return (updates.where(F.col("_first_batch") == F.col("_this_batch"))
-            .select("_row.*"))
+    spark = feed.sparkSession
+    last, rows = feed.agg(F.max("received_at"), F.count("*")).first()
+    columns = FEED_SCHEMA.fieldNames()
+    (feed.select(*columns).repartitionByRange(rows // rows_per_file + 1, "received_at")
+     .sortWithinPartitions("received_at").write.parquet(folder))
+    in_name_order(spark, folder)
+    end = F.lit(last) + F.expr("INTERVAL 2 MILLISECONDS")
+    (spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA if f.name != "received_at"),
+                           end.cast("timestamp").alias("received_at")).write.mode("append").parquet(folder))

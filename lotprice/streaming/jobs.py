@@ -3,19 +3,18 @@
 Each ``start_*`` function starts a streaming query and returns it. Queries
 take ``trigger`` (default ``availableNow``: process what has arrived, then
 stop; pass ``{"processingTime": "1 minute"}`` to keep running) and keep their
-checkpoint, state and sinks under ``root``, so a restart resumes where the
-previous run stopped.
-
-Jobs whose rules depend on arrival order within a micro-batch (late rows,
-windows closing) run in ``foreachBatch`` with the per-row watermark of
-``streaming.arrival`` and small versioned state (only windows that are still
-open, the last price of each lot, the status board); the others are plain
-append-only streams.
+checkpoint and sinks under ``root``, so a restart resumes where the previous run
+stopped.
+
+Jobs whose rules depend on the order of arrival keep their state in the steps of
+``streaming.keyed``. All append-only results go to Spark's own file sink, which
+records what each micro-batch wrote: a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,25 +25,21 @@ from lotprice.functions.pricing import (
     DemandCoefficients,
     linear_price,
     occupancy_ratio,
+    safe_capacity,
     scaled_price,
 )
-from lotprice.functions.times import day_end, day_key, epoch_seconds, year_first_timestamp
-from lotprice.operators.demand import (
-    PriceRule,
-    combine_aggregates,
-    finish_aggregates,
-    partial_aggregates,
-    with_price,
-)
-from lotprice.operators.running import running_price
-from lotprice.streaming.arrival import with_arrival_watermark
-from lotprice.streaming.feed import (
-    FEATURES,
-    first_delivery_updates,
-    new_deliveries,
-    read_feed_stream,
+from lotprice.functions.times import day_key, from_epoch_seconds, year_first_timestamp
+from lotprice.operators.demand import WEIGHT_SUM_TYPE, PriceRule, finish_aggregates, with_price
+from lotprice.operators.running import RUNNING_RULE
+from lotprice.operators.tables import upsert_partitions
+from lotprice.streaming.feed import FEATURES, read_feed_stream
+from lotprice.streaming.keyed import (
+    closed_windows,
+    first_deliveries,
+    late_readings,
+    lot_status,
+    running_prices,
 )
-from lotprice.streaming.state import BatchState, write_batch_output
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -74,19 +69,11 @@ def _all_present(cols: Sequence[str]):
     return cond
 
 
-def _previous_max(state: BatchState, batch_id: int):
-    meta = state.read("meta", batch_id, "max_ts timestamp_ntz")
-    row = meta.first() if meta is not None else None
-    return row["max_ts"] if row is not None else None
-
-
-def _save_max(state: BatchState, batch_id: int, previous, batch: DataFrame) -> object:
-    seen = batch.agg(F.max("ts")).first()[0]
-    values = [v for v in (previous, seen) if v is not None]
-    new_max = max(values) if values else None
-    spark = batch.sparkSession
-    state.write("meta", batch_id, spark.createDataFrame([(new_max,)], "max_ts timestamp_ntz"))
-    return new_max
+def _stream(spark: SparkSession, source: str | DataFrame, present: Sequence[str] = ()) -> DataFrame:
+    """The feed with its event time ``ts``, without readings that lack it or one of
+    ``present``. A row without an id, which ends the feed, stays."""
+    stream = read_feed_stream(spark, source) if isinstance(source, str) else source
+    return _with_ts(stream).where(_all_present(present) | F.col("reading_id").isNull())
 
 
 # --- stateless streams -------------------------------------------------------
@@ -111,33 +98,18 @@ def start_raw_archive(spark: SparkSession, source: str, root: str,
 
 def start_ingest(spark: SparkSession, source: str, root: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Typed ingest: every delivery is checked and written to the valid or
-    the rejected sink."""
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(df).withColumn("day", day_key("ts")).withColumn(
-            "status", F.when(_all_present(FEATURES), "ok").otherwise("rejected"))
-        rows.persist()
-        write_batch_output(rows.where(F.col("status") == "ok"), f"{root}/sink/ingest_valid", batch_id)
-        write_batch_output(rows.where(F.col("status") != "ok"), f"{root}/sink/ingest_rejected",
-                           batch_id)
-        rows.unpersist()
-    return _start(read_feed_stream(spark, source), root, "ingest", trigger, batch)
+    """Typed ingest: every delivery is checked. Valid and rejected ones go to
+    separate folders, ``status=ok`` and ``status=rejected``."""
+    rows = _with_ts(read_feed_stream(spark, source)).withColumn("day", day_key("ts")).withColumn(
+        "status", F.when(_all_present(FEATURES), "ok").otherwise("rejected"))
+    return _start(rows, root, "ingest", trigger, partition_by=["status"])
 
 
 def start_dedup(spark: SparkSession, source: str, root: str,
                 trigger: dict | None = None) -> StreamingQuery:
-    """Pass each reading on once, at its first arrival (append-only sink)."""
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch_output(new_deliveries(df), f"{root}/sink/dedup", batch_id)
-    return _deduplicated(spark, source, root, "dedup", trigger, batch)
-
-
-def _deduplicated(spark: SparkSession, source: str | DataFrame, root: str, name: str,
-                  trigger: dict | None, batch_fn) -> StreamingQuery:
-    """Start ``batch_fn`` over the feed's first-delivery updates."""
-    stream = read_feed_stream(spark, source) if isinstance(source, str) else source
-    return _start(first_delivery_updates(stream), root, name, trigger,
-                  batch_fn, output_mode="update")
+    """Pass each reading on once, at its first arrival."""
+    feed = read_feed_stream(spark, source)
+    return _start(first_deliveries(_with_ts(feed)).select(*feed.columns), root, "dedup", trigger)
 
 
 def start_overfull_alerts(spark: SparkSession, source: str, root: str,
@@ -146,14 +118,10 @@ def start_overfull_alerts(spark: SparkSession, source: str, root: str,
     cap, occ = F.col("Capacity"), F.col("Occupancy")
     full = (cap > 0) & occ.isNotNull() & (occ >= cap)
     queue = (cap > 0) & occ.isNotNull() & (F.col("QueueLength") > 0) & (occ >= F.lit(0.9) * cap)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        alerts = _with_ts(new_deliveries(df)).where(full | queue).select(
-            "reading_id", "lot_id", "ts", "received_at",
-            F.when(full, "full").otherwise("queue").alias("kind"), (occ / cap).alias("ratio"),
-            "QueueLength")
-        write_batch_output(alerts, f"{root}/sink/overfull_alerts", batch_id)
-    return _deduplicated(spark, source, root, "overfull_alerts", trigger, batch)
+    alerts = _with_ts(first_deliveries(_with_ts(read_feed_stream(spark, source)))).where(full | queue).select(
+        "reading_id", "lot_id", "ts", "received_at", F.when(full, "full").otherwise("queue").alias("kind"),
+        (occ / cap).alias("ratio"), "QueueLength")
+    return _start(alerts, root, "overfull_alerts", trigger)
 
 
 def start_congestion_sessions(spark: SparkSession, source: str, root: str,
@@ -178,61 +146,54 @@ def start_congestion_sessions(spark: SparkSession, source: str, root: str,
     return _start(sessions, root, "congestion_sessions", trigger)
 
 
-# --- arrival-order windowed prices -------------------------------------------
+# --- jobs that depend on the order of arrival ----------------------------------
 
-WINDOW_STATE = ("{keys}t timestamp_ntz, occ_max bigint, occ_min bigint, cap bigint, "
-                "queue_sum bigint, queue_count bigint, traffic_sum bigint, special_max bigint, "
-                "vweight_dec decimal(38,10)")
+DAY = 86400
+DAY_AGGREGATES = {
+    "occ_max": ("Occupancy", "max"), "occ_min": ("Occupancy", "min"), "cap": ("Capacity", "max"),
+    "queue_sum": ("QueueLength", "sum"), "queue_count": ("one", "sum"), "traffic_sum": ("Traffic", "sum"),
+    "special_max": ("IsSpecialDay", "max"), "weight_units": ("weight_units", "sum")}
 
 
-def start_daily_price(spark: SparkSession, source: str | DataFrame, root: str,
-                      keys: Sequence[str] = (), coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
-                      trigger: dict | None = None, rule: PriceRule | None = None) -> StreamingQuery:
-    """Live Model 2: each day's price emitted once, when event time passes the
-    day's end; readings arriving after their day closed go to a late sink.
+def daily_prices(feed: DataFrame, keys: Sequence[str] = (), coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
+                 rule: PriceRule | None = None, in_time_order: bool = False) -> DataFrame:
+    """Model 2 on a stream of complete readings: each closed day's price, once.
 
     ``keys=()`` pools all lots (the daily rule in its scaled form);
     ``keys=("lot_id",)`` prices each lot (linear form). ``rule`` replaces the
-    pricing (see ``operators.demand.with_price``). ``source`` is a folder or
-    pattern of feed files, or a stream with the feed's columns.
+    pricing (see ``operators.demand.with_price``).
     """
-    keys = tuple(keys)
-    name = "daily_price" if not keys else "lot_daily_price"
-    state = BatchState(spark, f"{root}/state/{name}")
-    schema = WINDOW_STATE.format(keys="".join(f"{k} string, " for k in keys))
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(new_deliveries(df)).where(_all_present(FEATURES)).persist()
-        previous = _previous_max(state, batch_id)
-        marked = with_arrival_watermark(rows, previous)
-        late = F.col("watermark").isNotNull() & (day_end("ts") <= F.col("watermark"))
-        marked = marked.withColumn("_late", late).persist()
-        write_batch_output(
-            marked.where("_late").select(
-                "reading_id", "lot_id", "ts", "received_at", "watermark",
-                (epoch_seconds("watermark") - epoch_seconds("ts")).alias("lateness_seconds")),
-            f"{root}/sink/{name}_late", batch_id)
-        kept = marked.where(~F.col("_late")).withColumn(
-            "weight_dec", F.col("VehicleWeight").cast("decimal(20,10)"))
-        partial = partial_aggregates(kept, keys, traffic="Traffic")
-        opened = state.read("windows", batch_id, schema)
-        if opened is not None:
-            partial = combine_aggregates(opened.unionByName(partial), keys)
-        partial = partial.persist()
-        new_max = _save_max(state, batch_id, previous, rows)
-        closes = F.col("t") <= F.lit(new_max).cast("timestamp_ntz") if new_max else F.lit(False)
-        closed = finish_aggregates(partial.where(closes))
-        if keys:
-            out = with_price(closed, coef, linear_price, keep_demand=True, rule=rule).select(
-                *keys, "t", F.col("queue_count").alias("readings"), "demand", "price")
-        else:
-            out = with_price(closed, coef, scaled_price, rule=rule)
-        write_batch_output(out, f"{root}/sink/{name}", batch_id)
-        state.write("windows", batch_id, partial.where(~closes))
-        for d in (partial, marked, rows):
-            d.unpersist()
-
-    return _deduplicated(spark, source, root, name, trigger, batch)
+    # Weights add up exactly as whole units of a ten-thousand-millionth.
+    units = (F.col("VehicleWeight").cast("decimal(18,10)") * F.lit(Decimal(10**10))).cast("long")
+    days = closed_windows(feed.withColumns({"one": F.lit(1).cast("long"), "weight_units": units}), DAY, DAY, keys,
+                          DAY_AGGREGATES, in_time_order)
+    days = finish_aggregates(
+        days.withColumns({"t": from_epoch_seconds("end"),
+                          "vweight_dec": (F.col("weight_units").cast("decimal(28,0)") / F.lit(Decimal(10**10))).cast(WEIGHT_SUM_TYPE)}))
+    if keys:
+        return with_price(days, coef, linear_price, keep_demand=True, rule=rule).select(
+            *keys, "t", F.col("queue_count").alias("readings"), "demand", "price")
+    return with_price(days, coef, scaled_price, rule=rule).drop("end", "weight_units")
+
+
+def _with_step(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("step", (F.lit(RUNNING_RULE["alpha"]) * F.col("Occupancy") / safe_capacity("Capacity")).cast("double"))
+
+
+def start_daily_price(spark: SparkSession, source: str | DataFrame, root: str,
+                      keys: Sequence[str] = (), coef: DemandCoefficients = DEFAULT_COEFFICIENTS,
+                      trigger: dict | None = None, rule: PriceRule | None = None,
+                      in_time_order: bool = False) -> StreamingQuery:
+    """Live Model 2: each day's price emitted once, when event time passes the
+    day's end (see ``daily_prices``). ``source`` is a folder or pattern of feed
+    files, or a stream with the feed's columns."""
+    prices = daily_prices(_stream(spark, source, FEATURES), tuple(keys), coef, rule, in_time_order)
+    return _start(prices, root, "lot_daily_price" if keys else "daily_price", trigger)
+
+
+def start_late_rows(spark: SparkSession, source: str, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """The readings that the daily price ignores, as their day had closed."""
+    return _start(late_readings(_stream(spark, source, FEATURES)), root, "late_rows", trigger)
 
 
 def start_sliding_occupancy(spark: SparkSession, source: str, root: str,
@@ -242,109 +203,47 @@ def start_sliding_occupancy(spark: SparkSession, source: str, root: str,
 
     A reading counts in those of its windows that are still open when it
     arrives; it is late only when all of them have closed."""
-    state = BatchState(spark, f"{root}/state/sliding")
-    schema = ("lot_id string, window_start timestamp_ntz, readings bigint, ratio_sum double, "
-              "max_occupancy bigint")
-    slide, size = slide_minutes * 60, size_minutes * 60
-    per_row = size // slide
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(new_deliveries(df)).where(_all_present(["Occupancy", "Capacity"])).persist()
-        previous = _previous_max(state, batch_id)
-        marked = with_arrival_watermark(rows, previous)
-        offset = F.make_dt_interval(secs=(epoch_seconds("ts") % slide).cast("decimal(18,6)"))
-        first_start = F.col("ts") - offset
-        windows = (marked.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))))
-                   .withColumn("window_start", first_start - F.make_dt_interval(
-                       secs=(F.col("_k") * slide).cast("decimal(18,6)")))
-                   .withColumn("_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(size).cast("decimal(18,6)")))
-                   .where(F.col("watermark").isNull() | (F.col("_end") > F.col("watermark"))))
-        partial = (windows.groupBy("lot_id", "window_start")
-                   .agg(F.count(F.lit(1)).alias("readings"),
-                        F.sum(occupancy_ratio("Occupancy", "Capacity")).alias("ratio_sum"),
-                        F.max("Occupancy").alias("max_occupancy")))
-        opened = state.read("windows", batch_id, schema)
-        if opened is not None:
-            partial = (opened.unionByName(partial).groupBy("lot_id", "window_start")
-                       .agg(F.sum("readings").alias("readings"), F.sum("ratio_sum").alias("ratio_sum"),
-                            F.max("max_occupancy").alias("max_occupancy")))
-        partial = partial.persist()
-        new_max = _save_max(state, batch_id, previous, rows)
-        end = F.col("window_start") + F.make_dt_interval(secs=F.lit(size).cast("decimal(18,6)"))
-        closes = end <= F.lit(new_max).cast("timestamp_ntz") if new_max else F.lit(False)
-        out = partial.where(closes).select(
-            "lot_id", "window_start", end.alias("window_end"), "readings",
-            (F.col("ratio_sum") / F.col("readings")).alias("mean_ratio"), "max_occupancy")
-        write_batch_output(out, f"{root}/sink/sliding_occupancy", batch_id)
-        state.write("windows", batch_id, partial.where(~closes))
-        partial.unpersist()
-        rows.unpersist()
-
-    return _deduplicated(spark, source, root, "sliding", trigger, batch)
+    feed = _stream(spark, source, ["Occupancy", "Capacity"]).withColumns({
+        "one": F.lit(1).cast("long"), "ratio": occupancy_ratio("Occupancy", "Capacity").cast("double")})
+    windows = closed_windows(feed, size_minutes * 60, slide_minutes * 60, ["lot_id"], {
+        "readings": ("one", "sum"), "ratio_sum": ("ratio", "sum"), "max_occupancy": ("Occupancy", "max")})
+    return _start(windows.select(
+        "lot_id", from_epoch_seconds(F.col("end") - size_minutes * 60).alias("window_start"),
+        from_epoch_seconds("end").alias("window_end"), "readings",
+        (F.col("ratio_sum") / F.col("readings")).alias("mean_ratio"), "max_occupancy"), root, "sliding_occupancy", trigger)
 
 
 def start_running_price(spark: SparkSession, source: str, root: str, delay_minutes: int = 10,
                         trigger: dict | None = None) -> StreamingQuery:
     """Live Model 1: each lot's running price, pricing readings in event-time
     order once the watermark (latest event time minus ``delay_minutes``) has
-    passed them. State: the last price of every lot (never evicted) and the
-    readings still waiting for the watermark."""
-    state = BatchState(spark, f"{root}/state/running")
-    pending_schema = ("reading_id bigint, lot_id string, ts timestamp_ntz, Occupancy bigint, "
-                      "Capacity bigint")
-    delay = F.make_dt_interval(mins=F.lit(delay_minutes))
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(new_deliveries(df)).where(F.col("ts").isNotNull()).persist()
-        previous = _previous_max(state, batch_id)
-        marked = with_arrival_watermark(rows, previous)
-        kept = marked.where(F.col("watermark").isNull()
-                            | (F.col("ts") >= F.col("watermark") - delay))
-        pending = kept.select("reading_id", "lot_id", "ts", "Occupancy", "Capacity")
-        waiting = state.read("pending", batch_id, pending_schema)
-        if waiting is not None:
-            pending = waiting.unionByName(pending)
-        pending = pending.persist()
-        new_max = _save_max(state, batch_id, previous, rows)
-        ready_cond = (F.col("ts") <= F.lit(new_max).cast("timestamp_ntz") - delay
-                      if new_max else F.lit(False))
-        prices = state.read("prices", batch_id, "lot_id string, price double")
-        priced = running_price(pending.where(ready_cond), starts=prices).persist()
-        write_batch_output(priced.select("reading_id", "lot_id", "ts", "price"),
-                           f"{root}/sink/running_price", batch_id)
-        last = priced.groupBy("lot_id").agg(F.max_by("price", "seq").alias("price"))
-        if prices is not None:
-            last = prices.join(last, "lot_id", "left_anti").unionByName(last)
-        state.write("prices", batch_id, last)
-        state.write("pending", batch_id, pending.where(~ready_cond))
-        for d in (priced, pending, rows):
-            d.unpersist()
-
-    return _deduplicated(spark, source, root, "running", trigger, batch)
+    passed them."""
+    prices = running_prices(_with_step(_stream(spark, source)), delay_minutes * 60)
+    return _start(prices, root, "running_price", trigger)
+
+
+def start_combined_prices(spark: SparkSession, source: str, root: str, delay_minutes: int = 10,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Both models on one feed, in one query with one sink: ``model`` is 'running'
+    for a reading's price and 'daily' for a closed day's."""
+    feed = read_feed_stream(spark, source)
+    running = running_prices(_with_step(_stream(spark, feed)), delay_minutes * 60).select(
+        F.lit("running").alias("model"), "lot_id", "reading_id", F.col("ts").alias("t"), "price")
+    daily = daily_prices(_stream(spark, feed, FEATURES)).select(
+        F.lit("daily").alias("model"), F.lit(None).cast("string").alias("lot_id"),
+        F.lit(None).cast("long").alias("reading_id"), "t", "price")
+    return _start(running.unionByName(daily), root, "combined_prices", trigger)
 
 
 def start_lot_status(spark: SparkSession, source: str, root: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Live board of each lot's most recent reading by event time, upserted
-    by lot every micro-batch (a late arrival replaces an entry only if newer)."""
-    state = BatchState(spark, f"{root}/state/status")
-    schema = ("lot_id string, ts timestamp_ntz, reading_id bigint, Occupancy bigint, "
-              "Capacity bigint, QueueLength bigint, readings bigint")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_ts(new_deliveries(df)).where(F.col("ts").isNotNull())
-        entry = F.struct("ts", "reading_id", "Occupancy", "Capacity", "QueueLength")
-        fresh = (rows.groupBy("lot_id")
-                 .agg(F.max_by(entry, F.struct("ts", "reading_id")).alias("e"),
-                      F.count(F.lit(1)).alias("readings"))
-                 .select("lot_id", "e.*", "readings"))
-        board = state.read("board", batch_id, schema)
-        if board is not None:
-            entry = F.struct("ts", "reading_id", "Occupancy", "Capacity", "QueueLength")
-            fresh = (board.unionByName(fresh).groupBy("lot_id")
-                     .agg(F.max_by(entry, F.struct("ts", "reading_id")).alias("e"),
-                          F.sum("readings").alias("readings"))
-                     .select("lot_id", "e.*", "readings"))
-        state.write("board", batch_id, fresh)
-
-    return _deduplicated(spark, source, root, "status", trigger, batch)
+    """Live board of each lot's most recent reading by event time, in the table
+    ``root/board``, where every micro-batch replaces the rows of changed lots."""
+    changes = lot_status(_stream(spark, source), ["Occupancy", "Capacity", "QueueLength"])
+
+    def update(rows: DataFrame, _: int) -> None:
+        if not rows.isEmpty():
+            part = F.pmod(F.xxhash64("lot_id"), F.lit(16))
+            upsert_partitions(rows.withColumn("part", part), f"{root}/board", ["lot_id"], "part")
+
+    return _start(changes, root, "status", trigger, update)

@@ -1,13 +1,15 @@
 import os
+import random
 import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lotprice.sources.handoff import read_features_stream, write_features
 from lotprice.streaming import jobs
-from lotprice.streaming.arrival import with_arrival_watermark
-from lotprice.streaming.feed import FEED_SCHEMA
+from lotprice.streaming.feed import FEED_SCHEMA, arrange_feed
 
 T0 = datetime(2024, 3, 4, 12, 0, tzinfo=timezone.utc)
 
@@ -37,24 +39,22 @@ FEED = [
 ]
 
 
-def test_arrival_watermark_matches_brute_force(spark):
-    rows = [(i, datetime(2024, 3, 4) + timedelta(hours=(i * 7) % 11), T0 + timedelta(seconds=i // 3))
-            for i in range(40)]
-    df = spark.createDataFrame(rows, "id int, ts timestamp_ntz, received_at timestamp")
-    got = {r.id: r.watermark for r in with_arrival_watermark(df, None).collect()}
-    for i, ts, arrived in rows:
-        earlier = [t for _j, t, a in rows if a < arrived]
-        assert got[i] == (max(earlier) if earlier else None)
-
-
 def in_arrival_order(df, folder, files):
-    """Write the feed as consecutive files, each holding one span of arrival time."""
-    first, last = df.agg(F.min("received_at"), F.max("received_at")).first()
-    span = (last - first).total_seconds() + 1
-    at = F.floor((F.unix_micros("received_at") - F.unix_micros(F.lit(first))) / (span * 1e6) * files)
+    """Write the feed in order of arrival, cut into files of equal row counts, so
+    that readings of one moment fall into different files."""
+    rows = df.orderBy("received_at", "reading_id").collect()
     for k in range(files):
-        df.where(at == k).coalesce(1).write.parquet(f"{folder}/part={k}")
-    return f"{folder}/part=*/*.parquet"
+        part = rows[len(rows) * k // files: len(rows) * (k + 1) // files]
+        df.sparkSession.createDataFrame(part, df.schema).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def end_of(df, folder):
+    """Add the row that ends a feed."""
+    last = df.agg(F.max("received_at")).first()[0]
+    empty = [None] * (len(df.columns) - 1)
+    df.sparkSession.createDataFrame([(*empty, last + timedelta(milliseconds=2))], df.schema).coalesce(1).write.mode(
+        "append").parquet(folder)
 
 
 @pytest.fixture()
@@ -71,8 +71,8 @@ def test_daily_price_stream(spark, feed_dir):
     # Day 03-04 holds only reading 1; 03-05 holds readings 2 and 5 (once).
     assert [(r.t, r.queue_count, r.occ_max, r.occ_min) for r in out] == [
         (datetime(2024, 3, 5), 1, 1, 1), (datetime(2024, 3, 6), 2, 10, 7)]
-    late = {r.reading_id: r.lateness_seconds for r in
-            spark.read.parquet(f"{root}/sink/daily_price_late").collect()}
+    jobs.start_late_rows(spark, source, root).awaitTermination()
+    late = {r.reading_id: r.lateness_seconds for r in spark.read.parquet(f"{root}/sink/late_rows").collect()}
     assert late == {3: 15 * 3600, 4: 14 * 3600, 7: 11 * 3600}
     # A restart from the checkpoint reads nothing new and writes nothing twice.
     jobs.start_daily_price(spark, source, root).awaitTermination()
@@ -94,6 +94,7 @@ def test_dedup_keeps_first_delivery(spark, feed_dir):
 
 def test_running_price_stream_waits_for_watermark(spark, feed_dir):
     root, source = feed_dir
+    end_of(spark.createDataFrame(FEED, FEED_SCHEMA), source)
     jobs.start_running_price(spark, source, root).awaitTermination()
     got = {r.reading_id: r.price for r in spark.read.parquet(f"{root}/sink/running_price").collect()}
     # Rows 3, 4, 7 and 10 are more than 10 minutes behind the event time already
@@ -108,8 +109,7 @@ def test_running_price_stream_waits_for_watermark(spark, feed_dir):
 def test_status_board(spark, feed_dir):
     root, source = feed_dir
     jobs.start_lot_status(spark, source, root).awaitTermination()
-    from lotprice.streaming.state import BatchState
-    board = {r.lot_id: r for r in BatchState(spark, f"{root}/state/status").latest("board").collect()}
+    board = {r.lot_id: r for r in spark.read.parquet(f"{root}/board").collect()}
     assert board["A"].reading_id == 9 and board["A"].readings == 8
     assert board["B"].reading_id == 5 and board["B"].readings == 1
 
@@ -122,14 +122,111 @@ def test_raw_archive_keeps_every_row(spark, feed_dir):
     assert rows.where(F.col("event_day").isNull()).count() == 0
 
 
-def test_state_keeps_the_last_two_versions(spark):
-    from lotprice.streaming.state import BatchState
+# A made-up feed of three lots: event times mostly rise, some readings come late,
+# several share a second or a moment of arrival, and some are delivered twice.
+def random_feed(seed, n=400):
+    choose = random.Random(seed)
+    rows, clock = [], 0
+    for k in range(n):
+        clock += choose.choice([0, 0, 300, 1200, 2400])
+        behind = choose.choice([0, 0, 0, 600, 601, 90_000])
+        ts = datetime(2024, 3, 4) + timedelta(seconds=max(clock - behind, 0))
+        rows.append(feed_row(k, ts.strftime("%Y-%m-%d %H:%M:%S"), k // 5, occ=choose.choice([None, 5, 40, 90, -30]),
+                             lot=choose.choice("AAB"), weight=choose.choice([1.0, 0.3, None])))
+        if choose.random() < 0.1:
+            old = choose.choice(rows)
+            rows.append((*old[:-1], rows[-1][-1]))
+    return list(dict.fromkeys(rows))
+
+
+def brute_force(rows, delay=600):
+    """Prices of both models by going through the feed reading by reading."""
+    def seconds(row):
+        return int((datetime.strptime(row[2], "%Y-%m-%d %H:%M:%S") - datetime(1970, 1, 1)).total_seconds())
+
+    rows = sorted(rows, key=lambda r: r[-1])
+    first = {}
+    for row in rows:
+        first.setdefault(row[0], row)
+    complete = [r for r in rows if None not in r[3:9]]
+
+    def before(row, among):
+        return max((seconds(r) for r in among if r[-1] < row[-1]), default=-1)
+
+    late, days = set(), {}
+    for row in first.values():
+        if None not in row[3:9]:
+            end = (seconds(row) // 86400 + 1) * 86400
+            if end <= before(row, complete):
+                late.add(row[0])
+            else:
+                days.setdefault(end, []).append(row)
+    latest = max(map(seconds, complete))
+    daily = {end: (len(own), sum(r[5] for r in own)) for end, own in days.items() if end <= latest}
+
+    kept = [r for r in first.values() if seconds(r) >= before(r, rows) - delay]
+    prices, last = {}, {}
+    for row in sorted(kept, key=lambda r: (seconds(r), r[0])):
+        if seconds(row) <= max(map(seconds, rows)) - delay:
+            occupancy, price = row[3], last.get(row[1], 10.0)
+            last[row[1]] = prices[row[0]] = 5.0 if occupancy is None else min(max(price + 2 * occupancy / 100, 5.0), 50.0)
+    return late, daily, prices
+
+
+@pytest.mark.parametrize("seed, files", [(1, 1), (2, 9)])
+def test_live_prices_equal_a_walk_through_the_feed(spark, seed, files):
+    rows = random_feed(seed)
+    late, daily, prices = brute_force(rows)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame(rows, FEED_SCHEMA)
+    source = in_arrival_order(df, f"{root}/feed", files)
+    # The first run stops before the end of the feed; the second one goes on from there.
+    jobs.start_combined_prices(spark, source, root).awaitTermination()
+    end_of(df, source)
+    query = jobs.start_combined_prices(spark, source, root)
+    query.awaitTermination()
+    found = spark.read.parquet(f"{root}/sink/combined_prices").collect()
+    running = [r for r in found if r.model == "running"]
+    assert len(running) == len(prices) and {r.reading_id: r.price for r in running} == pytest.approx(prices)
+    ends = sorted(int((r.t - datetime(1970, 1, 1)).total_seconds()) for r in found if r.model == "daily")
+    assert ends == sorted(daily)
+    jobs.start_late_rows(spark, source, root).awaitTermination()
+    assert sorted(r.reading_id for r in spark.read.parquet(f"{root}/sink/late_rows").collect()) == sorted(late)
+
+
+def test_closed_days_leave_no_state(spark):
+    rows = [feed_row(k, f"2024-03-{4 + k // 20:02d} {k % 20:02d}:00:00", k) for k in range(240)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = in_arrival_order(spark.createDataFrame(rows, FEED_SCHEMA), f"{root}/feed", 12)
+    query = jobs.start_daily_price(spark, source, root)
+    query.awaitTermination()
+    kept = [sum(s.numRowsTotal for s in p.stateOperators) for p in query.recentProgress if p.stateOperators]
+    assert len(kept) >= 12 and max(kept[6:]) <= max(kept[:6])
+    assert spark.read.parquet(f"{root}/sink/daily_price").count() == 11
+
+
+def test_hand_off_files_taken_one_by_one_give_all_days(spark):
+    rows = [r[:-1] for r in random_feed(4) if None not in r[3:9]]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    state = BatchState(spark, root)
-    for batch in range(5):
-        before = state.read("seen", batch, "n long")
-        assert (before.first().n if before else None) == (batch - 1 if batch else None)
-        state.write("seen", batch, spark.range(batch, batch + 1).toDF("n"))
-    assert sorted(os.listdir(f"{root}/seen")) == ["v=3", "v=4"]
-    # A batch that is repeated after a restart starts from the version before it.
-    assert BatchState(spark, root).read("seen", 4, "n long").first().n == 3
+    features = spark.createDataFrame(rows, StructType(FEED_SCHEMA[:-1])).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # else so few rows go to one file
+    write_features(features, f"{root}/features")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    stream = read_features_stream(spark, f"{root}/features", files_per_trigger=1)
+    query = jobs.start_daily_price(spark, stream, root, in_time_order=True)
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) > 1
+    found = {r.t: r.queue_count for r in spark.read.parquet(f"{root}/sink/daily_price").collect()}
+    days = features.distinct().groupBy(F.to_date("Timestamp").alias("day")).count().orderBy("day").collect()
+    assert found == {datetime.combine(r.day, datetime.min.time()) + timedelta(days=1): r["count"] for r in days[:-1]}
+
+
+def test_arranged_feed_is_taken_in_order_of_arrival(spark):
+    df = spark.createDataFrame(random_feed(3), FEED_SCHEMA).repartition(7)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    arrange_feed(df, folder, rows_per_file=60)
+    files = sorted((f for f in os.scandir(folder) if f.name.endswith(".parquet")), key=lambda f: f.stat().st_mtime)
+    spans = [spark.read.parquet(f.path).agg(F.min("received_at"), F.max("received_at"), F.count("reading_id")).first() for f in files]
+    spans = [s for s in spans if s[0]]
+    assert len(files) > 5 and spans[-1][2] == 0 and sum(s[2] for s in spans) == df.count()
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
