@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -194,9 +195,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        result = texts.to_pylist()
-        for row in np.flatnonzero(spans.is_valid()):
-            raw, parts, at = result[row].encode(), [], 0
+        touched, result = spans.is_valid(), []
+        for row in np.flatnonzero(touched):
+            raw, parts, at = texts[row].as_py().encode(), [], 0
             for span in sorted(spans[row].as_py(), key=lambda s: s["start"]):
                 start, end = span["start"], span["end"]
                 while start < end and raw[start] & 0xC0 == 0x80:
@@ -205,9 +206,10 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                     end -= 1
                 parts.append(raw[at: start])
                 at = max(at, end)
-            result[row] = b"".join([*parts, raw[at:]]).decode("utf-8", "ignore")
-        return pa.array(result, pa.string())
+            result.append(b"".join([*parts, raw[at:]]).decode("utf-8", "ignore"))
+        return pc.replace_with_mask(texts, touched, pa.array(result, texts.type)) if result else texts
 
+    cut = cut.asNondeterministic()  # else the filter below would cut every text once more
     spans = (passages.groupBy(F.col("doc_id").alias("cut_id"))
              .agg(F.collect_list(F.struct("start", "end")).alias("cut_spans")))
     changed = F.col("cut_spans").isNotNull()
