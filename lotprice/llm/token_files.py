@@ -32,8 +32,8 @@ from lotprice.llm.token_counts import _byte_symbols
 from lotprice.session import ship_package
 
 SHARD_TOKENS = 1 << 20
-SLICE_BYTES = 1 << 24
-REMEMBERED_PIECES = 1_000_000  # different pieces of words in a Python worker
+SLICE_BYTES = 1 << 22
+REMEMBERED_PIECES = 500_000  # different pieces of words in a Python worker
 _BLOCK = 512  # tokens for one entry of a directory
 _WORD_END = np.uint32(0xFFFFFFFF)  # no id
 
