@@ -1,7 +1,6 @@
 """Structured Streaming jobs over the live feature feed.
 
-``feed``      the feed's schema, stream reader and first-delivery dedup.
-``arrival``   per-row arrival-order watermark inside a micro-batch.
-``state``     versioned per-batch state and idempotent sinks for foreachBatch.
-``jobs``      the live jobs (daily prices, late rows, running price, board...).
+``feed``   the feed's schema and reader, and complete feeds written for replay.
+``keyed``  stateful steps: first deliveries, closed windows, running prices.
+``jobs``   the live jobs (daily prices, late rows, running price, board...).
 """
