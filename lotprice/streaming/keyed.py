@@ -19,11 +19,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
+import lotprice
 from lotprice.functions.times import epoch_seconds
 from lotprice.operators.running import RUNNING_RULE, _walk
 from lotprice.session import ship_package
@@ -149,8 +151,14 @@ class _Shard(StatefulProcessor):
 def _started(readings: DataFrame, processor: StatefulProcessor, schema: str, event_time: str = "") -> DataFrame:
     # Keyed state of this kind needs the RocksDB store.
     readings.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    return readings.groupBy("shard").transformWithStateInPandas(
-        processor, schema, "Append", "EventTime", eventTimeColumnName=event_time)
+    # Spark also sets the processor up in a Python process of the driver that does
+    # not see files added with addPyFile, so its code travels with it.
+    cloudpickle.register_pickle_by_value(lotprice)
+    try:
+        return readings.groupBy("shard").transformWithStateInPandas(
+            processor, schema, "Append", "EventTime", eventTimeColumnName=event_time)
+    finally:
+        cloudpickle.unregister_pickle_by_value(lotprice)
 
 
 def _wall_clock(seconds: np.ndarray) -> pd.Series:
