@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +26,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def few_rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Read at most so many rows at once from files, and hand as many to Python
+    steps, in jobs that run inside. For tables whose rows are large."""
+    settings = ["spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
+    before = [spark.conf.get(setting) for setting in settings]
+    for setting in settings:
+        spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        for setting, value in zip(settings, before):
+            spark.conf.set(setting, value)

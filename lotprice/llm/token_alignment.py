@@ -24,13 +24,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lotprice.llm.storage import stored
+from lotprice.llm.storage import few_rows_at_once, stored
 from lotprice.llm.text import IS_SPACE, Texts, slices
 from lotprice.llm.token_counts import _byte_symbols
 from lotprice.session import ship_package
 
-SLICE_BYTES = 1 << 24
-BLOCK_BYTES = 1 << 13  # text handed to a tokenizer at once
+SLICE_BYTES = 1 << 20
+BLOCK_BYTES, BLOCKS = 1 << 13, 64  # texts handed to a tokenizer at once
 FREQUENT_PAIRS = 1 << 22  # at most so many id pairs are broadcast (24 bytes each)
 _SPACE = "▁"
 
@@ -111,21 +111,20 @@ class Aligner:
         edges = np.unique(np.concatenate([cuts, [alone], np.arange(alone, len(offsets))]))
         waiting, found, lost = list(zip(edges[:-1], edges[1:])), {}, np.zeros(len(offsets) - 1, bool)
         while waiting:
-            blocks = [raw[offsets[a]: offsets[b]] for a, b in waiting]
+            now, waiting = waiting[:BLOCKS], waiting[BLOCKS:]
+            blocks = [raw[offsets[a]: offsets[b]] for a, b in now]
             texts = [block.decode() for block in blocks]
             firsts = self.first.encode_batch_fast(texts, add_special_tokens=False)
             seconds = self.second.encode([text[1:] for text in texts], num_threads=1)
             firsts, seconds = ([np.array(ids, np.int64) for ids in side] for side in ((one.ids for one in firsts), seconds))
-            again = []
             same = zip(self._given_back(firsts, blocks, 0), self._given_back(seconds, blocks, 1))
-            for (a, b), one, two, fits in zip(waiting, firsts, seconds, same):
+            for (a, b), one, two, fits in zip(now, firsts, seconds, same):
                 if all(fits):
                     found[a] = one, two, offsets[a]
                 elif b - a == 1:
                     lost[a] = True
                 else:
-                    again += [(k, k + 1) for k in range(a, b)]
-            waiting = again
+                    waiting += [(k, k + 1) for k in range(a, b)]
         result = []
         for side, sizes in ((0, self.first_sizes), (1, self.second_sizes)):
             parts = [(found[a][side], found[a][2]) for a in sorted(found)]
@@ -254,7 +253,8 @@ def _pair_counts(aligned: DataFrame) -> DataFrame:
 
     counts = (aligned.select("units", "unit_links", "links").mapInArrow(count, "pair long, count long")
               .groupBy("pair").agg(F.sum("count").alias("count")))
-    counts = stored(counts.withColumn("b", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))), "token-pairs")
+    with few_rows_at_once(aligned.sparkSession, 4):
+        counts = stored(counts.withColumn("b", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))), "token-pairs")
     top = counts.groupBy("b").agg(F.max("count").alias("top"))
     return counts.join(top, "b").select("pair", "count", (F.col("count") == F.col("top")).alias("best"))
 
@@ -317,7 +317,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
                 yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, sums), rare], schema.names)
 
     rows = aligned.select("row", "doc_id", *numbers, "groups_sha256", "n_units", "units", "unit_links", "links")
-    rows = stored(rows.mapInArrow(add_up, schema), "token-links")
+    with few_rows_at_once(spark, 4):
+        rows = stored(rows.mapInArrow(add_up, schema), "token-links")
     rest = (rows.select("row", F.explode("rare").alias("pair")).join(pairs, "pair").groupBy("row")
             .agg(F.sum("count").alias("rare_sum"), F.count_if("best").alias("rare_best")))
     return (rows.drop("rare").join(rest, "row", "left")
