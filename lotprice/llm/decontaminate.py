@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lotprice.llm.text import CASELESS, Texts, mix, slices
 
@@ -124,6 +125,7 @@ def benchmark_matches(benchmark: DataFrame, edit_percent: int = 10):
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n_blocks = chars // BLOCK_CHARS + 1
+    id_kind = pa.string() if isinstance(benchmark.schema["item_id"].dataType, StringType) else pa.int64()
     kind = f"array<struct<item_id:{benchmark.schema['item_id'].dataType.simpleString()},distance:int>>"
 
     def search(block: int):
@@ -137,7 +139,7 @@ def benchmark_matches(benchmark: DataFrame, edit_percent: int = 10):
             for column in columns:
                 yield pa.array([[{"item_id": known.ids[i], "distance": d} for i, d in sorted(hits.items())]
                                 for texts in slices(column) for hits in known.search(texts)],
-                               pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))
+                               pa.list_(pa.struct([("item_id", id_kind), ("distance", pa.int32())])))
 
         return found
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -24,14 +25,14 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _HOLDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
 
-DEEPEST = 200  # elements nested deeper belong to the one at this depth
+DEEPEST = 200  # elements nested deeper are written as children of the one at this depth
 
 
 @dataclass
 class Node:
     """A block element. ``form`` writes its tree as text, with equal neighbours
-    written once: the label (tag and words of class, id and role), then the
-    children in brackets. ``size`` counts the labels in it."""
+    written once: the label (tag and names of class, id and role, as in
+    ``div.site-menu.top``), then the children in brackets. ``size`` counts the labels in it."""
 
     tag: str
     label: str
@@ -49,11 +50,12 @@ class Node:
         self.form = f"{self.label}({','.join(parts)})" if parts else self.label
 
 
-def parse(html: str) -> tuple[str, list[tuple[int, str]]]:
+def parse(html: str, handed_down: Set[str] = frozenset()) -> tuple[str, list[tuple[int, str]]]:
     """The form of a page's tree of block elements, and its text blocks in page
     order as (number of the element in the form, text). References are decoded
     and white space is turned into one space. Scripts, styles and choices of
-    forms are left out."""
+    forms are left out. Elements nested very deep take over those tags and names of
+    the elements around them that are in ``handed_down``."""
     root = Node("", "page")
     stack = [root]
     words: list[str] = []
@@ -99,10 +101,13 @@ def parse(html: str) -> tuple[str, list[tuple[int, str]]]:
         if stack[-1].tag == "p":
             close(len(stack) - 1)
         flush()
-        if tag not in EMPTY and len(stack) < DEEPEST:
-            names = _WORDS.findall(" ".join("".join(m) for m in _NAMES.findall(found["more"])).lower())
-            node = Node(tag, ".".join([re.sub(r"[^a-z0-9]", "", tag), *dict.fromkeys(names)]))
-            stack[-1].children.append(node)
+        if tag not in EMPTY:
+            names = ["-".join(_WORDS.findall(name)) for m in _NAMES.findall(found["more"])
+                     for name in "".join(m).lower().split()]
+            if len(stack) > DEEPEST:
+                names += [name for name in stack[-1].label.split(".") if name in handed_down]
+            node = Node(tag, ".".join([re.sub(r"[^a-z0-9]", "", tag), *dict.fromkeys(filter(None, names))]))
+            stack[min(len(stack), DEEPEST) - 1].children.append(node)
             stack.append(node)
     words.append(html[at:])
     close(1)

@@ -37,26 +37,58 @@ NOT_MAIN_NAMES = {
     "related", "recommended", "newsletter", "subscribe", "subscription", "signup", "login", "search", "widget",
     "copyright", "disclaimer", "hidden"}
 _ROOTS = {"html", "body", "article", "main"}
+_HANDED_DOWN = NOT_MAIN_TAGS | NOT_MAIN_NAMES | _ROOTS
+# Words that make a name speak of a page's state (no-sidebar, comments-open), and of its layout (content-sidebar-wrap).
+STATES = {"no", "without", "with", "has", "is", "open", "closed", "enabled", "disabled"}
+LAYOUT = {"wrap", "wrapper", "container", "content", "layout", "inner", "outer", "page", "site", "body", "row", "column"}
+
+
+def _names_other(names: list[str]) -> tuple[bool, bool]:
+    """Whether names of an element mark other things than main text, and whether
+    only names that also speak of layout do."""
+    marks = []
+    for name in names:
+        words = name.split("-")
+        found = NOT_MAIN_NAMES & set(words)
+        if found == {"widget"} and words[0] != "widget":  # page builders put every paragraph in one
+            continue
+        if found and not STATES & set(words):
+            marks.append(bool(LAYOUT & set(words)))
+    return bool(marks), all(marks)
 
 
-def allowed(form: str) -> list[bool]:
+def allowed(form: str, blocks: list[tuple[int, str]]) -> list[bool]:
     """For each element of a form, whether its tag and names allow main text.
-    Where a page has an ``article`` or ``main`` element, only what lies in one
-    is allowed; a ``header`` is allowed only there."""
+
+    An element with most of the page's text is not left out for a name that also
+    speaks of layout, nor for any name if it holds the ``main`` element or the
+    first heading. Where a page has an ``article`` or ``main`` element, only what
+    lies in one is allowed; a ``header`` is allowed only there."""
     labels, children = tree(form)
     result, inside = [True] * len(labels), [False] * len(labels)
-    for node, label in enumerate(labels):  # parents come before their children
-        tag, *names = label.split(".")
-        inside[node] |= tag in ("article", "main") or (tag not in _ROOTS and "main" in names)
-        if tag in NOT_MAIN_TAGS or (tag not in _ROOTS and NOT_MAIN_NAMES & set(names)):
-            result[node] = False
-        if (tag == "header" or (tag not in _ROOTS and "header" in names)) and not inside[node]:
-            result[node] = False
+    tags = [label.split(".")[0] for label in labels]
+    for node, tag in enumerate(tags):  # parents come before their children
+        result[node] &= tag not in NOT_MAIN_TAGS
         for child in children[node]:
-            inside[child] = inside[node]
-            result[child] = result[node]
+            result[child] &= result[node]
+    size, heads = [0] * len(labels), [tag in ("main", "h1") for tag in tags]
+    for node, text in blocks:
+        size[node] += len(text) if result[node] else 0
+    for node in reversed(range(len(labels))):
+        size[node] += sum(size[child] for child in children[node])
+        heads[node] |= any(heads[child] for child in children[node])
     for node, label in enumerate(labels):
+        tag, *names = label.split(".")
+        words = {word for name in names if not STATES & set(name.split("-")) for word in name.split("-")}
+        inside[node] |= tag in ("article", "main") or (tag not in _ROOTS and "main" in words)
+        if tag not in _ROOTS:
+            other, by_layout = _names_other(names)
+            if other and not (2 * size[node] > size[0] and (by_layout or heads[node])):
+                result[node] = False
+        if (tag == "header" or (tag not in _ROOTS and "header" in words)) and not inside[node]:
+            result[node] = False
         for child in children[node]:
+            inside[child] |= inside[node]
             result[child] &= result[node]
     if any(a and b for a, b in zip(result, inside)):
         result = [a and b for a, b in zip(result, inside)]
@@ -121,8 +153,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         forms, hosts, nodes, texts = [], [], [], []
         for url, html in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
-            form, blocks = parse(html or "")
-            may_hold = allowed(form)
+            form, blocks = parse(html or "", _HANDED_DOWN)
+            may_hold = allowed(form, blocks)
             blocks = [b for b in blocks if may_hold[b[0]]]
             hosts.append(host_of(url))
             forms.append(form)

@@ -106,11 +106,11 @@ def _style(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def train_quality_rank(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityRank:
     """Fit on the whole texts of at most ``max_rows`` labelled documents
-    (``labels``: doc_id, quality 0/1)."""
+    (``labels``: doc_id, quality 0/1). Without any, every text scores 0.5."""
     rows = (labelled_sample(docs, labels, "quality", max_rows)
             .select(_style("text").alias("features"), "label").toPandas())
     if rows.empty:
-        raise ValueError("no labelled document to learn quality from")
+        return QualityRank(np.zeros(len(_KINDS) + 6), 0.0)
     return QualityRank.fit(np.stack(rows["features"]), rows["label"].to_numpy())
 
 

@@ -168,11 +168,12 @@ def _ngrams(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def train_ngram_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 3_000) -> NgramClassifier:
     """Fit on the whole texts of at most ``max_rows`` labelled documents
-    (``labels``: doc_id, quality 0/1); each sends 32 KB of features."""
+    (``labels``: doc_id, quality 0/1); each sends 32 KB of features.
+    Without any, every text has probability 0.5."""
     rows = (labelled_sample(docs, labels, "quality", max_rows)
             .select(_ngrams("text").alias("features"), "label").toPandas())
     if rows.empty:
-        raise ValueError("no labelled document to learn quality from")
+        return NgramClassifier(np.zeros(2 * BUCKETS, np.float32), 0.0)
     features = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(len(rows), -1)
     return NgramClassifier.fit(features, rows["label"].to_numpy())
 

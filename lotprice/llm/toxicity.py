@@ -142,7 +142,7 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 300,
                    min_docs: int = 3, min_ratio: float = 8.0) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_rows`` labelled documents
-    (``labels``: doc_id, toxic 0/1). Without toxic ones nothing is toxic."""
+    (``labels``: doc_id, toxic 0/1). Without toxic ones, or any at all, nothing is toxic."""
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     vocabulary = _telling_features(sample, max_features, min_docs, min_ratio)
 
@@ -154,7 +154,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
 
     rows = sample.select(counted("text").alias("counts"), "label").toPandas()
     if rows.empty:
-        raise ValueError("no labelled document to learn toxicity from")
+        return ToxicityModel(vocabulary, OrdinalRegression(np.zeros(1), np.full(GRADES, 30.0)))
     counts, toxic = np.stack(rows["counts"]), rows["label"].to_numpy() > 0
     return ToxicityModel(vocabulary, OrdinalRegression.fit(np.log1p(counts), severity_grades(counts, toxic)))
 

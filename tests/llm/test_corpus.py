@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lotprice.llm import near_duplicates
+from lotprice.llm import near_duplicates, queries
 from lotprice.llm.components import connected_components
 from lotprice.llm.decontaminate import benchmark_matches
 from lotprice.llm.dom import parse
-from lotprice.llm.main_text import aligned_slots, main_texts
+from lotprice.llm.main_text import aligned_slots, allowed, main_texts
 from lotprice.llm.mixing import cycle_shares, mix_sources, pfair_cycle
+from lotprice.llm.quality_rank import quality_score, train_quality_rank
+from lotprice.llm.quality_rules import quality_rules, train_ngram_classifier
 from lotprice.llm.repeated_passages import cut_passages, repeated_passages
+from lotprice.llm.toxicity import toxicity, train_toxicity
 
 
 def words(seed, n):
@@ -139,6 +142,19 @@ def test_mix_stays_within_a_block_of_the_target(spark):
     assert sum(map(len, pfair_cycle(cycle_shares({"x": 1e-9, "y": 1.0}, 50)).values())) == 50
 
 
+def test_long_mix_keeps_its_weights_and_all_columns(spark):
+    docs = spark.range(300_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "None").alias("source"),
+        F.lit(1).alias("bucket"), F.lit(2).alias("of"), F.lit(3).alias("turn"), F.lit(4).alias("row"))
+    mixed = mix_sources(docs, {None: 1.0, "None": 2.0}).orderBy("mix_position").toPandas()
+    assert list(mixed.columns) == [*docs.columns, "mix_position"] and len(mixed) == mixed["doc_id"].nunique() == 300_000
+    assert mixed[["bucket", "of", "turn", "row"]].drop_duplicates().values.tolist() == [[1, 2, 3, 4]]
+    seen = mixed["source"].isna().cumsum().to_numpy()
+    target = (mixed.index.to_numpy() + 1) / 3
+    assert abs(seen - target).max() < 8
+    assert cycle_shares({"rare": 1, "often": 999_999}, 100) == {"rare": 1, "often": 999_999}
+
+
 def test_main_text_of_a_site_with_a_constant_notice(spark):
     # Made-up pages: the notice has no telling name and is recognised as template.
     def page(k, extra=""):
@@ -154,6 +170,28 @@ def test_main_text_of_a_site_with_a_constant_notice(spark):
     parse("<div>" * 3000 + "deep")
 
 
+@pytest.mark.parametrize("name", ["elementor-widget-container", "content-sidebar-wrap", "layout no-sidebar",
+                                  "site comments-open"])
+@pytest.mark.parametrize("around", ["", "article", "main"])
+def test_names_of_layout_and_state_do_not_hide_an_article(name, around):
+    # A made-up page whose outer element has a name that only sounds like a sidebar, widget or comments.
+    inner = (f"<div class='{name}'><h1>Title</h1><p>The text of the article</p></div>"
+             "<div class='ad-slot'>Buy</div><div id=comments class=comments-area><p>me</div>")
+    html = f"<body><div class='main-menu'>Home</div><{around or 'div'}>{inner}</{around or 'div'}><footer>Us</footer>"
+    form, blocks = parse(html)
+    kept = allowed(form, blocks)
+    assert [text for node, text in blocks if kept[node]] == ["Title", "The text of the article"]
+
+
+def test_deeply_nested_pages_keep_their_article(spark):
+    deep = "<div>" * 260
+    html = [f"<div><p>First</p>{deep}<p>Deep</p>{'</div>' * 260}<p>Last</p></div>",
+            f"<div><p>First</p>{deep}<nav><div><p>Home</p></div></nav><div class=comments><p>me</p></div>"
+            f"{'</div>' * 260}<p>Last</p></div>"]
+    pages = spark.createDataFrame([(k, None, text) for k, text in enumerate(html)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_texts(pages).collect()} == {0: "First\nDeep\nLast", 1: "First\nLast"}
+
+
 def test_main_text_of_a_site_with_many_copies_of_a_page(spark):
     def page(title, text):
         return f"<html><body><div><p>Visit our shop today</div><div><h1>{title}</h1><p>{text}</div>"
@@ -186,3 +224,25 @@ def test_pipeline_keeps_clean_documents(spark, documents, tmp_path):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in result) == list(range(60))
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for name, columns in {"documents": "doc_id long, text string, source string, lang string",
+                          "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string",
+                          "pages": "page_id long, url string, html string"}.items():
+        spark.createDataFrame([], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (queries.quality_scores, queries.page_texts, queries.near_duplicates, queries.quality_verdicts,
+                  queries.language_scores, queries.source_mix, queries.toxicity_scores, queries.benchmark_leaks,
+                  queries.shared_passages, queries.token_counts, queries.token_files, queries.token_alignment,
+                  corpus_pipeline.run):
+        result = query(spark, str(tmp_path))
+        assert result.columns[0] in ("doc_id", "page_id") and result.count() == 0, query
+
+
+def test_without_labels_every_document_is_kept(documents):
+    docs = documents(["some text", None])
+    labels = docs.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(None).cast("int").alias("toxic"))
+    found = docs.select(quality_score(train_quality_rank(docs, labels))("text").alias("score"),
+                        quality_rules(train_ngram_classifier(docs, labels))("text").probability.alias("probability"),
+                        toxicity(train_toxicity(docs, labels))("text").toxic.alias("toxic"))
+    assert list(map(tuple, found.collect())) == [(0.5, 0.5, False)] * 2
