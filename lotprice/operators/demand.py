@@ -50,15 +50,16 @@ def partial_aggregates(df: DataFrame, keys: Sequence[str] = (), ts: str = "ts",
                  F.sum(weight).cast(WEIGHT_SUM_TYPE).alias("vweight_dec")))
 
 
-def combine_aggregates(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Re-aggregate partial daily aggregates to coarser ``keys`` (plus ``t``)."""
+def combine_aggregates(partials: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Re-aggregate partial daily aggregates to coarser ``keys`` (plus ``t``),
+    with ``others`` as further aggregates."""
     return (partials.groupBy(*keys, "t")
             .agg(F.max("occ_max").alias("occ_max"), F.min("occ_min").alias("occ_min"),
                  F.max("cap").alias("cap"), F.sum("queue_sum").alias("queue_sum"),
                  F.sum("queue_count").alias("queue_count"),
                  F.sum("traffic_sum").alias("traffic_sum"),
                  F.max("special_max").alias("special_max"),
-                 F.sum("vweight_dec").cast(WEIGHT_SUM_TYPE).alias("vweight_dec")))
+                 F.sum("vweight_dec").cast(WEIGHT_SUM_TYPE).alias("vweight_dec"), *others))
 
 
 def finish_aggregates(partials: DataFrame) -> DataFrame:

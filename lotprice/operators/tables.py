@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_fresh(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +70,19 @@ def clustered(df: DataFrame, partition_col: str, spread: Sequence[str]) -> DataF
     return df.repartitionByRange(partition_col, *spread) if spread else df
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Replace the partitions that ``df`` has rows for and return the whole table.
+
+    ``df`` may read other partitions of the same table, but none that it
+    replaces. Rows are gathered by partition, so that each has few files, and a
+    very large one is written by several tasks."""
+    spark = df.sparkSession
+    (df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    spark.catalog.refreshByPath(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str,
                          spread: Sequence[str] = ()) -> DataFrame:
     """Replace only the ``partition_col`` partitions present in ``df``.

@@ -1,12 +1,13 @@
 """Keep the per-lot daily price table current as readings arrive in batches.
 
-Both stores are partitioned by calendar day. The reading store is
-append-only: a batch adds only the readings not stored yet (an anti-join
-against the days it touches), so a reading counts once, in the first batch
-that delivered it, and applying a batch again adds nothing. The prices of the
-touched days are then recomputed from the reading store and swapped in with a
-dynamic partition overwrite; other days are not rewritten. Late readings
-simply touch an older day.
+Readings themselves are not kept. A batch leaves two things in the store, both
+partitioned by day and batch: the ids that it was the first to deliver, and its
+totals per lot. Totals of all batches add up to a day's price, so a late reading
+costs one small row of totals, however many readings its day has.
+
+A batch replaces its own partitions only, and compares its ids with those of
+other batches only. So a batch that was stopped half-way, or is applied again,
+gives the same result.
 """
 
 from __future__ import annotations
@@ -14,40 +15,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotprice.functions.pricing import DEFAULT_COEFFICIENTS, DemandCoefficients
-from lotprice.operators.demand import grouped_daily_price
-from lotprice.operators.tables import clustered, path_exists, read_fresh
+from lotprice.functions.pricing import DEFAULT_COEFFICIENTS, DemandCoefficients, linear_price
+from lotprice.operators.demand import combine_aggregates, finish_aggregates, partial_aggregates, with_price
+from lotprice.operators.tables import path_exists, replace_partitions
 from lotprice.plans.daily import priceable_readings
 
-STORE_COLUMNS = ["reading_id", "lot_id", "ts", "Occupancy", "Capacity", "QueueLength",
-                 "traffic", "IsSpecialDay", "weight_dec", "batch", "day"]
-
 
 def apply_reading_batch(raw_batch: DataFrame, batch_no: int, store: str,
                         coef: DemandCoefficients = DEFAULT_COEFFICIENTS) -> DataFrame:
-    """Fold one delivery batch of raw readings into the stores under ``store``
-    and return the per-lot daily price table."""
+    """Fold one delivery batch of raw readings into the tables under ``store``
+    and return the per-lot daily price table.
+
+    A reading counts once, in the first batch that delivered it. Only the days
+    of the batch's readings are read and rewritten."""
     spark = raw_batch.sparkSession
-    readings_path, prices_path = f"{store}/readings", f"{store}/prices"
-    new = (priceable_readings(raw_batch, with_lot=True)
-           .withColumn("batch", F.lit(batch_no)).withColumn("day", F.to_date("ts"))
-           .select(*STORE_COLUMNS))
-    # The days this batch touches depend on the batch alone: they must not be
-    # derived from the store, which the append below changes.
-    touched = new.select("day").distinct().persist()
-    if path_exists(spark, readings_path):
-        stored_ids = (read_fresh(spark, readings_path).join(touched, "day", "left_semi")
-                      .select("day", "reading_id"))
-        new = new.join(stored_ids, ["day", "reading_id"], "left_anti")
-    (clustered(new, "day", ["reading_id"]).write.mode("append").partitionBy("day")
-     .parquet(readings_path))
-    stored = read_fresh(spark, readings_path).join(touched, "day", "left_semi")
-    prices = grouped_daily_price(stored, ["lot_id"], coef).join(
-        stored.groupBy("lot_id", (F.date_add("day", 1).cast("timestamp_ntz")).alias("t"))
-        .agg(F.count_distinct("batch").alias("batches_touched")), ["lot_id", "t"])
-    prices = prices.withColumn("day", F.to_date(F.date_sub(F.col("t"), 1)))
-    (clustered(prices, "day", ["lot_id"]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(prices_path))
-    touched.unpersist()
-    return read_fresh(spark, prices_path).select(
-        "lot_id", "t", "readings", "price", "batches_touched")
+    readings = (priceable_readings(raw_batch, with_lot=True)
+                .withColumn("day", F.to_date("ts")).withColumn("batch", F.lit(batch_no))).persist()
+    days = [row["day"] for row in readings.select("day").distinct().collect()]
+    ids = readings.select("reading_id", "day", "batch")
+    if path_exists(spark, f"{store}/ids"):
+        spark.catalog.refreshByPath(f"{store}/ids")
+        others = (spark.read.schema(ids.schema).parquet(f"{store}/ids")
+                  .where(F.col("day").isin(days) & (F.col("batch") != batch_no)))
+        new = readings.join(others.select("day", "reading_id"), ["day", "reading_id"], "left_anti")
+    else:
+        new = readings
+    replace_partitions(new.select(ids.columns), f"{store}/ids", ["day", "batch"])
+    totals = replace_partitions(partial_aggregates(new, ["lot_id", "day", "batch"]), f"{store}/totals", ["day", "batch"])
+    readings.unpersist()
+
+    combined = combine_aggregates(totals.where(F.col("day").isin(days)), ["lot_id", "day"],
+                                  F.count("*").alias("batches_touched"))
+    prices = with_price(finish_aggregates(combined), coef, linear_price).select(
+        "lot_id", "t", F.col("queue_count").alias("readings"), "price", "batches_touched", "day")
+    return replace_partitions(prices, f"{store}/prices", ["day"]).drop("day")
