@@ -230,3 +230,14 @@ def test_arranged_feed_is_taken_in_order_of_arrival(spark):
     spans = [s for s in spans if s[0]]
     assert len(files) > 5 and spans[-1][2] == 0 and sum(s[2] for s in spans) == df.count()
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_congestion_sessions_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    from lotprice.plans.live import stream_congestion_sessions
+    folder = str(tmp_path / "feature_stream.parquet")
+    for day in (9, 3, 5):  # the latest readings come in the first file
+        row = (day, "a", f"2025-03-0{day} 08:00:00", 95, 100, 1, 1, 0, 1.0)
+        (spark.createDataFrame([row], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields[:-1]))
+         .withColumn("received_at", F.to_timestamp("Timestamp")).coalesce(1).write.mode("append").parquet(folder))
+    starts = {r.session_start.day for r in stream_congestion_sessions(spark, str(tmp_path)).collect()}
+    assert {3, 5} <= starts
