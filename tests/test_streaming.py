@@ -241,3 +241,10 @@ def test_congestion_sessions_do_not_depend_on_the_order_of_files(spark, tmp_path
          .withColumn("received_at", F.to_timestamp("Timestamp")).coalesce(1).write.mode("append").parquet(folder))
     starts = {r.session_start.day for r in stream_congestion_sessions(spark, str(tmp_path)).collect()}
     assert {3, 5} <= starts
+
+
+def test_keyed_steps_carry_only_the_columns_they_use(spark):
+    from lotprice.streaming.keyed import sharded
+    feed = spark.createDataFrame([], FEED_SCHEMA).withColumn("ts", F.to_timestamp_ntz("Timestamp"))
+    assert set(sharded(feed, "reading_id", 1, columns=["lot_id"]).columns) == {
+        "reading_id", "lot_id", "received_at", "event", "at", "last", "tick", "shard"}
