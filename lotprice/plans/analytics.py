@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lotprice.functions.times import day_end
 from lotprice.operators.demand import partial_aggregates
@@ -114,31 +115,37 @@ BLENDS = [(1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0), (0.5, 0.5, 0.0), (0
           (0.5, 0.25, 0.25)]
 
 
-def _hourly_actuals(r: DataFrame) -> DataFrame:
-    return (r.groupBy("lot_id", F.date_trunc("hour", "ts").alias("hour_start"))
-            .agg(F.avg("ratio").alias("actual")))
+def _seasonal_means(hours: DataFrame, starts: dict[str, Column], first: Column) -> DataFrame:
+    """Per lot, weekday and hour of day: its ``targets`` (hours from ``first`` on) and,
+    for each of ``starts``, the three forecast components from earlier hours.
 
+    ``hours`` has ``total`` and ``n``, the sum and number of ratios in each hour of a
+    lot. A lot's few rows stay in one task, so all means need one shuffle."""
+    at, sums = F.col("hour_start"), []
+    for name, start in starts.items():
+        recent = (at < start) & (at >= start - F.expr("INTERVAL 28 DAYS"))
+        sums += [F.sum(F.when(known, F.col(value))).alias(f"{name}_{which}_{value}")
+                 for which, known in (("all", at < start), ("recent", recent)) for value in ("total", "n")]
+    target = F.struct("hour_start", (F.col("total") / F.col("n")).alias("actual"))
+    slots = (hours.repartition("lot_id")
+             .groupBy("lot_id", F.weekday(at).alias("wd"), F.hour(at).alias("hr"))
+             .agg(*sums, F.collect_list(F.when(at >= first, target)).alias("targets")))
+    everywhere = hours.agg(*[F.sum(F.when(at < start, F.col(value))).alias(f"{name}_{value}")
+                             for name, start in starts.items() for value in ("total", "n")]).first()
 
-def _components(train: DataFrame, cutoff) -> DataFrame:
-    """Per (lot, weekday, hour) the three forecast components and fallbacks."""
-    wk, hr = F.weekday("ts"), F.hour("ts")
-    recent = train.where(F.col("ts") >= F.lit(cutoff) - F.expr("INTERVAL 28 DAYS"))
-    base = recent.groupBy("lot_id", wk.alias("wd"), hr.alias("hr")).agg(F.avg("ratio").alias("c0"))
-    by_hour = train.groupBy("lot_id", hr.alias("hr")).agg(F.avg("ratio").alias("c1"))
-    by_week = train.groupBy("lot_id", wk.alias("wd"), hr.alias("hr")).agg(F.avg("ratio").alias("c2"))
-    lot_mean = train.groupBy("lot_id").agg(F.avg("ratio").alias("lot_mean"))
-    return base, by_hour, by_week, lot_mean
+    def mean(name: str, which: str, *keys: str) -> Column:
+        total, n = (F.col(f"{name}_{which}_{value}") for value in ("total", "n"))
+        if keys:
+            total, n = (F.sum(column).over(Window.partitionBy(*keys)) for column in (total, n))
+        return total / n
 
+    def components(name: str) -> Column:
+        known = everywhere[f"{name}_n"]
+        fallback = F.coalesce(mean(name, "all", "lot_id"), F.lit(everywhere[f"{name}_total"] / known if known else 0.0))
+        means = (mean(name, "recent"), mean(name, "all", "lot_id", "hr"), mean(name, "all"))
+        return F.struct(*[F.coalesce(m, fallback).alias(f"c{i}") for i, m in enumerate(means)]).alias(name)
 
-def _forecast(targets: DataFrame, train: DataFrame, cutoff, global_mean: float) -> DataFrame:
-    base, by_hour, by_week, lot_mean = _components(train, cutoff)
-    t = (targets.withColumn("wd", F.weekday("hour_start")).withColumn("hr", F.hour("hour_start"))
-         .join(base, ["lot_id", "wd", "hr"], "left").join(by_hour, ["lot_id", "hr"], "left")
-         .join(by_week, ["lot_id", "wd", "hr"], "left").join(lot_mean, "lot_id", "left"))
-    fallback = F.coalesce(F.col("lot_mean"), F.lit(global_mean))
-    for c in ("c0", "c1", "c2"):
-        t = t.withColumn(c, F.coalesce(F.col(c), fallback))
-    return t
+    return slots.select("lot_id", "targets", *map(components, starts))
 
 
 def _blend(w) -> Column:
@@ -153,23 +160,23 @@ def occupancy_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 1
     cut-off (refitting the components on data before that window)."""
     r = prepared(raw_readings(spark, data_dir), require=MEASURED,
                  columns=["lot_id", "ts", "ratio"])
-    last = r.agg(F.max("ts")).first()[0]
+    # Readings are read once; all means are taken from the sums of their hours.
+    hours = reliable_checkpoint(r.groupBy("lot_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
+                                .agg(F.sum("ratio").alias("total"), F.count(F.lit(1)).alias("n")))
+    last = hours.agg(F.max("hour_start")).first()[0]
     cutoff = (np.datetime64(last.date()) + np.timedelta64(1 - horizon_days, "D")).astype(object)
     inner = (np.datetime64(cutoff) - np.timedelta64(horizon_days, "D")).astype(object)
     cutoff = F.lit(cutoff).cast("timestamp_ntz")
     inner = F.lit(inner).cast("timestamp_ntz")
 
-    early = r.where(F.col("ts") < inner)
-    valid = _hourly_actuals(r.where((F.col("ts") >= inner) & (F.col("ts") < cutoff)))
-    early_mean = early.agg(F.avg("ratio")).first()[0] or 0.0
-    scored = _forecast(valid, early, inner, early_mean)
-    errors = scored.agg(*[F.avg(F.abs(_blend(w) - F.col("actual"))).alias(f"e{i}")
-                          for i, w in enumerate(BLENDS)]).first()
+    final = F.col("target.hour_start") >= cutoff
+    scored = reliable_checkpoint(
+        _seasonal_means(hours, {"validation": inner, "forecast": cutoff}, inner)
+        .withColumn("target", F.explode("targets"))
+        .select("lot_id", "target.*", final.alias("final"), F.when(final, F.col("forecast")).otherwise(F.col("validation")).alias("c"))
+        .select("lot_id", "hour_start", "actual", "final", "c.*"))
+    errors = scored.where(~F.col("final")).agg(
+        *[F.avg(F.abs(_blend(w) - F.col("actual"))).alias(f"e{i}") for i, w in enumerate(BLENDS)]).first()
     choices = [(errors[f"e{i}"], i) for i in range(len(BLENDS)) if errors[f"e{i}"] is not None]
     best = BLENDS[min(choices)[1]] if choices else BLENDS[0]
-
-    train = r.where(F.col("ts") < cutoff)
-    train_mean = train.agg(F.avg("ratio")).first()[0] or 0.0
-    targets = _hourly_actuals(r.where(F.col("ts") >= cutoff))
-    return (_forecast(targets, train, cutoff, train_mean)
-            .select("lot_id", "hour_start", "actual", _blend(best).alias("predicted")))
+    return scored.where("final").select("lot_id", F.col("hour_start").cast("timestamp"), "actual", _blend(best).alias("predicted"))

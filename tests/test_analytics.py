@@ -108,3 +108,8 @@ def test_demand_fit_matches_numpy(spark, sf_dir):
     resid = y - x @ beta
     assert rows["r2"] == pytest.approx(1 - resid @ resid / ((y - y.mean()) @ (y - y.mean())))
     assert rows["rows"] == len(data)
+
+
+def test_forecast_reads_the_readings_once(spark, sf_dir, capsys):
+    analytics.occupancy_forecast(spark, sf_dir).explain()
+    assert "FileScan" not in capsys.readouterr().out
