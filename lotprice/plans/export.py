@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotprice.functions.pricing import DEFAULT_COEFFICIENTS, DemandCoefficients
+from lotprice.operators.demand import grouped_daily_price, pooled_daily_price
 from lotprice.operators.readings import prepared
-from lotprice.operators.running import RUNNING_RULE
+from lotprice.operators.running import RUNNING_RULE, running_price
 from lotprice.plans.common import publish, raw_readings, run_path
-from lotprice.plans.daily import daily_price_frame, lot_daily_price_frame
-from lotprice.plans.readings import prepare_readings_frame, rejected_readings_frame
-from lotprice.plans.running import running_price_frame
+from lotprice.plans.readings import prepare_readings_frame, prepared_reason
 from lotprice.sources.handoff import read_features, write_features
 
 
@@ -67,15 +66,20 @@ def daily_pricing_run(spark: SparkSession, data_dir: str,
     """Prepare readings, price both models and write the five outputs plus the
     parameters of both models. Every run has its own folders, so reruns add no
     duplicates."""
-    raw = raw_readings(spark, data_dir)
+    readings = publish(prepare_readings_frame(raw_readings(spark, data_dir)), "daily_run/prepared")
+    # The other outputs start from the stored readings, which need no more parsing or deduplication.
+    checked = readings.withColumns({
+        "QueueLength": F.col("queue_length"), "IsSpecialDay": F.col("is_special_day"),
+        "weight_dec": F.col("vehicle_weight").cast("decimal(2,1)"), "unpriceable": prepared_reason()})
+    valid = checked.where(F.col("unpriceable").isNull())
+    reason = F.when(F.col("lot_id").isNull(), "no_lot").otherwise(F.col("unpriceable"))
     outputs = {
-        "prepared": prepare_readings_frame(raw),
-        "rejected": rejected_readings_frame(raw),
-        "model1": running_price_frame(raw).select("reading_id", "lot_id", "ts", "price"),
-        "model2": daily_price_frame(raw, coef),
-        "model2_lot": lot_daily_price_frame(raw, coef),
+        "rejected": checked.select("reading_id", reason.alias("reason")).where(F.col("reason").isNotNull()),
+        "model1": running_price(readings.where("lot_id IS NOT NULL AND ts IS NOT NULL")).select("reading_id", "lot_id", "ts", "price"),
+        "model2": pooled_daily_price(valid, coef),
+        "model2_lot": grouped_daily_price(valid.where(F.col("lot_id").isNotNull()), ["lot_id"], coef),
     }
-    counts = []
+    counts = [("prepared", readings.count())]
     for name, df in outputs.items():
         stored = publish(df, f"daily_run/{name}")
         counts.append((name, stored.count()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,6 +33,15 @@ def prepare_readings_frame(raw: DataFrame) -> DataFrame:
     return _prepared_projection(prepared(raw))
 
 
+def prepared_reason() -> Column:
+    """``operators.readings.unpriceable_reason`` of readings that are already prepared."""
+    missing = [F.col(c).isNull() for c in ("capacity", "occupancy", "queue_length", "is_special_day")]
+    return (F.when(F.col("ts").isNull(), "bad_time")
+            .when(F.col("traffic").isNull(), "bad_traffic")
+            .when(F.col("vehicle_weight").isNull(), "bad_vehicle")
+            .when(missing[0] | missing[1] | missing[2] | missing[3], "missing_value"))
+
+
 def prepare_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and encode the raw readings and write the prepared table."""
     return publish(prepare_readings_frame(raw_readings(spark, data_dir)), "prepared_readings")
