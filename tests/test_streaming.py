@@ -248,3 +248,16 @@ def test_keyed_steps_carry_only_the_columns_they_use(spark):
     feed = spark.createDataFrame([], FEED_SCHEMA).withColumn("ts", F.to_timestamp_ntz("Timestamp"))
     assert set(sharded(feed, "reading_id", 1, columns=["lot_id"]).columns) == {
         "reading_id", "lot_id", "received_at", "event", "at", "last", "tick", "shard"}
+
+
+def test_status_board_works_through_a_batch_once(spark, sf_dir, monkeypatch):
+    from lotprice.plans.live import stream_lot_status
+    kept, merge = [], jobs.upsert_partitions
+
+    def noted(rows, *args):
+        kept.append(rows.storageLevel.useDisk)
+        return merge(rows, *args)
+
+    monkeypatch.setattr(jobs, "upsert_partitions", noted)
+    assert stream_lot_status(spark, sf_dir).count()
+    assert kept and all(kept)
