@@ -19,8 +19,10 @@ idea). So each lot's timeline is cut into chunks (``operators.sequence``):
    (one small row per chunk);
 3. per chunk, walk its readings sequentially from that start.
 
-Both chunk passes run over one shared hash exchange on ``(lot, chunk)``; no
-task ever holds more than one chunk, however busy the lot. The first chunk of
+Most lots have a single chunk, which starts from the seed, so only the others
+are summarised. Both passes read sorted rows in small batches and carry the
+price from one to the next: a task holds one batch, and thousands of quiet lots
+cost no call each. The first chunk of
 a lot starts from the exact seed, and a chunk whose predecessor touched a
 bound starts exactly at that bound, so the walk reproduces sequential
 arithmetic except for floating-point rounding of very long unclamped stretches
@@ -30,21 +32,50 @@ that cross a chunk border.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotprice.functions.pricing import safe_capacity
-from lotprice.operators.sequence import DEFAULT_TARGET_ROWS, with_chunks
+from lotprice.operators.sequence import DEFAULT_TARGET_ROWS, MAX_BROADCAST_KEYS, checked_broadcast, with_chunks
 from lotprice.session import ship_package
 
 
-def _fold(steps: np.ndarray, floor: float, ceiling: float) -> tuple[float, float, float]:
-    """The steps as one: their sum, and where the lowest and highest start end up."""
-    return (float(np.nansum(steps)), _walk(-math.inf, steps, floor, ceiling)[-1],
-            _walk(math.inf, steps, floor, ceiling)[-1])
+def _differs(columns: list[pa.Array], before: list) -> np.ndarray:
+    """Whether each row differs in ``columns`` from the one before it; ``before``
+    has the values of the row before the first."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[0] = [c[0].as_py() for c in columns] != before
+    differs[1:] = np.any([pc.fill_null(pc.not_equal(c[1:], c[:-1]), True).to_numpy(zero_copy_only=False)
+                          for c in columns], axis=0)
+    return differs
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[tuple[int, int, bool]]]]:
+    """Each batch of rows sorted by ``k, chunk, ts, rid``, without repeated readings;
+    its steps; and its stretches of one chunk: first row, end, and whether the chunk
+    begins there."""
+    reading, chunk = [], []
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(name) for name in ("k", "ts", "rid")]
+        new = _differs(columns, reading)
+        reading = [c[-1].as_py() for c in columns]
+        batch = batch.filter(pa.array(new))
+        if not len(batch):
+            continue
+        columns = [batch.column(name) for name in ("k", "chunk")]
+        begins = _differs(columns, chunk)
+        chunk = [c[-1].as_py() for c in columns]
+        firsts = np.union1d([0], np.flatnonzero(begins)).tolist()
+        steps = batch.column("step").cast(pa.float64()).fill_null(math.nan).to_numpy(zero_copy_only=False)
+        yield batch, steps, [(i, j, bool(begins[i])) for i, j in zip(firsts, [*firsts[1:], len(batch)])]
 
 
 def _walk(start: float, steps: np.ndarray, floor: float, ceiling: float) -> list[float]:
@@ -87,30 +118,37 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
     step = (F.lit(float(alpha)) * F.col(occupancy) / safe_capacity(capacity)).cast("double")
     base = readings.select(F.col(key).alias("k"), F.col(ts).alias("ts"),
                            F.col(rid).alias("rid"), step.alias("step"))
-    grouped = with_chunks(base, "k", "ts", target_rows).repartition("k", "chunk")
-
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates("rid").sort_values(["ts", "rid"], kind="stable")
-        total, lo, hi = _fold(pdf["step"].to_numpy(dtype="float64", na_value=np.nan),
-                              floor, ceiling)
-        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
-                             "n": [len(pdf)], "a": [total], "lo": [lo], "hi": [hi]})
-
-    summaries = grouped.groupBy("k", "chunk").applyInPandas(
+    chunks = with_chunks(base, "k", "ts", target_rows, split="split")
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.repartition("k", "chunk").sortWithinPartitions("k", "chunk", "ts", "rid")
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The steps of a chunk as one: their sum, and where the lowest and highest start end up.
+        schema = pa.schema([("k", pa.string()), ("chunk", pa.int64()), ("n", pa.int64()),
+                            ("a", pa.float64()), ("lo", pa.float64()), ("hi", pa.float64())])
+        found = []
+        for batch, steps, stretches in _stretches(batches):
+            for i, j, begins in stretches:
+                if begins:
+                    found.append([batch.column("k")[i].as_py(), batch.column("chunk")[i].as_py(), 0, 0.0, -math.inf, math.inf])
+                last = found[-1]
+                last[2:] = [last[2] + j - i, last[3] + float(np.nansum(steps[i:j])),
+                            _walk(last[4], steps[i:j], floor, ceiling)[-1], _walk(last[5], steps[i:j], floor, ceiling)[-1]]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+
+    summaries = in_order(chunks.where("split")).mapInArrow(
         summarise, "k string, chunk bigint, n bigint, a double, lo double, hi double")
-
+    first = F.lit(float(start))
     if starts is not None:
-        summaries = summaries.join(starts.select(F.col(key).alias("k"),
-                                                 F.col("price").cast("double").alias("x_in")),
-                                   "k", "left")
-    else:
-        summaries = summaries.withColumn("x_in", F.lit(None).cast("double"))
+        starts = starts.select(F.col(key).alias("k"), F.col("price").cast("double").alias("x_in"))
+        summaries = summaries.join(starts, "k", "left")
+        chunks = chunks.join(starts, "k", "left")
+        first = F.coalesce("x_in", first)
 
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("chunk")
-        first = pdf["x_in"].iloc[0]
-        x = float(start) if pd.isna(first) else float(first)
-        offset, xs, offsets = 0, [], []
+        x, offset, xs, offsets = float(pdf["x_in"].iloc[0]), 0, [], []
         for a, lo, hi, n in zip(pdf["a"], pdf["lo"], pdf["hi"], pdf["n"]):
             xs.append(x)
             offsets.append(offset)
@@ -119,20 +157,28 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
         return pd.DataFrame({"k": pdf["k"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
                              "x0": xs, "offset": offsets})
 
-    chunk_starts = summaries.groupBy("k").applyInPandas(
+    chunk_starts = summaries.withColumn("x_in", first).groupBy("k").applyInPandas(
         chain, "k string, chunk bigint, x0 double, offset bigint")
 
-    def evaluate(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates("rid").sort_values(["ts", "rid"], kind="stable")
-        prices = _walk(float(pdf["x0"].iloc[0]),
-                       pdf["step"].to_numpy(dtype="float64", na_value=np.nan), floor, ceiling)
-        offset = int(pdf["offset"].iloc[0])
-        return pd.DataFrame({"k": pdf["k"].to_numpy(), "rid": pdf["rid"].to_numpy(),
-                             "ts": pdf["ts"].to_numpy(), "price": prices,
-                             "seq": np.arange(offset + 1, offset + len(pdf) + 1, dtype="int64")})
-
-    priced = (grouped.join(chunk_starts, ["k", "chunk"])
-              .groupBy("k", "chunk")
-              .applyInPandas(evaluate, "k string, rid bigint, ts timestamp_ntz, price double, seq bigint"))
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        price, place = 0.0, 0
+        for batch, steps, stretches in _stretches(batches):
+            prices, places = np.empty(len(batch)), np.empty(len(batch), np.int64)
+            x0, offsets = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("x0", "offset"))
+            for i, j, begins in stretches:
+                if begins:
+                    price, place = float(x0[i]), int(offsets[i])
+                prices[i:j] = _walk(price, steps[i:j], floor, ceiling)
+                places[i:j] = np.arange(place + 1, place + j - i + 1)
+                price, place = float(prices[j - 1]), place + j - i
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in ("k", "rid", "ts")), pa.array(prices), pa.array(places)],
+                ["k", "rid", "ts", "price", "seq"])
+
+    started = (chunks.join(checked_broadcast(chunk_starts, MAX_BROADCAST_KEYS), ["k", "chunk"], "left")
+               .select("k", "chunk", "ts", "rid", "step", F.coalesce("x0", first).alias("x0"),
+                       F.coalesce("offset", F.lit(0).cast("bigint")).alias("offset")))
+    priced = in_order(started).mapInArrow(
+        evaluate, "k string, rid bigint, ts timestamp_ntz, price double, seq bigint")
     return priced.select(F.col("k").alias(key), F.col("rid").alias(rid), F.col("ts").alias(ts),
                          "price", "seq")

@@ -40,23 +40,27 @@ def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
 
 
 def with_chunks(df: DataFrame, key: str = "lot_id", ts: str = "ts",
-                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                target_rows: int = DEFAULT_TARGET_ROWS, split: str | None = None) -> DataFrame:
     """Add ``chunk``: a time-slice number, increasing with ``ts`` within a key.
 
     The slice width is 86400 / 2**k seconds, with k chosen per key so that a
     slice of the key's busiest day holds about ``target_rows`` rows (k < 0 gives
     slices of several days). A stray row with a far-off date changes nothing.
-    Slices align to midnight when k >= 0.
+    Slices align to midnight when k >= 0. ``split`` names a column to add, false
+    for keys that have a single chunk.
     """
-    stats = (df.groupBy(key, F.to_date(ts).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy(key).agg(F.max("_n").alias("_n")))
+    def chunk(seconds: Column) -> Column:
+        return F.floor(seconds.cast("double") * F.pow(F.lit(2.0), F.col("_k")) / F.lit(86400.0)).cast("bigint")
+
+    day = F.unix_date(F.to_date(ts)).cast("bigint") * 86400
+    stats = (df.groupBy(key, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy(key).agg(F.max("_n").alias("_n"), F.min("_day").alias("_from"), F.max("_day").alias("_to")))
     k = F.ceil(F.log2(F.col("_n") / F.lit(float(target_rows))))
     # Event times are whole seconds: slices below one second split nothing more.
-    k = F.least(k, F.lit(17)).cast("int")
-    widths = checked_broadcast(stats.select(key, k.alias("_k")), MAX_BROADCAST_KEYS)
-    chunk = F.floor(epoch_seconds(ts).cast("double") * F.pow(F.lit(2.0), F.col("_k"))
-                    / F.lit(86400.0)).cast("bigint")
-    return df.join(widths, key).withColumn("chunk", chunk).drop("_k")
+    widths = stats.withColumn("_k", F.least(k, F.lit(17)).cast("int")).select(
+        key, "_k", *([(chunk(F.col("_from")) != chunk(F.col("_to") + 86399)).alias(split)] if split else []))
+    return (df.join(checked_broadcast(widths, MAX_BROADCAST_KEYS), key)
+            .withColumn("chunk", chunk(epoch_seconds(ts))).drop("_k"))
 
 
 def chunked_distinct(df: DataFrame, key: str = "lot_id", ts: str = "ts",

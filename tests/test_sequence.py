@@ -52,3 +52,13 @@ def test_one_far_off_date_keeps_a_busy_lot_split(spark):
     rows = frame(spark, busy + [("hot", "1970-01-01 00:00:00", -1, 1)])
     largest = with_chunks(rows, target_rows=500).groupBy("chunk").count().agg(F.max("count")).first()[0]
     assert largest <= 500
+
+
+def test_quiet_lots_have_a_single_chunk(spark):
+    rows = spark.range(1200).selectExpr(
+        "id AS reading_id", "IF(id < 1000, 'busy', 'quiet') AS lot_id",
+        "CAST(timestamp_seconds(1740000000 + id * 600) AS timestamp_ntz) AS ts")
+    chunks = with_chunks(rows, target_rows=50, split="split").groupBy("lot_id", "split").agg(F.count_distinct("chunk").alias("n"))
+    found = {r.lot_id: (r.split, r.n) for r in chunks.collect()}
+    assert found["busy"][0] and found["busy"][1] > 1
+    assert with_chunks(rows, split="split").where("split").isEmpty()
