@@ -67,12 +67,12 @@ def chunked_distinct(df: DataFrame, key: str = "lot_id", ts: str = "ts",
                      target_rows: int = DEFAULT_TARGET_ROWS, rid: str = "reading_id") -> DataFrame:
     """Chunk ``df`` and drop repeated ids inside the ``(key, chunk)`` shuffle.
 
-    Copies of a reading share key and time, hence chunk, so deduplicating on
-    ``(key, chunk, id)`` after the one hash exchange needs no second shuffle.
+    Copies of a reading share key and time, so they are neighbours in the order
+    that every later step needs anyway: no second shuffle and no table of ids.
     """
-    return (with_chunks(df, key, ts, target_rows)
-            .repartition(key, "chunk")
-            .dropDuplicates([key, "chunk", rid]))
+    rows = with_chunks(df, key, ts, target_rows).repartition(key, "chunk")
+    before = F.lag(rid).over(Window.partitionBy(key, "chunk").orderBy(ts, rid))
+    return rows.withColumn("_before", before).where(~F.col(rid).eqNullSafe(F.col("_before"))).drop("_before")
 
 
 def previous_values(chunked: DataFrame, key: str, order: Sequence[str],

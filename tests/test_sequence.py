@@ -62,3 +62,12 @@ def test_quiet_lots_have_a_single_chunk(spark):
     found = {r.lot_id: (r.split, r.n) for r in chunks.collect()}
     assert found["busy"][0] and found["busy"][1] > 1
     assert with_chunks(rows, split="split").where("split").isEmpty()
+
+
+def test_repeated_readings_are_dropped_without_a_table_of_ids(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 40 AS reading_id", "'a' AS lot_id",
+                                       "CAST(timestamp_seconds(id % 40) AS timestamp_ntz) AS ts")
+    seq = chunked_distinct(rows)
+    assert sorted(r.reading_id for r in seq.collect()) == list(range(40))
+    seq.explain()
+    assert "Aggregate" not in capsys.readouterr().out
