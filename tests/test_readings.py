@@ -1,7 +1,16 @@
-from lotprice.operators.readings import encoded, reject_reason
+from lotprice.operators import readings
+from lotprice.operators.readings import distinct_readings, encoded, reject_reason
 from lotprice.plans.readings import prepare_readings_frame, prepared_reason
 
 
+def test_tasks_that_deduplicate_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(readings, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id % 990 AS reading_id")
+    distinct = distinct_readings(rows)
+    assert distinct.count() == 990
+    assert distinct.rdd.getNumPartitions() == 11
+
+
 def test_prepared_readings_keep_their_reject_reason(spark, raw):
     good = ["a", 100, 50, "car", "low", 1, 0, "01-02-2025", "08:00:00"]
     rows = [[0, *good]]
