@@ -21,11 +21,11 @@ PREPARED_COLUMNS = ["reading_id", "lot_id", "ts", "capacity", "occupancy", "queu
                     "traffic", "vehicle_weight", "is_special_day"]
 
 
-def _prepared_projection(df: DataFrame) -> DataFrame:
+def _prepared_projection(df: DataFrame, *others: str) -> DataFrame:
     return df.select("reading_id", "lot_id", "ts", F.col("Capacity").alias("capacity"),
                      F.col("Occupancy").alias("occupancy"),
                      F.col("QueueLength").alias("queue_length"), "traffic", "vehicle_weight",
-                     F.col("IsSpecialDay").alias("is_special_day"))
+                     F.col("IsSpecialDay").alias("is_special_day"), *others)
 
 
 def prepare_readings_frame(raw: DataFrame) -> DataFrame:
@@ -56,8 +56,9 @@ def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split readings that cannot feed the daily price into a reject table,
     writing the valid readings beside it."""
     raw = raw_readings(spark, data_dir)
-    checked = distinct_readings(encoded(raw).withColumn("reason", reject_reason()))
-    publish(_prepared_projection(checked.where(F.col("reason").isNull())), "validated/valid")
+    # Only columns that are written go through the deduplicating shuffle.
+    checked = distinct_readings(_prepared_projection(encoded(raw).withColumn("reason", reject_reason()), "reason"))
+    publish(checked.where(F.col("reason").isNull()).drop("reason"), "validated/valid")
     return publish(checked.where(F.col("reason").isNotNull()).select("reading_id", "reason"),
                    "validated/rejected")
 

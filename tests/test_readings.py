@@ -20,3 +20,11 @@ def test_prepared_readings_keep_their_reject_reason(spark, raw):
     expected = {r.reading_id: r.reason for r in encoded(df).select("reading_id", reject_reason().alias("reason")).collect()}
     assert {r.reading_id: r.reason for r in prepare_readings_frame(df).select("reading_id", prepared_reason().alias("reason")).collect()} == expected
     assert len(set(expected.values())) == 5
+
+
+def test_only_written_columns_are_deduplicated(spark, sf_dir, monkeypatch):
+    from lotprice.plans import readings
+    seen, distinct = [], readings.distinct_readings
+    monkeypatch.setattr(readings, "distinct_readings", lambda rows: seen.append(rows.columns) or distinct(rows))
+    assert readings.rejected_readings(spark, sf_dir).count()
+    assert [set(c) for c in seen] == [{*readings.PREPARED_COLUMNS, "reason"}]
