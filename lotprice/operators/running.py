@@ -32,7 +32,7 @@ that cross a chunk border.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -57,11 +57,13 @@ def _differs(columns: list[pa.Array], before: list) -> np.ndarray:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[tuple[int, int, bool]]]]:
-    """Each batch of rows sorted by ``k, chunk, ts, rid``, without repeated readings;
+    """Each batch of rows sorted by ``k, chunk, ts, rid``, without repeated readings
+    and those without a time;
     its steps; and its stretches of one chunk: first row, end, and whether the chunk
     begins there."""
     reading, chunk = [], []
     for batch in batches:
+        batch = batch.filter(batch.column("ts").is_valid())
         if not len(batch):
             continue
         columns = [batch.column(name) for name in ("k", "ts", "rid")]
@@ -105,20 +107,25 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
                   capacity: str = "Capacity", start: float = RUNNING_RULE["start"], alpha: float = RUNNING_RULE["alpha"],
                   floor: float = RUNNING_RULE["floor"], ceiling: float = RUNNING_RULE["ceiling"],
                   target_rows: int = DEFAULT_TARGET_ROWS,
-                  starts: DataFrame | None = None) -> DataFrame:
+                  starts: DataFrame | None = None, days: DataFrame | None = None,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Price every reading with Model 1.
 
-    ``readings`` need non-null ``key`` and ``ts``; repeated ``rid`` rows are
-    copies and are priced once. ``starts`` optionally gives ``key, price``
+    ``readings`` need a non-null ``key``; those without ``ts`` are left out, and
+    repeated ``rid`` rows are copies and are priced once. ``starts`` optionally gives ``key, price``
     rows to continue from (a live job's last prices); other keys start from
     ``start``. Returns ``key, rid, ts, price, seq`` where ``seq`` is the
-    reading's 1-based position in its lot's sequence (within this call).
+    reading's 1-based position in its lot's sequence (within this call), and the
+    columns to ``keep``. ``days`` may give the rows per key and day (see ``with_chunks``).
     """
     ship_package(readings.sparkSession)
     step = (F.lit(float(alpha)) * F.col(occupancy) / safe_capacity(capacity)).cast("double")
     base = readings.select(F.col(key).alias("k"), F.col(ts).alias("ts"),
-                           F.col(rid).alias("rid"), step.alias("step"))
-    chunks = with_chunks(base, "k", "ts", target_rows, split="split")
+                           F.col(rid).alias("rid"), step.alias("step"), *keep)
+    kinds = dict(base.dtypes)
+    if days is not None:
+        days = days.withColumnRenamed(key, "k")
+    chunks = with_chunks(base, "k", "ts", target_rows, split="split", days=days)
 
     def in_order(rows: DataFrame) -> DataFrame:
         return rows.repartition("k", "chunk").sortWithinPartitions("k", "chunk", "ts", "rid")
@@ -172,13 +179,13 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
                 places[i:j] = np.arange(place + 1, place + j - i + 1)
                 price, place = float(prices[j - 1]), place + j - i
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in ("k", "rid", "ts")), pa.array(prices), pa.array(places)],
-                ["k", "rid", "ts", "price", "seq"])
+                [*(batch.column(name) for name in ("k", "rid", "ts", *keep)), pa.array(prices), pa.array(places)],
+                ["k", "rid", "ts", *keep, "price", "seq"])
 
     started = (chunks.join(checked_broadcast(chunk_starts, MAX_BROADCAST_KEYS), ["k", "chunk"], "left")
-               .select("k", "chunk", "ts", "rid", "step", F.coalesce("x0", first).alias("x0"),
+               .select("k", "chunk", "ts", "rid", "step", *keep, F.coalesce("x0", first).alias("x0"),
                        F.coalesce("offset", F.lit(0).cast("bigint")).alias("offset")))
     priced = in_order(started).mapInArrow(
-        evaluate, "k string, rid bigint, ts timestamp_ntz, price double, seq bigint")
+        evaluate, ", ".join(["k string, rid bigint, ts timestamp_ntz", *(f"{c} {kinds[c]}" for c in keep), "price double, seq bigint"]))
     return priced.select(F.col("k").alias(key), F.col("rid").alias(rid), F.col("ts").alias(ts),
-                         "price", "seq")
+                         "price", "seq", *keep)

@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 
 from lotprice.functions.times import epoch_seconds
 from lotprice.operators.ordering import reliable_checkpoint
+from lotprice.operators.readings import ROWS_PER_TASK
 
 DEFAULT_TARGET_ROWS = 1_000_000
 # Largest number of lots whose chunk widths are broadcast to every task
@@ -40,39 +41,50 @@ def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
 
 
 def with_chunks(df: DataFrame, key: str = "lot_id", ts: str = "ts",
-                target_rows: int = DEFAULT_TARGET_ROWS, split: str | None = None) -> DataFrame:
+                target_rows: int = DEFAULT_TARGET_ROWS, split: str | None = None,
+                days: DataFrame | None = None, gather: bool = False) -> DataFrame:
     """Add ``chunk``: a time-slice number, increasing with ``ts`` within a key.
 
     The slice width is 86400 / 2**k seconds, with k chosen per key so that a
     slice of the key's busiest day holds about ``target_rows`` rows (k < 0 gives
     slices of several days). A stray row with a far-off date changes nothing.
     Slices align to midnight when k >= 0. ``split`` names a column to add, false
-    for keys that have a single chunk.
+    for keys that have a single chunk. ``days`` may give ``key, day, n``, the most rows
+    that a key has on each of its days, where reading all times to count them is dear.
+    ``gather`` brings each chunk into one task, in as many tasks as the rows need.
     """
     def chunk(seconds: Column) -> Column:
         return F.floor(seconds.cast("double") * F.pow(F.lit(2.0), F.col("_k")) / F.lit(86400.0)).cast("bigint")
 
-    day = F.unix_date(F.to_date(ts)).cast("bigint") * 86400
-    stats = (df.groupBy(key, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy(key).agg(F.max("_n").alias("_n"), F.min("_day").alias("_from"), F.max("_day").alias("_to")))
+    if days is None:
+        days = df.groupBy(key, F.to_date(ts).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    day = F.unix_date("day").cast("bigint") * 86400
+    stats = days.groupBy(key).agg(F.max("n").alias("_n"), F.sum("n").alias("_rows"), F.min(day).alias("_from"), F.max(day).alias("_to"))
     k = F.ceil(F.log2(F.col("_n") / F.lit(float(target_rows))))
     # Event times are whole seconds: slices below one second split nothing more.
     widths = stats.withColumn("_k", F.least(k, F.lit(17)).cast("int")).select(
-        key, "_k", *([(chunk(F.col("_from")) != chunk(F.col("_to") + 86399)).alias(split)] if split else []))
-    return (df.join(checked_broadcast(widths, MAX_BROADCAST_KEYS), key)
-            .withColumn("chunk", chunk(epoch_seconds(ts))).drop("_k"))
+        key, "_k", "_rows", *([(chunk(F.col("_from")) != chunk(F.col("_to") + 86399)).alias(split)] if split else []))
+    widths = checked_broadcast(widths, MAX_BROADCAST_KEYS)
+    chunked = df.join(widths.drop("_rows"), key).withColumn("chunk", chunk(epoch_seconds(ts))).drop("_k")
+    if not gather:
+        return chunked
+    rows = widths.agg(F.sum("_rows")).first()[0] or 0
+    return chunked.repartition(rows // ROWS_PER_TASK + 1, key, "chunk")
 
 
 def chunked_distinct(df: DataFrame, key: str = "lot_id", ts: str = "ts",
-                     target_rows: int = DEFAULT_TARGET_ROWS, rid: str = "reading_id") -> DataFrame:
-    """Chunk ``df`` and drop repeated ids inside the ``(key, chunk)`` shuffle.
+                     target_rows: int = DEFAULT_TARGET_ROWS, rid: str = "reading_id",
+                     days: DataFrame | None = None) -> DataFrame:
+    """Chunk ``df`` and drop rows without a time, and repeated ids, inside the
+    ``(key, chunk)`` shuffle. (Before it, a filter on the time would parse it twice.)
 
     Copies of a reading share key and time, so they are neighbours in the order
     that every later step needs anyway: no second shuffle and no table of ids.
     """
-    rows = with_chunks(df, key, ts, target_rows).repartition(key, "chunk")
+    rows = with_chunks(df, key, ts, target_rows, days=days, gather=True)
     before = F.lag(rid).over(Window.partitionBy(key, "chunk").orderBy(ts, rid))
-    return rows.withColumn("_before", before).where(~F.col(rid).eqNullSafe(F.col("_before"))).drop("_before")
+    return rows.withColumn("_before", before).where(
+        F.col(ts).isNotNull() & ~F.col(rid).eqNullSafe(F.col("_before"))).drop("_before")
 
 
 def previous_values(chunked: DataFrame, key: str, order: Sequence[str],

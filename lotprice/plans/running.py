@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotprice.operators.readings import selected
+from lotprice.operators.readings import rows_per_day, selected
 from lotprice.operators.running import running_price as running_price_op
 from lotprice.operators.sequence import DEFAULT_TARGET_ROWS
 from lotprice.plans.common import publish, raw_readings
@@ -15,10 +15,11 @@ from lotprice.plans.daily import daily_price_frame
 def running_price_frame(raw: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS,
                         **params) -> DataFrame:
     """Model 1 over raw readings: rows without lot or readable time are left
-    out, labels do not matter. Returns ``reading_id, lot_id, ts, price, seq``."""
-    readings = selected(raw, ["lot_id", "ts"], ["Occupancy", "Capacity"])
-    return running_price_op(readings, target_rows=target_rows, **params).select(
-        "reading_id", "lot_id", "ts", "price", "seq")
+    out, labels do not matter. Returns ``reading_id, lot_id, ts, price, seq`` and the
+    columns to ``keep``."""
+    readings = selected(raw, ["lot_id"], ["Occupancy", "Capacity"])
+    return running_price_op(readings, target_rows=target_rows, days=rows_per_day(raw), **params).select(
+        "reading_id", "lot_id", "ts", "price", "seq", *params.get("keep", ()))
 
 
 def running_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lotprice.operators.readings import rows_per_day
 from lotprice.operators.running import running_price
 from lotprice.plans.running import running_price_frame
 
@@ -80,3 +81,16 @@ def test_continues_from_given_prices(spark):
     starts = spark.createDataFrame([("a", 49.9)], "lot_id string, price double")
     got = {r.lot_id: r.price for r in running_price(df, starts=starts).collect()}
     assert got == pytest.approx({"a": 50.0, "b": 10.2})
+
+
+def test_rows_per_day_reads_dates_only(raw):
+    rows = [(k, lot, 100, 10, "car", "low", 0, 0, day, time) for k, (lot, day, time) in enumerate([
+        ("a", "04-03-2024", "08:00:00"), ("a", "4-3-2024", "unreadable"), ("a", "05-03-2024", "08:00:00"),
+        ("b", "31-02-2024", "08:00:00"), (None, "04-03-2024", "08:00:00")])]
+    assert {(r.lot_id, r.day.day, r.n) for r in rows_per_day(raw(rows)).collect()} == {("a", 4, 2), ("a", 5, 1)}
+
+
+def test_kept_columns_come_with_the_prices(raw):
+    rows = [(k, "a", 100, k * 10, "car", "low", 0, 0, "04-03-2024", f"0{k}:00:00") for k in (3, 1, 2)]
+    got = running_price_frame(raw(rows), keep=["Occupancy"]).orderBy("seq").collect()
+    assert [(r.reading_id, r.Occupancy) for r in got] == [(1, 10), (2, 20), (3, 30)]
