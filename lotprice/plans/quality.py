@@ -11,6 +11,7 @@ from lotprice.operators.readings import (
     distinct_readings,
     encoded,
     prepared,
+    rows_per_day,
     selected,
     unpriceable_flag,
 )
@@ -78,14 +79,14 @@ def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sequenced(spark: SparkSession, data_dir: str, require: list[str], columns: list[str],
                target_rows: int) -> DataFrame:
-    r = selected(raw_readings(spark, data_dir), require, columns)
-    return chunked_distinct(r, "lot_id", "ts", target_rows)
+    raw = raw_readings(spark, data_dir)
+    return chunked_distinct(selected(raw, require, columns), "lot_id", "ts", target_rows, days=rows_per_day(raw))
 
 
 def sensor_gaps(spark: SparkSession, data_dir: str, gap_seconds: int = 7200,
                 target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Consecutive readings of a lot on the same day more than two hours apart."""
-    seq = _sequenced(spark, data_dir, ["lot_id", "ts"], [], target_rows)
+    seq = _sequenced(spark, data_dir, ["lot_id"], [], target_rows)
     prev = previous_values(seq, "lot_id", ORDER, ["ts"])
     gap = epoch_seconds("ts") - epoch_seconds("prev_ts")
     return (prev.where(F.col("prev_ts").isNotNull()
@@ -97,7 +98,7 @@ def sensor_gaps(spark: SparkSession, data_dir: str, gap_seconds: int = 7200,
 def stuck_sensors(spark: SparkSession, data_dir: str, min_run: int = 6,
                   target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Runs of six or more consecutive readings repeating one occupancy."""
-    seq = _sequenced(spark, data_dir, ["lot_id", "ts"], ["Occupancy"], target_rows)
+    seq = _sequenced(spark, data_dir, ["lot_id"], ["Occupancy"], target_rows)
     numbered = runs(seq, "lot_id", ORDER, "Occupancy", breaks_on_null=True)
     first = F.min(F.struct("ts", "reading_id"))
     return (numbered.where(F.col("Occupancy").isNotNull())
@@ -112,7 +113,7 @@ def stuck_sensors(spark: SparkSession, data_dir: str, min_run: int = 6,
 def congestion_episodes(spark: SparkSession, data_dir: str, threshold: float = 0.9,
                         target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Maximal runs of consecutive readings at 90% occupancy or more."""
-    seq = _sequenced(spark, data_dir, ["lot_id", "ts", "Occupancy", "Capacity"],
+    seq = _sequenced(spark, data_dir, ["lot_id", "Occupancy", "Capacity"],
                      ["ratio", "QueueLength"], target_rows)
     seq = seq.withColumn("congested", F.col("ratio") >= threshold)
     numbered = runs(seq, "lot_id", ORDER, "congested", breaks_on_null=False)
@@ -128,8 +129,8 @@ def congestion_episodes(spark: SparkSession, data_dir: str, threshold: float = 0
 
 
 def capacity_history_frame(raw: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    r = selected(raw, ["lot_id", "ts", "Capacity"], ["Capacity"])
-    seq = chunked_distinct(r, "lot_id", "ts", target_rows)
+    r = selected(raw, ["lot_id", "Capacity"], ["Capacity"])
+    seq = chunked_distinct(r, "lot_id", "ts", target_rows, days=rows_per_day(raw))
     numbered = runs(seq, "lot_id", ORDER, "Capacity", breaks_on_null=True)
     periods = (numbered.groupBy("lot_id", "run")
                .agg(F.first("Capacity").alias("capacity"), F.min("ts").alias("valid_from"),

@@ -71,3 +71,12 @@ def test_repeated_readings_are_dropped_without_a_table_of_ids(spark, capsys):
     assert sorted(r.reading_id for r in seq.collect()) == list(range(40))
     seq.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_tasks_grow_with_the_rows_and_rows_without_time_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr("lotprice.operators.sequence.ROWS_PER_TASK", 50)
+    rows = spark.range(400).selectExpr("id AS reading_id", "concat('lot', id % 40) AS lot_id",
+                                       "IF(id = 7, NULL, CAST(timestamp_seconds(id) AS timestamp_ntz)) AS ts")
+    seq = chunked_distinct(rows)
+    assert seq.rdd.getNumPartitions() == 9
+    assert seq.count() == 399
