@@ -261,3 +261,24 @@ def test_status_board_works_through_a_batch_once(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(jobs, "upsert_partitions", noted)
     assert stream_lot_status(spark, sf_dir).count()
     assert kept and all(kept)
+
+
+def test_ticks_of_a_batch_reach_each_shard_in_one_row(spark):
+    from lotprice.streaming.keyed import sharded
+    feed = spark.range(0, 5000, 1, 1).selectExpr(
+        "id AS reading_id", "CAST(timestamp_seconds(id) AS timestamp_ntz) AS ts", "timestamp_seconds(id) AS received_at")
+    assert sharded(feed, "reading_id", 1, shards=4).count() == 5000 + 4
+
+
+def test_state_has_no_more_tasks_than_shards(spark, feed_dir):
+    from lotprice.streaming.keyed import SHARDS
+    root, source = feed_dir
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * SHARDS)
+    try:
+        query = jobs.start_late_rows(spark, source, root)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * SHARDS)
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators} == {SHARDS}
