@@ -282,3 +282,16 @@ def test_state_has_no_more_tasks_than_shards(spark, feed_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert {s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators} == {SHARDS}
+
+
+def test_readings_of_a_batch_travel_packed(spark):
+    from lotprice.streaming.keyed import _LateReadings, sharded
+    feed = spark.range(0, 5000, 1, 1).selectExpr(
+        "id AS reading_id", "CAST(timestamp_seconds(id) AS timestamp_ntz) AS ts", "timestamp_seconds(id) AS received_at")
+    rows = sharded(feed, "reading_id", 1, shards=4, packed=True).toPandas()
+    assert sorted(rows["shard"]) == [0, 1, 2, 3]
+    shard = _LateReadings()
+    shard.clock = type("Clock", (), {"exists": lambda _: False, "update": lambda *_: None})()
+    found = [shard.read(iter([part]))[0] for _, part in rows.groupby("shard")]
+    assert sorted(i for part in found for i in part["reading_id"]) == list(range(5000))
+    assert all((part["before"][part["event"] > 0] == part["event"][part["event"] > 0] - 1).all() for part in found)
