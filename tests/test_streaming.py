@@ -295,3 +295,14 @@ def test_readings_of_a_batch_travel_packed(spark):
     found = [shard.read(iter([part]))[0] for _, part in rows.groupby("shard")]
     assert sorted(i for part in found for i in part["reading_id"]) == list(range(5000))
     assert all((part["before"][part["event"] > 0] == part["event"][part["event"] > 0] - 1).all() for part in found)
+
+
+def test_last_prices_of_all_lots_are_few_entries_of_state(spark):
+    from lotprice.streaming.keyed import SHARDS
+    rows = [feed_row(k, f"2024-03-04 {k // 60:02d}:{k % 60:02d}:00", k, lot=f"lot {k}") for k in range(600)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = in_arrival_order(spark.createDataFrame(rows, FEED_SCHEMA), f"{root}/feed", 1)
+    query = jobs.start_running_price(spark, source, root)
+    query.awaitTermination()
+    assert spark.read.parquet(f"{root}/sink/running_price").count() > 500
+    assert max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) <= 3 * SHARDS
