@@ -17,6 +17,8 @@ from lotprice.operators.readings import (
 )
 from lotprice.operators.sequence import (
     DEFAULT_TARGET_ROWS,
+    MAX_BROADCAST_KEYS,
+    checked_broadcast,
     chunked_distinct,
     previous_values,
     runs,
@@ -154,10 +156,9 @@ def merge_capacity_history(all_readings: DataFrame, new_readings: DataFrame,
     table's other lots are left as they are. The table is partitioned by a
     hash bucket of the lot, so a merge rewrites only the buckets it touches.
     """
-    touched = new_readings.where(F.col("SystemCodeNumber").isNotNull()).select(
-        F.col("SystemCodeNumber").alias("lot_id")).distinct()
-    scope = all_readings.join(touched.withColumnRenamed("lot_id", "SystemCodeNumber"),
-                              "SystemCodeNumber", "left_semi")
+    touched = new_readings.where(F.col("SystemCodeNumber").isNotNull()).select("SystemCodeNumber").distinct()
+    # The codes go to the readings: a shuffle by lot would put a busy lot into one task.
+    scope = all_readings.join(checked_broadcast(touched, MAX_BROADCAST_KEYS), "SystemCodeNumber", "left_semi")
     history = capacity_history_frame(scope).withColumn(
         "lot_bucket", F.pmod(F.xxhash64("lot_id"), F.lit(HISTORY_BUCKETS)))
     stored = upsert_partitions(history, path, ["lot_id"], "lot_bucket")

@@ -60,3 +60,23 @@ def test_capacity_history_merge_handles_late_reading(spark, raw):
     got = sorted((r.lot_id, r.version, r.capacity, r.valid_from.hour, r.readings,
                   r.valid_to.hour if r.valid_to else None) for r in out.collect())
     assert got == [("A", 1, 100, 8, 1, 9), ("A", 2, 120, 9, 2, None), ("B", 1, 50, 8, 1, None)]
+
+
+def test_capacity_history_merge_does_not_gather_lots(spark, raw, monkeypatch):
+    from lotprice.plans import quality
+    plans, frame = [], quality.capacity_history_frame
+
+    def noted(readings):
+        plans.append(readings._jdf.queryExecution().executedPlan().toString())
+        return frame(readings)
+
+    monkeypatch.setattr(quality, "capacity_history_frame", noted)
+    rows = raw([(k, "A", 100, 5, "car", "low", 0, 0, "04-03-2024", f"08:{k:02d}:00") for k in range(9)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        merged = quality.merge_capacity_history(rows, rows, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history"))
+        assert [r.readings for r in merged.collect()] == [9]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
