@@ -20,7 +20,7 @@ idea). So each lot's timeline is cut into chunks (``operators.sequence``):
 3. per chunk, walk its readings sequentially from that start.
 
 Most lots have a single chunk, which starts from the seed, so only the others
-are summarised. Both passes read sorted rows in small batches and carry the
+are summarised, and only their days are counted. Both passes read sorted rows in small batches and carry the
 price from one to the next: a task holds one batch, and thousands of quiet lots
 cost no call each. The first chunk of
 a lot starts from the exact seed, and a chunk whose predecessor touched a
@@ -42,7 +42,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotprice.functions.pricing import safe_capacity
-from lotprice.operators.sequence import DEFAULT_TARGET_ROWS, MAX_BROADCAST_KEYS, checked_broadcast, with_chunks
+from lotprice.operators.sequence import DEFAULT_TARGET_ROWS, MAX_BROADCAST_KEYS, checked_broadcast, row_counts, slice_widths, sliced
 from lotprice.session import ship_package
 
 
@@ -84,17 +84,25 @@ def _walk(start: float, steps: np.ndarray, floor: float, ceiling: float) -> list
     """The price after each step. Steps upwards only add up until they meet the
     ceiling, so long stretches of them are summed at once. The first step, which
     may start outside the bounds, and all others are taken one by one."""
-    single = ~(steps >= 0)
-    single[:1] = True
     values, prices, price, place = steps.tolist(), [], start, 0
-    for stop in [*np.flatnonzero(single).tolist(), len(values)]:
-        if stop - place > 50:
-            prices += np.minimum(np.add.accumulate(np.append(price, steps[place:stop]))[1:], ceiling).tolist()
-            price, place = prices[-1], stop
-        for step in values[place:stop + 1]:
-            price = floor if step != step else min(max(price + step, floor), ceiling)
+    upwards = []
+    if len(values) > 50:
+        ends = np.append(np.flatnonzero(~(steps[1:] >= 0)) + 1, len(values))
+        begins = np.append(1, ends[:-1] + 1)
+        far = ends - begins > 50
+        upwards = zip(begins[far].tolist(), ends[far].tolist())
+    for begin, end in [*upwards, (len(values), len(values))]:
+        for step in values[place:begin]:
+            price += step
+            if price > ceiling:
+                price = ceiling
+            elif not price >= floor:  # also where the step is missing (NaN)
+                price = floor
             prices.append(price)
-        place = stop + 1
+        if end > begin:
+            prices += np.minimum(np.add.accumulate(np.append(price, steps[begin:end]))[1:], ceiling).tolist()
+            price = prices[-1]
+        place = end
     return prices
 
 
@@ -125,7 +133,10 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
     kinds = dict(base.dtypes)
     if days is not None:
         days = days.withColumnRenamed(key, "k")
-    chunks = with_chunks(base, "k", "ts", target_rows, split="split", days=days)
+    widths = slice_widths(base, row_counts(base, "k"), "k", "ts", target_rows, days)
+    chunks = sliced(base, widths, "k", "ts").drop("_split")
+    # Of the readings of quiet lots, no time is parsed here.
+    split = base.join(F.broadcast(widths.where("_split").select("k")), "k", "left_semi")
 
     def in_order(rows: DataFrame) -> DataFrame:
         return rows.repartition("k", "chunk").sortWithinPartitions("k", "chunk", "ts", "rid")
@@ -144,7 +155,7 @@ def running_price(readings: DataFrame, key: str = "lot_id", ts: str = "ts",
                             _walk(last[4], steps[i:j], floor, ceiling)[-1], _walk(last[5], steps[i:j], floor, ceiling)[-1]]
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
 
-    summaries = in_order(chunks.where("split")).mapInArrow(
+    summaries = in_order(sliced(split, widths, "k", "ts").select("k", "chunk", "ts", "rid", "step")).mapInArrow(
         summarise, "k string, chunk bigint, n bigint, a double, lo double, hi double")
     first = F.lit(float(start))
     if starts is not None:

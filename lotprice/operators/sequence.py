@@ -40,35 +40,64 @@ def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(small) if small.count() <= max_rows else small
 
 
+def row_counts(df: DataFrame, key: str) -> DataFrame:
+    """``key, _rows``: the rows of each key, materialised."""
+    return reliable_checkpoint(df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")))
+
+
+def slice_widths(df: DataFrame, counts: DataFrame, key: str = "lot_id", ts: str = "ts",
+                 target_rows: int = DEFAULT_TARGET_ROWS, days: DataFrame | None = None) -> DataFrame:
+    """``key, _k, _split`` for the keys with more than ``target_rows`` rows.
+
+    A slice of a key is 86400 / 2**_k seconds wide (see ``with_chunks``); ``_split`` is
+    whether its days fall into several. The times of other keys are not read.
+    """
+    busy = F.broadcast(counts.where(F.col("_rows") > target_rows).select(key))
+    if days is None:
+        days = df.join(busy, key, "left_semi").groupBy(key, F.to_date(ts).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        days = days.join(busy, key, "left_semi")
+    day = F.unix_date("day").cast("bigint") * 86400
+    stats = days.groupBy(key).agg(F.max("n").alias("_n"), F.min(day).alias("_from"), F.max(day).alias("_to"))
+    k = F.ceil(F.log2(F.col("_n") / F.lit(float(target_rows))))
+    # Event times are whole seconds: slices below one second split nothing more.
+    widths = stats.withColumn("_k", F.least(k, F.lit(17)).cast("int")).select(
+        key, "_k", (_slice(F.col("_from")) != _slice(F.col("_to") + 86399)).alias("_split"))
+    return checked_broadcast(widths, MAX_BROADCAST_KEYS)
+
+
+def _slice(seconds: Column) -> Column:
+    return F.floor(seconds.cast("double") * F.pow(F.lit(2.0), F.col("_k")) / F.lit(86400.0)).cast("bigint")
+
+
+def sliced(df: DataFrame, widths: DataFrame, key: str = "lot_id", ts: str = "ts") -> DataFrame:
+    """Add ``chunk`` by the ``widths`` of ``slice_widths``; it is 0 for keys without one."""
+    number = F.when(F.col("_split"), _slice(epoch_seconds(ts))).otherwise(F.lit(0).cast("bigint"))
+    return df.join(widths, key, "left").withColumn("chunk", number).drop("_k")
+
+
 def with_chunks(df: DataFrame, key: str = "lot_id", ts: str = "ts",
                 target_rows: int = DEFAULT_TARGET_ROWS, split: str | None = None,
                 days: DataFrame | None = None, gather: bool = False) -> DataFrame:
     """Add ``chunk``: a time-slice number, increasing with ``ts`` within a key.
 
-    The slice width is 86400 / 2**k seconds, with k chosen per key so that a
-    slice of the key's busiest day holds about ``target_rows`` rows (k < 0 gives
-    slices of several days). A stray row with a far-off date changes nothing.
-    Slices align to midnight when k >= 0. ``split`` names a column to add, false
-    for keys that have a single chunk. ``days`` may give ``key, day, n``, the most rows
+    A key with at most ``target_rows`` rows is one chunk. For others the slice width is
+    86400 / 2**k seconds, with k chosen per key so that a slice of the key's busiest day
+    holds about ``target_rows`` rows (k < 0 gives slices of several days). A stray row
+    with a far-off date changes nothing. Slices align to midnight when k >= 0. Rows
+    without a key are left out. ``split`` names a column to add, false for keys that
+    have a single chunk. ``days`` may give ``key, day, n``, the most rows
     that a key has on each of its days, where reading all times to count them is dear.
     ``gather`` brings each chunk into one task, in as many tasks as the rows need.
     """
-    def chunk(seconds: Column) -> Column:
-        return F.floor(seconds.cast("double") * F.pow(F.lit(2.0), F.col("_k")) / F.lit(86400.0)).cast("bigint")
-
-    if days is None:
-        days = df.groupBy(key, F.to_date(ts).alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    day = F.unix_date("day").cast("bigint") * 86400
-    stats = days.groupBy(key).agg(F.max("n").alias("_n"), F.sum("n").alias("_rows"), F.min(day).alias("_from"), F.max(day).alias("_to"))
-    k = F.ceil(F.log2(F.col("_n") / F.lit(float(target_rows))))
-    # Event times are whole seconds: slices below one second split nothing more.
-    widths = stats.withColumn("_k", F.least(k, F.lit(17)).cast("int")).select(
-        key, "_k", "_rows", *([(chunk(F.col("_from")) != chunk(F.col("_to") + 86399)).alias(split)] if split else []))
-    widths = checked_broadcast(widths, MAX_BROADCAST_KEYS)
-    chunked = df.join(widths.drop("_rows"), key).withColumn("chunk", chunk(epoch_seconds(ts))).drop("_k")
+    counts = row_counts(df, key)
+    chunked = sliced(df.where(F.col(key).isNotNull()), slice_widths(df, counts, key, ts, target_rows, days), key, ts)
+    if split:
+        chunked = chunked.withColumn(split, F.coalesce("_split", F.lit(False)))
+    chunked = chunked.drop("_split")
     if not gather:
         return chunked
-    rows = widths.agg(F.sum("_rows")).first()[0] or 0
+    rows = counts.agg(F.sum("_rows")).first()[0] or 0
     return chunked.repartition(rows // ROWS_PER_TASK + 1, key, "chunk")
 
 

@@ -64,6 +64,15 @@ def test_quiet_lots_have_a_single_chunk(spark):
     assert with_chunks(rows, split="split").where("split").isEmpty()
 
 
+def test_times_of_quiet_lots_are_not_read_to_split_busy_ones(spark):
+    rows = spark.range(1200).selectExpr(
+        "id AS reading_id", "IF(id < 1000, 'busy', 'quiet') AS lot_id",
+        "IF(id < 1000, CAST(timestamp_seconds(1740000000 + id * 600) AS timestamp_ntz), "
+        "CAST(raise_error('read') AS timestamp_ntz)) AS ts")
+    chunks = with_chunks(rows, target_rows=500)
+    assert chunks.where("lot_id = 'busy'").select("chunk").distinct().count() > 1
+
+
 def test_repeated_readings_are_dropped_without_a_table_of_ids(spark, capsys):
     rows = spark.range(100).selectExpr("id % 40 AS reading_id", "'a' AS lot_id",
                                        "CAST(timestamp_seconds(id % 40) AS timestamp_ntz) AS ts")
